@@ -1,0 +1,65 @@
+"""From the entries of a feed to rows of the stored tables.
+
+The JSON parser has already replaced unpaired surrogates in text with ``?``, so no text needs repair here.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seasonlake.functions.json_text import document_or_null
+from seasonlake.schemas import AWARDS, EVENTS
+from seasonlake.sources.feeds import is_accepted, is_empty_answer
+
+
+def event_rows(entries: DataFrame) -> DataFrame:
+    """One row per event. The season is the request's, since a record's own year can be wrong."""
+    events = entries.where(is_accepted()).select("year", "record.*")
+    return events.withColumn("district", F.col("district.display_name")).select(*EVENTS.columns)
+
+
+def match_rows(entries: DataFrame, *extra: Column | str) -> DataFrame:
+    """One row per match, with both alliances side by side. A negative time is a placeholder and is nulled."""
+    return entries.where(is_accepted()).select(
+        "record.key",
+        "record.event_key",
+        "year",
+        "record.comp_level",
+        "record.match_number",
+        F.col("record.alliances.red.team_keys").alias("red_teams"),
+        F.col("record.alliances.blue.team_keys").alias("blue_teams"),
+        F.col("record.alliances.red.score").alias("red_score"),
+        F.col("record.alliances.blue.score").alias("blue_score"),
+        F.expr("CASE WHEN record.time >= 0 THEN record.time END").alias("time"),
+        *extra,
+    )
+
+
+def breakdown_rows(entries: DataFrame) -> DataFrame:
+    """One row per match, also for a match without a scoring document."""
+    document = document_or_null(F.col("record.score_breakdown"))
+    return entries.where(is_accepted()).select("record.key", "year", document.alias("score_breakdown"))
+
+
+def award_rows(entries: DataFrame) -> DataFrame:
+    """One row per recipient, under the event that was asked for. An award without recipients gives none."""
+    recipients = entries.where(is_accepted()).selectExpr(
+        "event_key", "year", "record.award_type", "record.name", "inline(record.recipient_list)"
+    )
+    return recipients.select(*AWARDS.columns)
+
+
+def award_type_rows(awards: DataFrame) -> DataFrame:
+    """One row per award code, named as in its earliest season; the least name settles a tie."""
+    first_name = F.min(F.struct("year", "name"))["name"]
+    return awards.groupBy("award_type").agg(first_name.alias("name"))
+
+
+def team_listing(entries: DataFrame) -> DataFrame:
+    """The entries of the team pages from 0 up to the first empty page, which ends the listing."""
+    pages = entries.where(F.col("page") >= 0)
+    end = pages.where(is_empty_answer()).agg(F.min("page")).first()[0]
+    return pages if end is None else pages.where(F.col("page") < end)
+
+
+def team_rows(entries: DataFrame) -> DataFrame:
+    return entries.where(is_accepted()).select("record.*")

@@ -41,15 +41,14 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> Col
 
 def fit_clusters(points: DataFrame, features: Sequence[str], clusters: int) -> Column:
     """The number of the nearest k-means centre. Centres are numbered in the order of their coordinates."""
-    if points.isEmpty():
-        return F.lit(0)
-    model = KMeans(k=clusters, seed=_SEED).fit(_vectorised(points, features))
+    # With no more distinct points than clusters there is nothing to learn: each is its own centre.
+    centres = [list(point) for point in points.select(*features).distinct().take(clusters + 1)]
+    if len(centres) > clusters:
+        model = KMeans(k=clusters, seed=_SEED).fit(_vectorised(points, features))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     distances = F.array(
-        *(
-            sum((F.col(name) - coordinate) ** 2 for name, coordinate in zip(features, centre))
-            for centre in sorted(centre.tolist() for centre in model.clusterCenters())
-        )
-    )
+        *(sum((F.col(name) - at) ** 2 for name, at in zip(features, centre)) for centre in sorted(centres))
+    ).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

@@ -1,4 +1,4 @@
-"""A user's own SQL and charts over the published views. The defaults double as examples."""
+"""A user's own SQL and charts over the lake. The defaults double as examples."""
 
 from collections.abc import Mapping
 from typing import Any
@@ -52,11 +52,9 @@ MATCH_MARGINS_DASHBOARD = {
 }
 
 
-def publish_catalog(
-    spark: SparkSession, root: str, *, prefix: str = catalog.DEFAULT_PREFIX, database: str | None = None
-) -> DataFrame:
+def publish_catalog(spark: SparkSession, root: str, *, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
     """Publish the lake as described views, and list each view's columns, types and row count."""
-    return catalog.describe(spark, catalog.publish(Lake(spark, root), prefix=prefix, database=database))
+    return catalog.describe(spark, catalog.publish(Lake(spark, root), database))
 
 
 def sql_parameterized(
@@ -69,7 +67,7 @@ def sql_parameterized(
     """Run SQL with named values and table names over the lake; by default, where one award has gone."""
     if parameters is None and statement == AWARD_BY_COUNTRY:
         parameters = AWARD_BY_COUNTRY_PARAMETERS
-    catalog.publish(Lake(spark, root))
+    catalog.attach(Lake(spark, root))
     return catalog.run_sql(spark, statement, parameters)
 
 
@@ -85,7 +83,7 @@ def chart_spec_queries(
 ) -> DataFrame:
     """The binned, filtered counts that each chart of a described dashboard needs.
 
-    The result of ``statement`` is kept as ``name``. Charts can read it or any published view, and
+    The result of ``statement`` is kept as ``name``. Charts can read it or any ``lake_`` view, and
     ``choices`` sets the dashboard's controls by column.
     """
     kept.keep(sql_parameterized(spark, root, statement=statement, parameters=parameters), name)

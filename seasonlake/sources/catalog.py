@@ -1,7 +1,7 @@
 """The lake as described SQL views, and users' SQL over them."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from typing import Any
 
@@ -17,8 +17,9 @@ from seasonlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# Keeps the views clear of other tables with such common names as "events".
-DEFAULT_PREFIX = "lake_"
+# Both keep the views clear of other tables with such common names as "events".
+DEFAULT_DATABASE = "lake"
+SESSION_PREFIX = "lake_"
 
 EVENT_TYPES_VIEW = "event_types"
 _EVENT_TYPES_DESCRIPTION = "Labels of the event type codes. Codes 0 to 5 are the standard competitions."
@@ -31,39 +32,35 @@ class MissingParameterError(ValueError):
     """A statement names a parameter for which no value was given."""
 
 
-def publish(
-    lake: Lake,
-    tables: Sequence[Table] = STORED_TABLES,
-    *,
-    prefix: str = DEFAULT_PREFIX,
-    database: str | None = None,
-) -> dict[str, str]:
-    """Create or replace a view per table, and one of the event type labels. Returns their SQL names by table.
+def publish(lake: Lake, database: str = DEFAULT_DATABASE) -> dict[str, str]:
+    """Create or replace a described view per table, and one of the event type labels, in the database.
 
-    The views are temporary unless a ``database`` is named. They point at the files instead of a listing of
-    them, so they show later loads without being published again.
+    With a shared metastore every session sees them. They point at the tables' folders, so they show later
+    loads without being published again. Returns their SQL names by table name.
     """
-    absent = [table for table in tables if not files.entries(lake.spark, lake.path(table))]
-    for table in absent:
-        if table not in _OPTIONAL_TABLES:
-            raise FileNotFoundError(f"The lake has no {table.name} table at {lake.path(table)}.")
-        log.warning("Skipping the view of %s, which has not been loaded", table.name)
-
-    definitions = {
-        table.name: (table.description, _select_table(lake, table)) for table in tables if table not in absent
-    }
+    definitions = {table.name: (table.description, _select_table(lake, table)) for table in _present_tables(lake)}
     definitions[EVENT_TYPES_VIEW] = (_EVENT_TYPES_DESCRIPTION, _select_event_types())
 
     def create(name: str) -> str:
-        view = ".".join(_identifier(part) for part in (database, prefix + name) if part)
-        description, select = definitions[name]
-        kind = "VIEW" if database else "TEMPORARY VIEW"
-        lake.spark.sql(f"CREATE OR REPLACE {kind} {view} COMMENT {_literal(description)} AS {select}")
+        view, (description, select) = f"{_identifier(database)}.{name}", definitions[name]
+        comment = _literal(description)
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} WITH SCHEMA EVOLUTION AS {select}")
         return view
 
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
     return dict(zip(definitions, map_concurrently(lake.spark, create, definitions)))
 
 
+def attach(lake: Lake) -> None:
+    """Offer the tables as they are now to this session alone, as ``lake_matches`` and so on."""
+    for table in STORED_TABLES:
+        if lake.has(table):
+            lake.read(table).createOrReplaceTempView(SESSION_PREFIX + table.name)
+        else:
+            lake.spark.catalog.dropTempView(SESSION_PREFIX + table.name)
+    lake.spark.sql(_select_event_types()).createOrReplaceTempView(SESSION_PREFIX + EVENT_TYPES_VIEW)
+
+
 def describe(spark: SparkSession, views: Mapping[str, str]) -> DataFrame:
     """One row per published view and column, with the view's row count and description."""
 
@@ -95,6 +92,16 @@ def run_sql(spark: SparkSession, statement: str, parameters: Mapping[str, Any] |
         raise
 
 
+def _present_tables(lake: Lake) -> Iterator[Table]:
+    for table in STORED_TABLES:
+        if files.entries(lake.spark, lake.path(table)):
+            yield table
+        elif table in _OPTIONAL_TABLES:
+            log.warning("Skipping the view of %s, which has not been loaded", table.name)
+        else:
+            raise FileNotFoundError(f"The lake has no {table.name} table at {lake.path(table)}.")
+
+
 def _select_table(lake: Lake, table: Table) -> str:
     """The declared columns in their order, followed by any that a reload has added."""
     declared = ", ".join(map(_identifier, table.columns))

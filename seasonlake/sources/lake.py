@@ -57,6 +57,12 @@ class Lake:
         """Like ``read``, but a table that was never written has no rows. Any other failure is raised."""
         return self.read(table) if self.has(table) else conform(self.spark.range(0), table.schema)
 
+    def read_stream(self, table: Table, max_files_per_batch: int = 1000) -> DataFrame:
+        """The table's files as a stream. The rows of a replaced season arrive again, as new files."""
+        self.require_writable(table)
+        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_batch)
+        return reader.parquet(self.path(table)).selectExpr(*table.columns)
+
     def read_as_stored(self, table: Table) -> DataFrame | None:
         """The table with the columns and types that its files have, or None if it has no files."""
         if not files.entries(self.spark, self.path(table)):

@@ -46,9 +46,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: dearer to set up, and cheaper to read when it is large.
+
+    Spark also learns the table's real size, whereas a checkpoint inherits an estimate. A loop that joins
+    its last result with itself needs that, or the estimate's digits multiply until planning stalls.
+    """
+    folder = shared_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows, with figures that were gathered while they were written."""
+    """Saved rows, with figures that were gathered while they were written."""
 
     rows: DataFrame
     count: int
@@ -64,12 +75,14 @@ class Measured:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
-def checkpoint_measured(rows: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint flat rows, and compute their size and any other aggregates in the same pass."""
+def save_measured(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
+) -> Measured:
+    """Save rows of scalar columns, and compute their size and any other aggregates in the same pass."""
     text_bytes = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *text_bytes])
     observation = Observation()
-    saved = checkpoint(
+    saved = save(
         rows.observe(
             observation,
             F.expr("count(*) AS row_count"),

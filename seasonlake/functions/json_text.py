@@ -37,29 +37,25 @@ def array_length(text: Column) -> Column:
     return F.when(is_array(text), F.json_array_length(text))
 
 
-def parse_document(text: Column, shape: str) -> Column:
-    """A generator of exactly one row: the text read as the struct ``shape``, or null if it is malformed.
-
-    Members of another type than declared are null. Being a generator, it keeps Catalyst from copying
-    the parse into every filter on the result.
-    """
-    envelope = F.from_json(
-        _enveloped(text),
-        f"value {shape}, closed boolean, suspect string",
-        {**_STRICT, "columnNameOfCorruptRecord": "suspect"},
-    )
+def parse_exactly(text: Column, shape: str) -> Column:
+    """The text read as the struct ``shape``, in a form that ``exact_value`` unpacks."""
+    options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_json(_enveloped(text), f"value {shape}, closed boolean, misfit string", options)
+
+
+def exact_value(parsed: Column) -> Column:
+    """The struct from ``parse_exactly``; null if the text is malformed or any member has another type."""
+    return F.when(parsed["closed"] & parsed["misfit"].isNull(), parsed["value"])
 
-    def unwrap(parsed: Column) -> Column:
-        # A mistyped member and broken syntax both raise suspicion; only those rare texts are scanned again.
-        sound = (parsed["closed"] & parsed["suspect"].isNull()) | is_well_formed(text)
-        return F.when(sound, parsed["value"])
 
-    return F.explode(F.transform(F.array(envelope), unwrap))
+def parse_leniently(text: Column, shape: str) -> Column:
+    """The text read as the struct ``shape``, with null for members of another type; null if malformed."""
+    return F.when(is_well_formed(text), F.from_json(text, shape, _STRICT))
 
 
-def lenient_int(leaf: Column) -> Column:
+def lenient_int(column: str) -> Column:
     """A document leaf, read as text, as a 32-bit integer whether it was quoted or not; otherwise null."""
-    return F.when(leaf.rlike(r"\A-?[0-9]+\z"), leaf.try_cast("int"))
+    return F.expr(rf"CASE WHEN {column} RLIKE r'\A-?[0-9]+\z' THEN try_cast({column} AS int) END")
 
 
 def document_or_null(member: Column) -> Column:

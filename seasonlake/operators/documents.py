@@ -2,21 +2,32 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.functions.json_text import lenient_int, parse_document
+from seasonlake.functions import json_text
 
 
 def with_numbers(documents: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Add one integer column per entry of ``paths``, such as ``{"red_auto": "red.autoPoints"}``.
 
-    Each document is parsed once, however many paths are read. A value counts if it is a 32-bit integer,
+    One parse serves all the paths. A value counts if it is a 32-bit integer,
     quoted or not. Anything else gives null, as does a null or malformed document.
     """
-    parsed = parse_document(F.col("score_breakdown"), _shape(path.split(".") for path in paths.values()))
-    numbers = (lenient_int(F.col(f"_document.{path}")).alias(name) for name, path in paths.items())
-    return documents.select("*", parsed.alias("_document")).select(*documents.columns, *numbers)
+    text, members = F.col("score_breakdown"), [path.split(".") for path in paths.values()]
+    # Nearly all documents read straight into integers. Only the others are parsed again, as text.
+    as_integers = json_text.parse_exactly(text, _shape(members, "int"))
+    as_text = F.when(F.col("_exact").isNull(), json_text.parse_leniently(text, _shape(members, "string")))
+    numbers = (
+        F.coalesce(f"_exact.{path}", json_text.lenient_int(f"_lenient.{path}")).alias(name)
+        for name, path in paths.items()
+    )
+    return (
+        documents.withColumn("_parsed", _evaluated_once(as_integers))
+        .withColumn("_exact", json_text.exact_value(F.col("_parsed")))
+        .withColumn("_lenient", _evaluated_once(as_text))
+        .select(*documents.columns, *numbers)
+    )
 
 
 def with_totals(documents: DataFrame) -> DataFrame:
@@ -24,10 +35,15 @@ def with_totals(documents: DataFrame) -> DataFrame:
     return with_numbers(documents, {"red_total": "red.totalPoints", "blue_total": "blue.totalPoints"})
 
 
-def _shape(paths: Iterable[list[str]]) -> str:
-    """The narrowest type that holds every path, with text leaves."""
+def _evaluated_once(value: Column) -> Column:
+    """A generator of one row. Catalyst would copy a plain expression into every filter on its result."""
+    return F.explode(F.array(value))
+
+
+def _shape(paths: Iterable[list[str]], leaf: str) -> str:
+    """The narrowest type that holds every path."""
     below: dict[str, list[list[str]]] = {}
     for member, *rest in filter(None, paths):
         below.setdefault(member, []).append(rest)
-    members = ", ".join(f"`{member}`: {_shape(rest)}" for member, rest in below.items())
-    return f"struct<{members}>" if below else "string"
+    members = ", ".join(f"`{member}`: {_shape(rest, leaf)}" for member, rest in below.items())
+    return f"struct<{members}>" if below else leaf

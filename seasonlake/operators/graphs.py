@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Every step is checkpointed to shared storage, so plans stay short and a lost executor costs one step at
+Every step is saved to shared storage, so plans stay short and a lost executor costs one step at
 most. A step's result is measured while it is written: a small one is broadcast to the edges, and a large
 one takes a shuffle join, in which adaptive execution splits the partitions of very well connected nodes.
 """
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, checkpoint, checkpoint_measured
+from seasonlake.cluster import Measured, checkpoint, materialize, save_measured
 
 _MAX_UNION_INPUTS = 32
 
@@ -22,9 +22,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, *, iterations: int, damping: fl
     ``nodes`` lists each ``node`` at least once, and ``links`` has ``source``, ``target`` and ``weight``. A node
     without outgoing links shares its rank evenly among all nodes.
     """
-    links = checkpoint(links)
+    links = materialize(links)
     weights = nodes.selectExpr("node", "0L AS weight").union(links.select("source", "weight"))
-    outflows = checkpoint_measured(
+    outflows = save_measured(
         weights.groupBy("node").agg(F.sum("weight").alias("outflow")), sinks=F.expr("count_if(outflow = 0)")
     )
     size = max(outflows.count, 1)
@@ -34,7 +34,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, *, iterations: int, damping: fl
         shares = state.selectExpr("node AS source", "try_divide(rank, outflow) AS share")
         received = links.join(F.broadcast(shares) if outflows.fits_broadcast else shares, "source")
         base = (1 - damping + damping * stranded) / size
-        step = checkpoint_measured(
+        step = save_measured(
             received.selectExpr("target AS node", "0L AS outflow", "share * weight AS inflow")
             .union(outflows.rows.withColumn("inflow", F.lit(0.0)))
             .groupBy("node")
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining.count:
         neighbours = remaining.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         least = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(merges))))
-        merge = checkpoint_measured(neighbours.groupBy("node").agg(least.alias("component")))
+        merge = save_measured(neighbours.groupBy("node").agg(least.alias("component")))
         merges.append(merge)
         remaining = _distinct_edges(
             remaining.rows.join(merge.for_join().toDF("a", "merged_a"), "a")
@@ -75,7 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> Measured:
-    return checkpoint_measured(edges.where("a <> b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+    undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return save_measured(undirected.distinct(), materialize)
 
 
 def hop_distances(groups: DataFrame, start: str) -> DataFrame:
@@ -84,9 +85,9 @@ def hop_distances(groups: DataFrame, start: str) -> DataFrame:
     Each row of ``groups`` has an array of ``members`` that are all one hop apart. Groups stay whole and are
     never expanded into edges.
     """
-    memberships = checkpoint(groups).select("members", F.explode("members").alias("node"))
+    memberships = materialize(groups).select("members", F.explode("members").alias("node"))
     nodes = memberships.select("node")
-    previous = frontier = checkpoint_measured(nodes.where(F.col("node") == start).distinct())
+    previous = frontier = save_measured(nodes.where(F.col("node") == start).distinct())
     levels = []
     for distance in itertools.count():
         if not frontier.count:
@@ -102,6 +103,6 @@ def hop_distances(groups: DataFrame, start: str) -> DataFrame:
             .join(frontier.for_join(), "node", "left_anti")
             .join(previous.for_join(), "node", "left_anti")
         )
-        previous, frontier = frontier, checkpoint_measured(reached)
+        previous, frontier = frontier, save_measured(reached)
     everyone = nodes.withColumn("distance", F.lit(None).cast("int"))
     return reduce(DataFrame.union, levels, everyone).groupBy("node").agg(F.min("distance").alias("distance"))

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, checkpoint, checkpoint_measured
+from seasonlake.cluster import Measured, materialize, save_measured, shuffle_partitions
 
 # The most terms (equations times their unknowns) that one task is given.
 MAX_TERMS_PER_TASK = 500_000
@@ -37,7 +37,7 @@ def solve_ridge(equations: DataFrame, penalty: float) -> DataFrame:
         raise ValueError("The penalty must be positive for the solution to be unique.")
     equations = equations.where("size(unknowns) > 0").selectExpr("problem", "unknowns", "double(target) target")
     sizes = equations.groupBy("problem").agg(F.sum(F.size("unknowns")).alias("terms"))
-    large = checkpoint_measured(sizes.where(F.col("terms") > MAX_TERMS_PER_TASK).select("problem"))
+    large = save_measured(sizes.where(F.col("terms") > MAX_TERMS_PER_TASK).select("problem"))
     if not large.count:
         return _solve_in_tasks(equations, penalty)
     ordinary = _solve_in_tasks(equations.join(large.for_join(), "problem", "left_anti"), penalty)
@@ -51,7 +51,9 @@ def _solved_below(penalty: float) -> float:
 
 def _solve_in_tasks(equations: DataFrame, penalty: float) -> DataFrame:
     schema = "problem string, unknown string, equations bigint, value double"
-    return equations.groupBy("problem").applyInArrow(lambda rows: _solve_one(rows, penalty), schema)
+    # The rows are few bytes for the work that they take, so their partitions must not be merged by size.
+    dealt_out = equations.repartition(shuffle_partitions(equations.sparkSession), "problem")
+    return dealt_out.groupBy("problem").applyInArrow(lambda rows: _solve_one(rows, penalty), schema)
 
 
 def _solve_one(rows: pa.Table, penalty: float) -> pa.Table:
@@ -86,8 +88,8 @@ def _solve_distributed(equations: DataFrame, penalty: float) -> DataFrame:
     merged = equations.groupBy("problem", F.sort_array("unknowns").alias("unknowns")).agg(
         F.count("*").alias("copies"), F.sum("target").alias("target")
     )
-    terms = checkpoint(merged).withColumn("unknown", F.explode("unknowns"))
-    start = checkpoint_measured(
+    terms = materialize(merged).withColumn("unknown", F.explode("unknowns"))
+    start = save_measured(
         terms.groupBy("problem", "unknown")
         .agg(F.sum("copies").alias("equations"), F.sum("target").alias("residual"))
         .withColumn("diagonal", F.col("equations") + penalty)
@@ -97,11 +99,8 @@ def _solve_distributed(equations: DataFrame, penalty: float) -> DataFrame:
     for _ in range(_MAX_ITERATIONS):
         directions = state.select("problem", "unknown", "direction")
         products = _times_normal_matrix(terms, F.broadcast(directions) if start.fits_broadcast else directions)
-        state = checkpoint(
-            state.join(products, ["problem", "unknown"]).withColumn(
-                "product", F.col("product") + penalty * F.col("direction")
-            )
-        )
+        penalised = F.col("product") + penalty * F.col("direction")
+        state = materialize(state.join(products, ["problem", "unknown"]).withColumn("product", penalised))
         steps = _step_sizes(state, penalty)
         if not steps.metrics["unsolved"]:
             return state.select("problem", "unknown", "equations", "value")
@@ -141,4 +140,4 @@ def _step_sizes(state: DataFrame, penalty: float) -> Measured:
         "step",
         "IF(unsolved, (energy - 2 * step * mixed + step * step * squared) / energy, 0) AS momentum",
     )
-    return checkpoint_measured(steps, unsolved=F.count_if("unsolved"))
+    return save_measured(steps, unsolved=F.count_if("unsolved"))

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, checkpoint_measured
+from seasonlake.cluster import Measured, save_measured
 
 # Just enough shrinkage to keep weights finite when features are collinear or separate the classes.
 _REGULARISATION = 1e-3
@@ -54,7 +54,7 @@ def fit_clusters(points: DataFrame, features: Sequence[str], clusters: int) -> C
 
 def _training_set(examples: DataFrame, features: Sequence[str], label: str) -> Measured:
     rows = examples.select(*features, F.col(label).cast("double").alias("label"))
-    return checkpoint_measured(rows, mean=F.avg("label"), varies=F.min("label") < F.max("label"))
+    return save_measured(rows, mean=F.avg("label"), varies=F.min("label") < F.max("label"))
 
 
 def _vectorised(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, checkpoint_measured, shuffle_partitions
+from seasonlake.cluster import Measured, save_measured, shuffle_partitions
 
 # Groups below about this size are never cut.
 MIN_SLICE_ROWS = 16_000
@@ -117,7 +117,7 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> M
     places = rows.select(*group, F.struct(*order).alias("place"))
     draw = F.xxhash64(*group, "place")
     period = max(1, MIN_SLICE_ROWS // _SAMPLES_PER_SLICE)
-    sample = checkpoint_measured(places.where(draw % period == 0))
+    sample = save_measured(places.where(draw % period == 0))
     if sample.count < _SAMPLES_PER_SLICE:
         return None
     wanted = _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -125,7 +125,7 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> M
     thinned = sample.rows.where(draw % (period * math.ceil(sample.count / wanted)) == 0).limit(2 * wanted)
     evenly_spaced = f"filter(sort_array(collect_list(place)), (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
     cuts = thinned.groupBy(*group).agg(F.expr(evenly_spaced).alias("_cuts")).where("size(_cuts) > 0")
-    return checkpoint_measured(cuts, most=F.max(F.size("_cuts")))
+    return save_measured(cuts, most=F.max(F.size("_cuts")))
 
 
 def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Measured) -> DataFrame:

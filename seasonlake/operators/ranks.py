@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint_measured
+from seasonlake.cluster import save_measured
 from seasonlake.operators.ordered import OrderedGroups
 
 
@@ -19,7 +19,7 @@ def rank_table(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     ``rank`` is 1 plus the number of the group's rows that sort strictly before the value, and
     ``percentile`` is SQL's ``percent_rank`` on a scale of 100. The table is broadcast if it measures small.
     """
-    frequencies = checkpoint_measured(rows.groupBy(*group, *order).count())
+    frequencies = save_measured(rows.groupBy(*group, *order).count())
     accumulated = OrderedGroups.of(frequencies.rows, group, order, frequencies.count).with_sums(
         F.col("count"), before="below", total="size"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint, checkpoint_measured
+from seasonlake.cluster import checkpoint, save_measured
 from seasonlake.functions.matches import is_played, roster_teams
 from seasonlake.operators.alliances import roster_places, sides
 from seasonlake.operators.graphs import connected_components, hop_distances
@@ -19,13 +19,13 @@ def season_team_circuits(spark: SparkSession, root: str) -> DataFrame:
     """
     places = roster_places(Lake(spark, root).read(MATCHES), "year", "event_key").distinct()
     visits = checkpoint(places.selectExpr("year", "team", "concat(year, '/', event_key) AS event"))
-    homes = checkpoint_measured(visits.groupBy("year", "team").agg(F.min("event").alias("node")))
+    homes = save_measured(visits.groupBy("year", "team").agg(F.min("event").alias("node")))
     links = visits.join(homes.for_join(), ["year", "team"]).selectExpr("event AS a", "node AS b")
-    components = checkpoint_measured(connected_components(links))
+    components = save_measured(connected_components(links))
 
     members = homes.rows.join(components.for_join(), "node", "left")
     members = members.selectExpr("year", "team", "nvl(component, node) AS component")
-    circuits = checkpoint_measured(
+    circuits = save_measured(
         members.groupBy("component").agg(F.min("team").alias("circuit"), F.count("*").alias("circuit_size"))
     )
     return members.join(circuits.for_join(), "component").drop("component")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, checkpoint_measured
+from seasonlake.cluster import Measured, save_measured
 from seasonlake.functions.matches import in_season, is_played, is_qualification, roster_teams
 from seasonlake.league import DEFAULT_SEASON
 from seasonlake.operators.alliances import each_side, lineups, meetings, roster_places
@@ -48,7 +48,7 @@ def team_elo_ratings(spark: SparkSession, root: str, *, initial: float = 1500.0,
         surprises = _surprises(matches.where(in_season(season)), ratings, initial)
         teams = surprises.unionByName(ratings.rows, allowMissingColumns=True).groupBy("team")
         rating = F.coalesce(F.max("rating"), F.lit(initial)) + gain * F.expr("nvl(avg(surprise), 0)")
-        ratings = checkpoint_measured(teams.agg(F.count("surprise").alias("appearances"), rating.alias("rating")))
+        ratings = save_measured(teams.agg(F.count("surprise").alias("appearances"), rating.alias("rating")))
         history.append(ratings.rows.where("appearances > 0").select(F.lit(season), "*"))
     return reduce(DataFrame.union, history)
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint, checkpoint_measured
+from seasonlake.cluster import checkpoint, save_measured
 from seasonlake.functions.bins import bin_start, tidy_bin_width
 from seasonlake.functions.matches import in_season, is_played, winning_score
 from seasonlake.functions.selections import one_of, within
@@ -78,7 +78,7 @@ def winning_score_explorer(
     The bin width suits the whole range of scores, so that it holds still while the selections change.
     """
     # One pass over the matches gives both the range and a small cube that answers every facet.
-    cube = checkpoint_measured(
+    cube = save_measured(
         _results(Lake(spark, root)).groupBy("year", "score", "comp_level", "event_type").count(),
         low=F.min("score"),
         high=F.max("score"),

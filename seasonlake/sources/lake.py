@@ -19,6 +19,9 @@ from seasonlake.sources import files
 # Bounds every file, and with it every row group.
 MAX_ROWS_PER_FILE = 2_000_000
 
+# One season can hold most of a write, so it is shuffled in this many parts.
+_SALTS_PER_SEASON = 64
+
 
 class LayoutError(RuntimeError):
     """A table is stored in a way that cannot be changed one season at a time."""
@@ -150,9 +153,9 @@ def _with_checked_year(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    # Rebalancing merges small partitions and splits a large season over many tasks.
-    if table.seasonal:
-        writer = _with_checked_year(table, rows).hint("rebalance", "year").write.partitionBy("year")
-    else:
-        writer = rows.hint("rebalance").write
-    return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    """Rebalancing merges small partitions and splits large ones, so files come out evenly sized."""
+    if not table.seasonal:
+        return rows.hint("rebalance").write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    salted = _with_checked_year(table, rows).withColumn("_salt", F.spark_partition_id() % _SALTS_PER_SEASON)
+    balanced = salted.hint("rebalance", "year", "_salt").drop("_salt")
+    return balanced.write.partitionBy("year").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

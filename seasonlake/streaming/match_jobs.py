@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint_measured
+from seasonlake.cluster import save_measured
 from seasonlake.functions.bins import bin_start
 from seasonlake.functions.matches import (
     is_played,
@@ -20,7 +20,6 @@ from seasonlake.operators.documents import with_totals
 from seasonlake.schemas import EVENTS, MATCHES, SCORE_BREAKDOWNS
 from seasonlake.sources.lake import Lake
 from seasonlake.streaming.job import StreamJob, first_arrivals, maintain_aggregate
-from seasonlake.streaming.keyed_table import KeyedTable
 from seasonlake.streaming.replay import replay
 
 # The number of ways in which one event's matches are spread when the events are too many to broadcast.
@@ -73,13 +72,16 @@ def play_sessions_job(matches: DataFrame, folder: str, *, max_gap: int = 1800) -
 def match_breakdown_join_job(matches: DataFrame, breakdowns: DataFrame, folder: str) -> StreamJob:
     """Pair each match with the totals of its scoring document, whichever of the two arrives first.
 
-    Documents are reduced to their totals before they enter the join's state.
+    Keys are unique apart from copies, so the join is an aggregation over both streams. That absorbs copies
+    on the map side and keeps one small state row per key, where a stream-stream join of two deduplicated
+    streams would keep six.
     """
-    scores = first_arrivals(matches.select("key", "event_key", "year", "red_score", "blue_score"), "key")
-    totals = first_arrivals(with_totals(breakdowns).select("key", "red_total", "blue_total"), "key")
-    paired = scores.join(totals, "key")
-    table = KeyedTable(matches.sparkSession, f"{folder}/table", paired.schema, ["key"])
-    return StreamJob(paired, folder, table.upsert, table.read)
+    scores = matches.select("key", "event_key", "year", "red_score", "blue_score", F.lit(True).alias("has_match"))
+    totals = with_totals(breakdowns).select("key", "red_total", "blue_total", F.lit(True).alias("has_breakdown"))
+    halves = scores.unionByName(totals, allowMissingColumns=True)
+    merged = halves.groupBy("key").agg(*(F.max(name).alias(name) for name in halves.drop("key").columns))
+    paired = merged.where("has_match AND has_breakdown").drop("has_match", "has_breakdown")
+    return maintain_aggregate(paired, folder, ["key"])
 
 
 def stream_winning_score_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +107,7 @@ def stream_match_breakdown_join(spark: SparkSession, root: str) -> DataFrame:
 
 def _join_static(stream: DataFrame, static: DataFrame, key: str) -> DataFrame:
     """Stateful streams run without adaptive skew handling, so a side that cannot be broadcast is salted."""
-    measured = checkpoint_measured(static)
+    measured = save_measured(static)
     if measured.fits_broadcast:
         return stream.join(measured.for_join(), key)
     salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)

@@ -30,16 +30,16 @@ def test_contributions_match_a_direct_solve(spark, any_root):
 
 def test_events_too_large_for_one_task_get_the_same_contributions(spark, export, monkeypatch):
     monkeypatch.setattr("seasonlake.operators.least_squares.MAX_TERMS_PER_TASK", 10)
-    large = [match(f"2026a_qm{n}", (n % 5, n % 3, 7), (n % 4, None), 30 + n * n % 17, 2 * n) for n in range(24)]
+    large = [match(f"2026a_qm{n}", (n % 23, n % 13, 7), (n % 19, None), n * n % 97, 2 * n) for n in range(40)]
     inseparable = [match(f"2026b_qm{n}", (1, 2), (3, 4), 40, 20) for n in range(3)]
     scoreless = [match(f"2026c_qm{n}", (1, n), (8, 9), 0, 0) for n in range(4)]
     root = export(matches=[*large, *inseparable, *scoreless, match("2026small_qm1")]).root
     assert_rows(ratings.team_score_contribution(spark, root), brute_force.score_contributions(root), 1e-4)
 
 
-def test_a_long_chain_is_one_component(spark):
-    chains = spark.range(3000).where("id <> 1000").selectExpr("string(id) AS a", "string(id + 1) AS b")
-    assert_rows(graphs.connected_components(chains).groupBy("component").count().select("count"), [(1001,), (2000,)])
+def test_long_chains_are_one_component_each(spark):
+    chains = spark.range(300_000).where("id <> 1000").selectExpr("string(id) AS a", "string(id + 1) AS b")
+    assert_rows(graphs.connected_components(chains).groupBy("component").count().select("count"), [(1001,), (299_000,)])
 
 
 def test_distances_have_no_limit(spark, export):

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from seasonlake.jobs import fetch, load, migrate
+from seasonlake.operators.dashboard import read_description
 from seasonlake.plans import adhoc
 from seasonlake.registry import named_queries
 from seasonlake.schemas import FEEDS, STORED_TABLES
@@ -111,7 +112,7 @@ def _chart(lake: Lake, args: argparse.Namespace) -> DataFrame:
         lake.spark,
         lake.root,
         statement=args.statement,
-        description=json.loads(args.description.read_text()),
+        description=read_description(args.description.read_text(), dict(args.set)),
         parameters=dict(args.set),
         choices=dict(args.choose),
     )
@@ -197,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("chart", _chart, setting, showing)
     sub.add_argument("statement")
-    sub.add_argument("description", type=Path, help="a JSON file")
+    sub.add_argument("description", type=Path, help="a JSON or YAML file")
     sub.add_argument("--choose", help="a selection on a column that has a control", **assignments)
 
     sub = add("stream", _stream, showing)

@@ -11,6 +11,7 @@ A description uses the part of the vgplot JSON format that decides about data:
 Keys that only style a chart are ignored.
 """
 
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -163,6 +164,19 @@ class Dashboard:
         return counts.selectExpr("int(facet) AS chart", "label.field", "value", "label.bin_width", "n")
 
 
+def read_description(text: str, values: Mapping[str, Any] | None = None) -> Mapping:
+    """A description from JSON text, or YAML if PyYAML is installed, with ``{{name}}`` standing for a value."""
+    for name, value in (values or {}).items():
+        text = text.replace(f"{{{{{name}}}}}", str(value))
+    if text.lstrip().startswith("{"):
+        return json.loads(text)
+    try:
+        import yaml
+    except ImportError as error:
+        raise ValueError("The description is not JSON, and reading YAML needs the PyYAML package.") from error
+    return yaml.safe_load(text)
+
+
 def _panels(node: Mapping) -> Iterator[Mapping]:
     if "plot" in node or "input" in node:
         yield node

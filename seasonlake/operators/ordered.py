@@ -33,11 +33,24 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        *,
+        sample_by: str | None = None,
+        row_count: int | None = None,
     ) -> "OrderedGroups":
-        """Sample the rows and slice their large groups. A small ``row_count``, if known, saves the sample."""
+        """Sample the rows and slice their large groups.
+
+        Args:
+            sample_by: a nearly unique column of the scanned table. Drawing by it lets Spark push the
+                sample down to the scan, past any shuffle that ``rows`` need.
+            row_count: the number of rows, if it is known; a small one saves the sample.
+        """
         small = row_count is not None and row_count <= MIN_SLICE_ROWS
-        cuts = None if small else _find_cuts(rows, group, order)
+        draw = F.xxhash64(sample_by) if sample_by else F.xxhash64(*group, *order)
+        cuts = None if small else _find_cuts(rows, group, order, draw)
         if cuts is None or cuts.count == 0:
             return cls(rows, group, order, sliced=False)
         return cls(_with_slice(rows, group, order, cuts), group, order, sliced=True)
@@ -112,17 +125,17 @@ class OrderedGroups:
         )
 
 
-def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Measured | None:
+def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], draw: Column) -> Measured | None:
     """For each large group, the sorted places ``_cuts`` at which a new slice begins."""
-    places = rows.select(*group, F.struct(*order).alias("place"))
-    draw = F.xxhash64(*group, "place")
+    places = rows.select(*group, F.struct(*order).alias("place"), draw.alias("draw"))
     period = max(1, MIN_SLICE_ROWS // _SAMPLES_PER_SLICE)
-    sample = save_measured(places.where(draw % period == 0))
+    sample = save_measured(places.where(F.col("draw") % period == 0))
     if sample.count < _SAMPLES_PER_SLICE:
         return None
     wanted = _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    longer_period = period * math.ceil(sample.count / wanted)
     # The limit turns the expected size of the sample, and so of the broadcast cuts, into a hard bound.
-    thinned = sample.rows.where(draw % (period * math.ceil(sample.count / wanted)) == 0).limit(2 * wanted)
+    thinned = sample.rows.where(F.col("draw") % longer_period == 0).limit(2 * wanted)
     evenly_spaced = f"filter(sort_array(collect_list(place)), (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
     cuts = thinned.groupBy(*group).agg(F.expr(evenly_spaced).alias("_cuts")).where("size(_cuts) > 0")
     return save_measured(cuts, most=F.max(F.size("_cuts")))

@@ -20,10 +20,8 @@ def rank_table(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     ``percentile`` is SQL's ``percent_rank`` on a scale of 100. The table is broadcast if it measures small.
     """
     frequencies = save_measured(rows.groupBy(*group, *order).count())
-    accumulated = OrderedGroups.of(frequencies.rows, group, order, frequencies.count).with_sums(
-        F.col("count"), before="below", total="size"
-    )
-    ranks = accumulated.selectExpr(
+    values = OrderedGroups.of(frequencies.rows, group, order, row_count=frequencies.count)
+    ranks = values.with_sums(F.col("count"), before="below", total="size").selectExpr(
         *group, *order, "below + 1 AS rank", "100D * below / greatest(size - 1, 1) AS percentile"
     )
     return F.broadcast(ranks) if frequencies.fits_broadcast else ranks

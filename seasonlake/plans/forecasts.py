@@ -7,7 +7,7 @@ the forecast ones, so nothing that is to be predicted can leak into a feature.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint
+from seasonlake.cluster import materialize, save_measured
 from seasonlake.functions.matches import is_played, is_qualification
 from seasonlake.league import DEFAULT_SEASON
 from seasonlake.operators.alliances import appearances, lineups, won
@@ -43,9 +43,9 @@ def predict_match_winner(spark: SparkSession, root: str, *, season: int = DEFAUL
         "roster_edge": "int(team IS NOT NULL)",
     }
     red_minus_blue = (F.expr(f"sum(IF(side = 0, 1, -1) * nvl({sql}, 0)) AS {name}") for name, sql in qualities.items())
-    examples = checkpoint(
+    examples = materialize(
         places.where("score <> other_score")
-        .join(_past(records), ["team", "year"], "left")
+        .join(save_measured(_past(records)).for_join(), ["team", "year"], "left")
         .groupBy("key", "year", F.expr("(side = 0) = (score > other_score)").alias("red_won"))
         .agg(*red_minus_blue)
     )
@@ -63,16 +63,19 @@ def predict_award_winners(spark: SparkSession, root: str, *, season: int = 2025)
     matches = lake.read(MATCHES).where(is_played() & is_qualification() & (F.col("year") <= season))
     awards = lake.read(AWARDS)
     recipients = awards.groupBy("event_key", F.col("team_key").alias("team")).agg(F.min("year").alias("award_year"))
-    candidates = checkpoint(
+    awarding_events = save_measured(awards.select("event_key").distinct())
+    candidates = materialize(
         appearances(matches, "year", "event_key")
         .groupBy("event_key", "team", "year")
         .agg(F.avg(won().cast("int")).alias("win_rate"), F.avg("score").alias("score"))
-        .join(awards.select("event_key").distinct(), "event_key", "left_semi")
+        .join(awarding_events.for_join(), "event_key", "left_semi")
         .join(recipients, ["event_key", "team"], "left")
         .withColumn("won_earlier", F.coalesce(F.col("award_year") < season, F.lit(False)))
     )
-    fields = candidates.groupBy("event_key", "year").agg(
-        F.count("*").alias("field_size"), F.avg("score").alias("field_score"), F.std("score").alias("field_spread")
+    fields = save_measured(
+        candidates.groupBy("event_key", "year").agg(
+            F.count("*").alias("field_size"), F.avg("score").alias("field_score"), F.std("score").alias("field_spread")
+        )
     )
     records = candidates.groupBy("team", "year").agg(
         F.count("*").alias("events"),
@@ -86,8 +89,8 @@ def predict_award_winners(spark: SparkSession, root: str, *, season: int = 2025)
         "award_rate": F.expr(f"past_awards / (past_events + {_PRIOR_EVENTS})"),
         "reputation": F.expr(f"past_form / (past_events + {_PRIOR_EVENTS})"),
     }
-    examples = candidates.join(fields, ["event_key", "year"]).join(_past(records), ["team", "year"])
-    examples = checkpoint(examples.withColumns(features))
+    examples = candidates.join(fields.for_join(), ["event_key", "year"]).join(_past(records), ["team", "year"])
+    examples = examples.withColumns(features)
     chance = fit_probability(examples.where(F.col("year") < season), list(features), "won_earlier")
     return examples.where(F.col("year") == season).select(
         "event_key", "team", F.col("award_year").isNotNull().alias("won_award"), chance.alias("award_probability")
@@ -102,6 +105,9 @@ def _past(records: DataFrame) -> DataFrame:
     measures = [name for name in records.columns if name not in ("team", "year")]
     before = Window.partitionBy("team").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     weight = f"pow({_YEARLY_DECAY}, year - earlier.year - 1)"
-    sums = (f"reduce(history, 0D, (total, earlier) -> total + earlier.{name} * {weight}) AS past_{name}" for name in measures)
+    sums = (
+        f"reduce(history, 0D, (total, earlier) -> total + earlier.{name} * {weight}) AS past_{name}"
+        for name in measures
+    )
     history = F.collect_list(F.struct("year", *measures)).over(before)
     return records.withColumn("history", history).selectExpr("team", "year", *sums)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.functions.matches import is_played
+from seasonlake.functions.matches import in_season, is_played
 from seasonlake.jobs import load, migrate
 from seasonlake.league import DEFAULT_SEASON
 from seasonlake.operators.documents import with_totals
@@ -65,6 +65,11 @@ def backfill_teams(spark: SparkSession, root: str, *, strict: bool = False) -> D
     return trial.read_or_empty(TEAMS)
 
 
+def replace_season(spark: SparkSession, root: str, *, season: int = DEFAULT_SEASON) -> DataFrame:
+    """The matches table after one landed season, and no other, has replaced its stored rows."""
+    return _after_loading(Lake(spark, root), MATCHES, season)
+
+
 def backfill_season_range(
     spark: SparkSession, root: str, *, first: int = 2015, last: int = 2025, strict: bool = False
 ) -> DataFrame:
@@ -156,9 +161,9 @@ def migrate_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     return _stacked(trial, [MATCHES, SCORE_BREAKDOWNS])
 
 
-def _after_loading(source: Lake, table: Table) -> DataFrame:
+def _after_loading(source: Lake, table: Table, season: int | None = None) -> DataFrame:
     trial = source.working_copy(table)
-    load.load_seasons(trial, landing=source, tables=[table])
+    load.load_seasons(trial, in_season(season), landing=source, tables=[table])
     return trial.read_or_empty(table)
 
 

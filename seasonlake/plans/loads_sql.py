@@ -33,6 +33,8 @@ BACKFILL_EVENTS = f"WITH {EVENT_FEED_TABLES} {_reloaded('events')}"
 
 BACKFILL_MATCHES = f"WITH {MATCH_FEED_TABLES} {_reloaded('matches')}"
 
+REPLACE_SEASON = f"WITH {MATCH_FEED_TABLES} {_reloaded('matches', 'year = 2026')}"
+
 BACKFILL_AWARDS = f"WITH {AWARD_FEED_TABLES} {_reloaded('awards')}"
 
 # The documents equal Spark's as JSON values; their escaping can differ.
@@ -53,16 +55,10 @@ MERGE_AWARD_TYPES = f"""
 """
 
 BACKFILL_TEAMS = f"""
-    WITH {TEAM_FEED_TABLES},
-    listed AS (
-        SELECT * EXCLUDE (page) FROM team_records AS team
-        WHERE page >= 0 AND NOT EXISTS (
-            FROM teams_responses WHERE is_answer AND len(elements) = 0 AND page BETWEEN 0 AND team.page
-        )
-    )
-    SELECT * FROM listed
+    WITH {TEAM_FEED_TABLES}
+    SELECT * FROM new_teams
     UNION ALL
-    SELECT * FROM lake_teams WHERE NOT EXISTS (FROM listed)
+    SELECT * FROM lake_teams WHERE NOT EXISTS (FROM new_teams)
 """
 
 BACKFILL_SEASON_RANGE = f"""

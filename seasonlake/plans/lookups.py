@@ -51,7 +51,7 @@ def match_auto_points(spark: SparkSession, root: str, *, season: int = 2024, row
         ["key"], matches.selectExpr("key", "1 AS matches"), breakdowns.selectExpr("key", "1 AS documents")
     )
     previewed = copies.selectExpr("key", "matches * documents AS pairs").where("pairs > 0").orderBy("key").limit(rows)
-    points = with_numbers(breakdowns.join(previewed, "key"), _RED_AUTO).select("key", "red_auto", "pairs")
+    points = with_numbers(breakdowns.join(F.broadcast(previewed), "key"), _RED_AUTO).select("key", "red_auto", "pairs")
     repeats = F.array_repeat("red_auto", F.least("pairs", F.lit(rows)).cast("int"))
     return points.distinct().select("key", F.explode(repeats).alias("red_auto")).orderBy("key").limit(rows)
 

@@ -66,8 +66,9 @@ def cluster_team_styles(
         .groupBy("team")
         .agg(*(sum(map(F.sum, members)).alias(share) for share, members in _SHARES.items()))
         .withColumn("total", sum(map(F.col, _SHARES)))
+        .where("total > 0")
     )
-    shares = checkpoint(points.where("total > 0").selectExpr("team", *(f"{name} / total AS {name}" for name in _SHARES)))
+    shares = checkpoint(points.selectExpr("team", *(f"{name} / total AS {name}" for name in _SHARES)))
     return shares.withColumn("style", fit_clusters(shares, list(_SHARES), styles))
 
 

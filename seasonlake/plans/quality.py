@@ -43,7 +43,7 @@ def feed_validation_report(spark: SparkSession, root: str, *, quarantine_root: s
     def validate(feed: Feed) -> DataFrame:
         responses = lake.read(feed.landing)
         year = "year" if feed.landing.seasonal else "int(NULL) AS year"
-        with persisted(feeds.answer_entries(responses, feed).drop("record")) as entries:
+        with persisted(feeds.answer_entries(responses, feed.without_verbatim()).drop("record")) as entries:
             quarantine(set_aside, entries, feed)
             received = responses.selectExpr(year, "fetch_id").distinct().selectExpr("year", "1 AS responses")
             requests = feeds.request_outcomes(entries, feed).selectExpr(
@@ -58,7 +58,7 @@ def feed_validation_report(spark: SparkSession, root: str, *, quarantine_root: s
 def season_reload_diff(spark: SparkSession, root: str) -> DataFrame:
     """The matches that reloading the landed seasons would have ``added``, ``removed`` or ``rescored``."""
     lake = Lake(spark, root)
-    entries = feeds.answer_entries(lake.read(MATCH_FEED.landing), MATCH_FEED)
+    entries = feeds.answer_entries(lake.read(MATCH_FEED.landing), MATCH_FEED.without_verbatim())
     scores = F.struct("red_score", "blue_score")
     landed = checkpoint(
         flatten.match_rows(entries, feeds.recency().alias("recency"))

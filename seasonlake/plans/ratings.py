@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, save_measured
+from seasonlake.cluster import Measured, persisted, save_measured
 from seasonlake.functions.matches import in_season, is_played, is_qualification, roster_teams
 from seasonlake.league import DEFAULT_SEASON
 from seasonlake.operators.alliances import each_side, lineups, meetings, roster_places
@@ -34,23 +34,29 @@ def team_elo_ratings(spark: SparkSession, root: str, *, initial: float = 1500.0,
     All matches of a season are judged by the ratings at its start, so they are rated in parallel and only
     the seasons follow each other. A team then moves by ``gain`` times its mean result above expectation.
     """
-    matches = (
-        Lake(spark, root)
-        .read(MATCHES)
-        .where(is_played())
-        .withColumns({roster: roster_teams(roster) for roster in ("red_teams", "blue_teams")})
-        .withColumn("red_result", F.expr("(sign(red_score - blue_score) + 1) / 2"))
+    played = Lake(spark, root).read(MATCHES).where(is_played())
+    games = played.select(
+        "key",
+        "year",
+        roster_teams("red_teams").alias("red_teams"),
+        roster_teams("blue_teams").alias("blue_teams"),
+        F.expr("(sign(red_score - blue_score) + 1) / 2 AS red_result"),
     )
     nobody = spark.range(0).selectExpr("string(NULL) AS team", "0L AS appearances", "0D AS rating")
     ratings = Measured(nobody, count=0, size_bytes=0, metrics={})
     history = [nobody.selectExpr("int(NULL) AS year", "*")]
-    for season in seasons_of(matches):
-        surprises = _surprises(matches.where(in_season(season)), ratings, initial)
-        teams = surprises.unionByName(ratings.rows, allowMissingColumns=True).groupBy("team")
-        rating = F.coalesce(F.max("rating"), F.lit(initial)) + gain * F.expr("nvl(avg(surprise), 0)")
-        ratings = save_measured(teams.agg(F.count("surprise").alias("appearances"), rating.alias("rating")))
-        history.append(ratings.rows.where("appearances > 0").select(F.lit(season), "*"))
-    return reduce(DataFrame.union, history)
+    year_end = [
+        F.count("surprise").alias("appearances"),
+        (F.coalesce(F.max("rating"), F.lit(initial)) + gain * F.zeroifnull(F.avg("surprise"))).alias("rating"),
+    ]
+    # Cached by key and sorted by year, a season is read without the others and regrouped without a shuffle.
+    with persisted(games.dropDuplicates(["key"]).sortWithinPartitions("year")) as games:
+        for season in seasons_of(games):
+            surprises = _surprises(games.where(f"year = {season}"), ratings.for_join(), initial)
+            teams = surprises.unionByName(ratings.rows, allowMissingColumns=True).groupBy("team")
+            ratings = save_measured(teams.agg(*year_end))
+            history.append(ratings.rows.selectExpr(f"{season} AS year", "*"))
+    return reduce(DataFrame.union, history).where("appearances > 0")
 
 
 def team_win_graph_rank(
@@ -66,20 +72,19 @@ def team_win_graph_rank(
     return pagerank(teams, links, iterations=iterations, damping=damping).toDF("team", "strength")
 
 
-def _surprises(matches: DataFrame, ratings: Measured, initial: float) -> DataFrame:
-    """One row per appearance: the ``team``, and its side's result minus the expected one as ``surprise``."""
-    match = ["key", "red_teams", "blue_teams", "red_result"]
-    # Copies of a match leave its mean ratings as they are, so this grouping also makes it count once.
-    rated = (
-        matches.select(*match, each_side(teams="{own}_teams"))
-        .withColumn("team", F.explode("teams"))
-        .join(ratings.for_join(), "team", "left")
-        .fillna({"rating": initial})
-        .groupBy(*match)
-        .agg(F.expr("avg(IF(side = 1, rating, NULL)) - avg(IF(side = 0, rating, NULL)) AS blue_lead"))
-        .where("blue_lead IS NOT NULL")
-        .withColumn("red_surprise", F.expr(f"red_result - 1 / (1 + pow(10, blue_lead / {_ELO_SCALE}))"))
-        .withColumn("blue_surprise", -F.col("red_surprise"))
+def _surprises(games: DataFrame, ratings: DataFrame, initial: float) -> DataFrame:
+    """One row per appearance: the ``team``, and its side's result minus the expected one as ``surprise``.
+
+    The surprise is null in a match in which one side has no teams.
+    """
+    red, blue = (f"avg(nvl(rating, {initial}D)) FILTER (WHERE side = {side})" for side in (0, 1))
+    red_surprise = f"red_result - 1 / (1 + pow(10, ({blue} - {red}) / {_ELO_SCALE}))"
+    return (
+        games.select("*", each_side(teams="{own}_teams"))
+        .selectExpr("*", "explode(teams) AS team")
+        .join(ratings, "team", "left")
+        .groupBy("key", "red_teams", "blue_teams", "red_result")
+        .agg(F.expr(f"{red_surprise} AS red_surprise"), F.expr(f"-({red_surprise}) AS blue_surprise"))
+        .select(each_side(teams="{own}_teams", surprise="{own}_surprise"))
+        .selectExpr("explode(teams) AS team", "surprise")
     )
-    per_side = rated.select(each_side(teams="{own}_teams", surprise="{own}_surprise"))
-    return per_side.select(F.explode("teams").alias("team"), "surprise")

@@ -67,19 +67,21 @@ def district_season_summary(spark: SparkSession, root: str) -> DataFrame:
         roster_places(matches, "event_key")
         .distinct()
         .join(events, "event_key")
-        .join(lake.read(TEAMS).withColumnRenamed("key", "team"), "team", "left")
         .groupBy(*district, "team")
-        .agg(
-            F.lit(1).alias("team_count"),
-            F.expr("max(int(rookie_year = year)) AS rookie_count"),
-            F.expr("max(int(state_prov <> venue_state)) AS visitor_count"),
+        .agg(F.min("venue_state").alias("least_state"), F.max("venue_state").alias("greatest_state"))
+        .join(lake.read(TEAMS).withColumnRenamed("key", "team"), "team", "left")
+        .selectExpr(
+            *district,
+            "1 AS team_count",
+            "int(rookie_year = year) AS rookie_count",
+            "int(state_prov <> least_state OR state_prov <> greatest_state) AS visitor_count",
         )
     )
     return sum_tallies(
         district,
         events.selectExpr(*district, "1 AS event_count"),
         counted_per_event(once(matches, "event_key"), "match_count"),
-        teams.drop("team"),
+        teams,
         counted_per_event(lake.read(AWARDS).select("event_key", "award_type").distinct(), "award_count"),
     )
 

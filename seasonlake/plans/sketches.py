@@ -37,7 +37,8 @@ def approx_season_overlap(spark: SparkSession, root: str) -> DataFrame:
 
     # From here on there is one row per season.
     later = F.filter(season_array(seasons_of(seasons)), lambda year: year > F.col("year_a"))
-    pairs = seasons.toDF("year_a", "a").withColumn("year_b", F.explode(later)).join(seasons.toDF("year_b", "b"), "year_b")
+    pairs = seasons.toDF("year_a", "a").withColumn("year_b", F.explode(later))
+    pairs = pairs.join(seasons.toDF("year_b", "b"), "year_b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_LOG_SIZE))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select("year_a", "year_b", F.least(shared, either).alias("shared_teams"), either.alias("either_teams"))

@@ -103,8 +103,8 @@ def top_alliance_partners(spark: SparkSession, root: str, *, top: int = 3) -> Da
     )
     # Spark applies a limit on row_number in every task before the shuffle, so no team's partners pile up.
     best_first = Window.partitionBy("team").orderBy(F.desc("wins"), F.desc("together"), "partner")
-    ranked = partnerships.select("team", F.row_number().over(best_first).alias("position"), "partner", "together", "wins")
-    return ranked.where(F.col("position") <= top)
+    ranked = partnerships.withColumn("position", F.row_number().over(best_first))
+    return ranked.where(F.col("position") <= top).select("team", "position", "partner", "together", "wins")
 
 
 def _played(spark: SparkSession, root: str) -> DataFrame:

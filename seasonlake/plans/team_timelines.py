@@ -19,7 +19,7 @@ def team_match_log(spark: SparkSession, root: str) -> DataFrame:
     """One row per team appearance, played or not, numbered from 1 within the team's event."""
     matches = Lake(spark, root).read(MATCHES)
     entries = with_play_order(appearances(matches, "year", "event_key", "time", "match_number"))
-    schedules = OrderedGroups.of(entries, ["team", "event_key"], PLAY_ORDER)
+    schedules = OrderedGroups.of(entries, ["team", "event_key"], PLAY_ORDER, sample_by="key")
     numbered = schedules.with_sums(F.lit(1), before="earlier", total="appearances")
     return numbered.withColumn("seq", F.col("earlier") + 1).select(
         "key", "alliance", "team", "year", "event_key", "time", "score", "other_score", "seq", "appearances"
@@ -28,7 +28,7 @@ def team_match_log(spark: SparkSession, root: str) -> DataFrame:
 
 def team_win_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Each team's longest run of wins across events and seasons; the earliest, if several are as long."""
-    careers = OrderedGroups.of(_timed_appearances(spark, root), ["team"], _TIME_ORDER)
+    careers = OrderedGroups.of(_timed_appearances(spark, root), ["team"], _TIME_ORDER, sample_by="key")
     # The wins of one streak have the same number of losses and ties before them.
     wins = careers.with_sums((~won()).cast("int"), before="setbacks").where(won())
     place = F.struct(*_TIME_ORDER)
@@ -46,7 +46,7 @@ def team_form_before_match(spark: SparkSession, root: str, *, depth: int = 5) ->
 
     Matches at the same time do not see each other, so the figures are safe to use as forecast features.
     """
-    seasons = OrderedGroups.of(_timed_appearances(spark, root, "year"), ["team", "year"], _TIME_ORDER)
+    seasons = OrderedGroups.of(_timed_appearances(spark, root, "year"), ["team", "year"], _TIME_ORDER, sample_by="key")
     form = seasons.with_recent(depth, matches=F.count("*"), recent_score=F.avg("score"), latest=F.max("time"))
     return form.selectExpr(
         "key", "alliance", "team", "int(matches) AS recent_matches", "recent_score", "time - latest AS rest_seconds"

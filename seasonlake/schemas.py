@@ -1,6 +1,6 @@
 """The declared layout of every stored table and every landed feed."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -71,6 +71,11 @@ class Feed:
         schema = self._per_response(position=INT, reason=TEXT, payload=TEXT)
         return Table(name, name, schema, f"Unusable {self.name} responses and rejected records.")
 
+    def without_verbatim(self) -> "Feed":
+        """The same feed without its bulky free-form fields, which the parser then merely skips."""
+        declared = StructType([field for field in self.record if field.name not in self.verbatim])
+        return replace(self, record=declared, verbatim=())
+
     def _per_response(self, **more: DataType) -> StructType:
         tail = _struct(fetched_at=TimestampType(), **more)
         return StructType([StructField("fetch_id", BIGINT), *self.request, *tail])

@@ -109,6 +109,12 @@ TEAM_FEED_TABLES = f"""{_responses("teams", "page")},
                {_text(".nickname")} AS nickname, {_text(".city")} AS city, {_text(".state_prov")} AS state_prov,
                {_text(".country")} AS country, {_integer(".rookie_year", "BIGINT")} AS rookie_year
         FROM teams_elements WHERE is_answer AND key IS NOT NULL AND team_number IS NOT NULL
+    ),
+    new_teams AS (
+        SELECT * EXCLUDE (page) FROM team_records AS team
+        WHERE page >= 0 AND NOT EXISTS (
+            FROM teams_responses WHERE is_answer AND len(elements) = 0 AND page BETWEEN 0 AND team.page
+        )
     )
 """
 

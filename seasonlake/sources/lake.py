@@ -76,6 +76,7 @@ class Lake:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They must not be read from that table."""
+        self.require_writable(table)
         _writer(table, rows).mode("overwrite").parquet(self.path(table))
 
     def overwrite_unless_empty(self, table: Table, rows: DataFrame) -> None:
@@ -140,7 +141,7 @@ class Lake:
         return copy
 
     def require_writable(self, table: Table) -> None:
-        """Refuse a flat table: adding season folders beside its files would hide or double its rows."""
+        """Refuse a flat export. Its files are not ours to replace, and season folders beside them would hide them."""
         for entry in files.entries(self.spark, self.path(table)):
             exported = entry.name == f"{table.stored_as}.parquet"
             if not entry.is_folder and (exported or table.seasonal):

@@ -11,7 +11,7 @@ from seasonlake.operators import flatten
 from seasonlake.schemas import AWARD_FEED, MATCH_FEED, MATCHES
 from seasonlake.sources import feeds
 from seasonlake.sources.lake import Lake
-from seasonlake.streaming.job import StreamJob, first_arrivals, maintain_aggregate
+from seasonlake.streaming.job import StreamJob, first_arrivals
 from seasonlake.streaming.keyed_table import KeyedTable
 from seasonlake.streaming.replay import replay
 
@@ -26,18 +26,18 @@ def match_upsert_job(responses: DataFrame, folder: str, *, stored: DataFrame) ->
     goes to ``match_quarantine``.
     """
     spark = responses.sparkSession
-    entries = feeds.all_entries(responses, MATCH_FEED)
+    entries = feeds.all_entries(responses, MATCH_FEED.without_verbatim())
     schema = flatten.match_rows(entries, *_RECORD_VERSION).schema
     matches = KeyedTable(spark, f"{folder}/table", schema, ["key"], _RECORD_VERSION)
     # Stored rows get a null version, which any landed record beats.
     matches.seed(stored)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch.withColumn("record", F.col("record").dropFields("score_breakdown"))) as parsed:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as parsed:
             match_quarantine(spark, folder).upsert(feeds.quarantined(parsed, MATCH_FEED), batch_id)
             matches.upsert(flatten.match_rows(parsed, *_RECORD_VERSION), batch_id)
 
-    return StreamJob(entries, folder, apply_batch, lambda: matches.read().select(*MATCHES.columns, "fetch_id"))
+    return StreamJob(entries, folder, matches, lambda rows: rows.select(*MATCHES.columns, "fetch_id"), write_batch)
 
 
 def match_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
@@ -52,15 +52,14 @@ def award_refresh_job(responses: DataFrame, folder: str) -> StreamJob:
     The table holds one row per request. An empty answer stays as a row without records, which stops an
     older response that arrives late from bringing its awards back.
     """
-    answers = feeds.record_lists(responses, AWARD_FEED)
     request = AWARD_FEED.request_columns
-    table = KeyedTable(responses.sparkSession, f"{folder}/table", answers.schema, request, _RESPONSE_VERSION)
 
-    def recipients() -> DataFrame:
-        awards = table.read().select(*request, F.inline("records"))
+    def recipients(answers: DataFrame) -> DataFrame:
+        awards = answers.select(*request, F.inline("records"))
         return awards.select(*request, "award_type", "name", F.inline("recipient_list"))
 
-    return StreamJob(answers, folder, table.upsert, recipients)
+    usable = feeds.record_lists(responses, AWARD_FEED)
+    return StreamJob.keyed_by(usable, folder, request, version=_RESPONSE_VERSION, present=recipients)
 
 
 def feed_health_job(responses: DataFrame, folder: str) -> StreamJob:
@@ -73,7 +72,7 @@ def feed_health_job(responses: DataFrame, folder: str) -> StreamJob:
         F.expr("count_if(length = 0) AS empty"),
         F.expr("nvl(sum(length), 0) AS records"),
     )
-    return maintain_aggregate(hours, folder, ["hour_start"])
+    return StreamJob.keyed_by(hours, folder, ["hour_start"])
 
 
 def stream_match_upsert(spark: SparkSession, root: str) -> DataFrame:

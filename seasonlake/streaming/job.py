@@ -25,23 +25,46 @@ _STATE_SETTINGS = {
 }
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and how to read the ``result`` so far.
+    """A stream whose batches are upserted into a table.
 
-    Progress, state and results all live under ``folder``. A job that is started over the same folder
+    Progress, state and the table all live under ``folder``. A job that is started over the same folder
     carries on where the last one stopped, without losing or doubling a row.
+
+    Attributes:
+        rows: the stream. Of an aggregate, each batch holds only the groups that it changed.
+        table: where the rows go.
+        present: turns the table's rows into the job's result.
+        write_batch: takes the place of a plain upsert of each batch.
     """
 
     rows: DataFrame
     folder: str
-    apply_batch: Callable[[DataFrame, int], None]
-    result: Callable[[], DataFrame]
-    output_mode: str = "append"
+    table: KeyedTable
+    present: Callable[[DataFrame], DataFrame] = _unchanged
+    write_batch: Callable[[DataFrame, int], None] | None = None
+
+    @classmethod
+    def keyed_by(
+        cls,
+        rows: DataFrame,
+        folder: str,
+        key: Sequence[str],
+        *,
+        version: Sequence[str] = (),
+        present: Callable[[DataFrame], DataFrame] = _unchanged,
+    ) -> "StreamJob":
+        """A job whose table has the stream's own columns."""
+        return cls(rows, folder, KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, key, version), present)
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.rows.writeStream.foreachBatch(self.apply_batch).outputMode(self.output_mode)
+        writer = self.rows.writeStream.foreachBatch(self.write_batch or self.table.upsert).outputMode("update")
         with _state_settings(self.rows.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
@@ -49,17 +72,9 @@ class StreamJob:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-
-def maintain_aggregate(
-    aggregate: DataFrame, folder: str, key: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None
-) -> StreamJob:
-    """A job that keeps a streaming aggregate as a table. Each batch writes only the groups that it changed.
-
-    ``finish`` turns the table into the result when that is read.
-    """
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
-    result = (lambda: finish(table.read())) if finish else table.read
-    return StreamJob(aggregate, folder, table.upsert, result, output_mode="update")
+    def result(self) -> DataFrame:
+        """The result so far, read from the written table."""
+        return self.present(self.table.read())
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

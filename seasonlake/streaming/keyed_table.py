@@ -1,5 +1,6 @@
 """Upserts into plain Parquet, at a cost that follows the size of a batch instead of the table."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,10 +19,10 @@ _SEED_BATCH = -1
 class KeyedTable:
     """A table with one current row per ``key``: the one with the greatest ``version``, then the latest batch.
 
-    Each batch is written to a folder of its own, ``changes-<batch>``, so a batch that is repeated after a
-    failure replaces its first attempt. Every ``compact_every`` batches the current rows are written as
-    ``snapshot-<batch>``, which sheds the superseded ones. Only finished folders are read. Those before the
-    latest snapshot are no longer needed, and are left to the storage's retention rules.
+    Every write goes to a new folder, ``changes_<batch>_<attempt>``, and only one finished folder per batch is
+    read. A batch that is repeated after a failure therefore counts once, and readers are never disturbed.
+    Every ``compact_every`` batches the current rows are written as a ``snapshot``, without the superseded
+    ones. Folders before the latest snapshot are no longer needed, and are left to the storage's expiry rules.
     """
 
     spark: SparkSession
@@ -67,15 +68,18 @@ class KeyedTable:
         return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*").select(rows.columns)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{kind}-{batch_id}")
+        rows.write.parquet(f"{self.folder}/{kind}_{batch_id}_{uuid.uuid4().hex}")
 
     def _live_folders(self) -> dict[int, str]:
         """The latest snapshot and the changes after it, by batch."""
-        named = [(*entry.name.split("-", 1), entry.path) for entry in files.entries(self.spark, self.folder)]
+        written = []
+        for entry in files.entries(self.spark, self.folder):
+            kind, batch_id, _ = entry.name.split("_")
+            written.append((int(batch_id), kind == "snapshot", entry.path))
         live = {}
-        for kind, batch, path in sorted(named, key=lambda found: (-int(found[1]), found[0] != "snapshot")):
+        for batch_id, is_snapshot, path in sorted(written, reverse=True):
             if files.exists(self.spark, f"{path}/_SUCCESS"):
-                live[int(batch)] = path
-                if kind == "snapshot":
+                live[batch_id] = path
+                if is_snapshot:
                     break
         return live

@@ -19,7 +19,7 @@ from seasonlake.operators.alliances import first_and_last, sides, with_play_orde
 from seasonlake.operators.documents import with_totals
 from seasonlake.schemas import EVENTS, MATCHES, SCORE_BREAKDOWNS
 from seasonlake.sources.lake import Lake
-from seasonlake.streaming.job import StreamJob, first_arrivals, maintain_aggregate
+from seasonlake.streaming.job import StreamJob, first_arrivals
 from seasonlake.streaming.replay import replay
 
 # The number of ways in which one event's matches are spread when the events are too many to broadcast.
@@ -32,7 +32,7 @@ def winning_score_counts_job(matches: DataFrame, folder: str, *, events: DataFra
     key = ["year", "comp_level", "event_type", "bin_lo"]
     binned = matches.where(is_played()).withColumn("bin_lo", bin_start(winning_score(), bin_width).cast("int"))
     counts = _join_static(binned, standard, "event_key").groupBy(*key).agg(F.count("*").alias("n"))
-    return maintain_aggregate(counts, folder, key)
+    return StreamJob.keyed_by(counts, folder, key)
 
 
 def team_progress_job(matches: DataFrame, folder: str) -> StreamJob:
@@ -52,7 +52,7 @@ def team_progress_job(matches: DataFrame, folder: str) -> StreamJob:
         "last.score AS last_score",
         "last.score - first.score AS change",
     )
-    return maintain_aggregate(progress, folder, ["event_key", "team"])
+    return StreamJob.keyed_by(progress, folder, ["event_key", "team"])
 
 
 def play_sessions_job(matches: DataFrame, folder: str, *, max_gap: int = 1800) -> StreamJob:
@@ -66,7 +66,7 @@ def play_sessions_job(matches: DataFrame, folder: str, *, max_gap: int = 1800) -
     slots = timed.groupBy("event_key", bin_start(F.col("time"), max_gap).alias("slot")).agg(
         F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("match_count")
     )
-    return maintain_aggregate(slots, folder, ["event_key", "slot"], partial(_merge_slots, max_gap=max_gap))
+    return StreamJob.keyed_by(slots, folder, ["event_key", "slot"], present=partial(_merge_slots, max_gap=max_gap))
 
 
 def match_breakdown_join_job(matches: DataFrame, breakdowns: DataFrame, folder: str) -> StreamJob:
@@ -81,7 +81,7 @@ def match_breakdown_join_job(matches: DataFrame, breakdowns: DataFrame, folder:
     halves = scores.unionByName(totals, allowMissingColumns=True)
     merged = halves.groupBy("key").agg(*(F.max(name).alias(name) for name in halves.drop("key").columns))
     paired = merged.where("has_match AND has_breakdown").drop("has_match", "has_breakdown")
-    return maintain_aggregate(paired, folder, ["key"])
+    return StreamJob.keyed_by(paired, folder, ["key"])
 
 
 def stream_winning_score_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import map_concurrently, shared_folder
+from seasonlake.cluster import map_concurrently, shared_folder, spread
 from seasonlake.schemas import Table
 from seasonlake.sources import files
 from seasonlake.sources.lake import Lake
@@ -30,7 +30,7 @@ def replay(
     def deliver(parcel: tuple[Table, int]) -> None:
         table, turn = parcel
         rows = lake.read(table).where(F.col("_metadata.row_index") % deliveries == turn)
-        rows.write.parquet(f"{inbox(table)}/{turn}")
+        spread(rows).write.parquet(f"{inbox(table)}/{turn}")
 
     def arrivals(table: Table) -> DataFrame:
         files_per_delivery = len(files.entries(spark, f"{inbox(table)}/0"))
@@ -41,4 +41,5 @@ def replay(
         map_concurrently(spark, deliver, [(table, turn) for table in tables for turn in turns])
         job = build(*map(arrivals, tables), f"{folder}/job")
         job.catch_up()
+    job.table.compact()
     return job.result()

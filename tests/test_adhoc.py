@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seasonlake.operators.dashboard import Dashboard
+from seasonlake.operators.dashboard import Dashboard, read_description
 from seasonlake.plans import adhoc
 from seasonlake.schemas import MATCHES, STORED_TABLES
 from seasonlake.sources import catalog
@@ -25,7 +25,8 @@ def test_the_catalog_lists_every_column_of_seven_views(spark, awkward_root):
 
 
 def test_only_some_tables_may_be_missing(export):
-    assert set(catalog.publish(export(matches=[], events=[], teams=[]))) == {"matches", "events", "teams", "event_types"}
+    views = catalog.publish(export(matches=[], events=[], teams=[]))
+    assert set(views) == {"matches", "events", "teams", "event_types"}
     with pytest.raises(FileNotFoundError, match="teams"):
         catalog.publish(export(matches=[], events=[]))
 
@@ -107,6 +108,11 @@ def test_a_line_chart_gets_its_columns_under_included_selections(dashboard):
     assert_rows(charts.rows(4), [(2025, 5), (2026, 15)])
 
 
+@pytest.mark.parametrize("text", ['{"from": "{{view}}", "value": {{year}}}', "from: '{{view}}'\nvalue: {{year}}"])
+def test_descriptions_are_json_or_yaml_with_placeholders(text):
+    assert read_description(text, {"view": "games", "year": 2026}) == {"from": "games", "value": 2026}
+
+
 def test_mistakes_in_a_dashboard_are_reported(dashboard):
     with pytest.raises(ValueError, match="No control selects on share"):
         dashboard({}, share=(0, 1))

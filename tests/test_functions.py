@@ -48,16 +48,16 @@ def test_document_numbers_are_whole_32_bit_values_in_sound_documents(spark):
 
 
 def test_typed_team_keys_are_stripped_and_prefixed_once(evaluate):
-    keys = {" 12 ": "team12", "﻿team12 \n": "team12", "TEAM12": "teamTEAM12", "\t": None, None: None}
+    keys = {" 12 ": "team12", "\ufeffteam12\u2003\n": "team12", "TEAM12": "teamTEAM12", "\t": None, None: None}
     once = text.team_key(F.col("x"))
     assert evaluate(once, keys) == evaluate(text.team_key(once), keys) == list(keys.values())
 
 
 def test_text_repair_flags_only_what_it_changes(spark):
     # The damaged bytes are made up for the test.
-    raw = spark.createDataFrame([(b"a\xffb",), (b"\xf0\x9f\xa4",), (" � ".encode(),), (None,)], "name binary")
+    raw = spark.createDataFrame([(b"a\xffb",), (b"\xf0\x9f\xa4",), (" \ufffd ".encode(),), (None,)], "name binary")
     repaired = repair_text(raw, "name")
-    assert_rows(repaired, [("a�b", True), ("�", True), (" � ", False), (None, False)])
+    assert_rows(repaired, [("a\ufffdb", True), ("\ufffd", True), (" \ufffd ", False), (None, False)])
     assert repair_text(repaired, "name").where("repaired").isEmpty()
 
 
@@ -84,7 +84,7 @@ def test_tidy_bin_width_goes_below_one_only_for_fractions():
 
 @pytest.mark.parametrize("fraction", [0, 0.3, 1])
 def test_sample_can_be_reproduced_outside_spark(evaluate, fraction):
-    keys = [f"key{number}é" for number in range(100)]
+    keys = [f"key{number}\u00e9" for number in range(100)]
     draws = [int(hashlib.md5(f"5:{key}".encode()).hexdigest()[:8], 16) for key in keys]
     assert evaluate(in_sample(F.col("x"), fraction, seed=5), keys) == [draw < fraction * 2**32 for draw in draws]
 

@@ -64,7 +64,8 @@ def test_award_winners_mostly_outrank_the_others(spark, sample_root):
 
 def test_award_forecasts_see_neither_the_seasons_awards_nor_its_playoffs(spark, awkward_root, export):
     matches = [row for row in read_export(awkward_root, "matches") if row["year"] < 2025 or row["comp_level"] == "qm"]
-    awards = [{**row, "team_key": "team7"} if row["year"] >= 2025 else row for row in read_export(awkward_root, "awards")]
+    awards = read_export(awkward_root, "awards")
+    awards = [{**row, "team_key": "team7"} if row["year"] >= 2025 else row for row in awards]
     before, after = (
         forecasts.predict_award_winners(spark, root).drop("won_award")
         for root in (awkward_root, export(matches=matches, awards=awards).root)
@@ -115,8 +116,8 @@ def test_final_scores_are_learned_from_qualifications_alone(spark, export):
     sides = {f"2026a_qm{n}": hub_side(10 + 3 * n, n, 0, 0, 0) for n in range(9)}
     sides["2026a_f1"] = hub_side(999, 20, 0, 0, 0)
     documents = [breakdown(key, {"red": side}) for key, side in sides.items()]
-    forecast = phase_models.predict_final_score(spark, export(matches=map(match, sides), score_breakdowns=documents).root)
-    assert_rows(forecast, [("2026a_f1", "Red", 999, 70.0)], tolerance=1e-3)
+    root = export(matches=map(match, sides), score_breakdowns=documents).root
+    assert_rows(phase_models.predict_final_score(spark, root), [("2026a_f1", "Red", 999, 70.0)], tolerance=1e-3)
 
 
 def test_style_shares_are_exact(spark, any_root):
@@ -125,7 +126,8 @@ def test_style_shares_are_exact(spark, any_root):
         for team in side.teams if min(points) >= 0 else ():
             totals[team] += np.add.reduceat(points, [0, 1, 2, 4])
     expected = [(team, *(parts / parts.sum()).tolist()) for team, parts in totals.items() if parts.any()]
-    assert_rows(phase_models.cluster_team_styles(spark, any_root).where("style IN (0, 1, 2, 3)").drop("style"), expected)
+    teams = phase_models.cluster_team_styles(spark, any_root)
+    assert_rows(teams.where("style IN (0, 1, 2, 3)").drop("style"), expected)
 
 
 def test_four_styles_explain_most_of_the_spread(spark, sample_root):
@@ -137,5 +139,5 @@ def test_four_styles_explain_most_of_the_spread(spark, sample_root):
 
 def test_teams_with_equal_shares_have_one_style(spark, export):
     document = breakdown("2026a_qm1", {"red": hub_side(0, 1, 1, 1, 1, 1, 1), "blue": hub_side(0, 2, 2, 2, 2, 2, 2)})
-    teams = phase_models.cluster_team_styles(spark, export(matches=[match("2026a_qm1")], score_breakdowns=[document]).root)
-    assert_rows(teams.select("style"), [(0,), (0,)])
+    root = export(matches=[match("2026a_qm1")], score_breakdowns=[document]).root
+    assert_rows(phase_models.cluster_team_styles(spark, root).select("style"), [(0,), (0,)])

@@ -90,11 +90,11 @@ def test_a_crash_inside_a_batch_neither_loses_nor_doubles_rows(inbox, written):
 
     def crash(batch, batch_id):
         if written:
-            job.apply_batch(batch, batch_id)
+            job.table.upsert(batch, batch_id)
         raise InterruptedError
 
     with pytest.raises(StreamingQueryException):
-        replace(job, apply_batch=crash).catch_up()
+        replace(job, write_batch=crash).catch_up()
     result = progress.deliver([match("2026a_qm3", blue=(), red_score=35, time=3)])
     assert_rows(result, [("2026a", "team1", 3, 10, 35, 25)])
 
@@ -116,7 +116,7 @@ def test_compaction_sheds_superseded_rows_and_unfinished_folders_are_ignored(spa
         table.upsert(rows(change), batch_id)
     table.seed(rows(("z", 0)))
     unfinished = rows(("a", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(str(tmp_path / "changes-4"))
+    unfinished.parquet(str(tmp_path / "changes_4_attempt"))
 
     assert_rows(table.read(), [("a", 2), ("b", 4), ("c", 3)])
-    assert all("snapshot-3" in file for file in table.read().inputFiles())
+    assert all("snapshot_3_" in file for file in table.read().inputFiles())

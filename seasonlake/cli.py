@@ -20,8 +20,9 @@ from seasonlake.registry import named_queries
 from seasonlake.schemas import FEEDS, STORED_TABLES
 from seasonlake.session import build_session
 from seasonlake.sources import catalog
-from seasonlake.sources.http_service import HttpService
+from seasonlake.sources.http_client import HttpClient
 from seasonlake.sources.lake import Lake, LayoutError
+from seasonlake.sources.service import LiveService
 from seasonlake.streaming.follow import JOB_NAMES, follow
 
 # The key is read from the environment so that it shows up in no process list or shell history.
@@ -55,7 +56,7 @@ def _fetch(lake: Lake, args: argparse.Namespace) -> None:
     """Land the service's responses for some seasons, for the team listing, or for both."""
     if not args.seasons and not args.teams:
         raise ValueError("Nothing to fetch: give --seasons, --teams or both.")
-    service = HttpService(args.url, os.environ.get(API_KEY_VARIABLE), args.key_header)
+    service = LiveService(HttpClient(args.url, os.environ.get(API_KEY_VARIABLE), args.key_header))
     if args.seasons:
         fetch.fetch_seasons(lake, service, args.seasons, max_parallel=args.parallel)
     if args.teams:
@@ -173,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("fetch", _fetch)
     sub.add_argument("--url", required=True, help=f"the API's base URL; its key is taken from {API_KEY_VARIABLE}")
-    sub.add_argument("--key-header", default=HttpService.key_header, help="the header that carries the key")
+    sub.add_argument("--key-header", default=HttpClient.key_header, help="the header that carries the key")
     sub.add_argument("--seasons", type=int, nargs="+")
     sub.add_argument("--teams", action="store_true")
     sub.add_argument("--parallel", type=int, default=fetch.DEFAULT_MAX_PARALLEL, help="most calls at a time")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from seasonlake.cluster import Measured, materialize, save_measured, shuffle_partitions
 
-# The most terms (equations times their unknowns) that one task is given.
-MAX_TERMS_PER_TASK = 500_000
+# The most terms (equations times their unknowns) that one task is given: about 150 MB of working memory.
+MAX_TERMS_PER_TASK = 3_000_000
 
 # No solution is further than this from the exact one.
 TOLERANCE = 1e-5

@@ -82,7 +82,7 @@ class Lake:
     def overwrite_unless_empty(self, table: Table, rows: DataFrame) -> None:
         """Replace a snapshot, but keep the old one if the source delivered nothing."""
         if not rows.isEmpty():
-            self.overwrite(table, rows)
+            self.overwrite(table, _balanced(table, rows))
 
     def insert_absent(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table lacks, so that repeating the call adds nothing."""
@@ -90,7 +90,7 @@ class Lake:
         if self.has(table):
             stored = self.read(table).select(F.struct(*key).alias("stored_key"))
             rows = rows.join(stored, F.struct(*key) == stored["stored_key"], "left_anti")
-        _writer(table, rows).mode("append").parquet(self.path(table))
+        _writer(table, _balanced(table, rows)).mode("append").parquet(self.path(table))
 
     def overwrite_seasons(self, table: Table, rows: DataFrame) -> None:
         """Swap the folders of the seasons that occur in ``rows``, and touch no others.
@@ -111,7 +111,7 @@ class Lake:
         seasons = seasons_of(_with_checked_year(table, batch))
         if not seasons:
             return []
-        stored = self.read_as_stored(table)
+        stored, batch = self.read_as_stored(table), _balanced(table, batch)
         if stored is None:
             rows = batch
         elif common_schema([stored.schema, batch.schema]) == common_schema([stored.schema]):
@@ -153,10 +153,14 @@ def _with_checked_year(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", F.coalesce("year", F.raise_error(f"A row of {table.name} has no year.")))
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """Rebalancing merges small partitions and splits large ones, so files come out evenly sized."""
+def _balanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle new rows so that their files come out evenly sized. Rows read from a table are left as they lie."""
     if not table.seasonal:
-        return rows.hint("rebalance").write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-    salted = _with_checked_year(table, rows).withColumn("_salt", F.spark_partition_id() % _SALTS_PER_SEASON)
-    balanced = salted.hint("rebalance", "year", "_salt").drop("_salt")
-    return balanced.write.partitionBy("year").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        return rows.hint("rebalance")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS_PER_SEASON)
+    return salted.hint("rebalance", "year", "_salt").drop("_salt")
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    writer = _with_checked_year(table, rows).write.partitionBy("year") if table.seasonal else rows.write
+    return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

@@ -116,6 +116,7 @@ def _join_static(stream: DataFrame, static: DataFrame, key: str) -> DataFrame:
 
 
 def _merge_slots(slots: DataFrame, max_gap: int) -> DataFrame:
+    """The window is bounded by how long an event lasts, not by how many matches it has."""
     in_time = Window.partitionBy("event_key").orderBy("slot")
     pause = F.col("first_time") - F.lag("last_time").over(in_time)
     return (

@@ -31,7 +31,7 @@ def mentions(columns: Sequence[str], text: str | None) -> Selection:
     return any_of(F.col(column).like(f"%{wanted}%") for column in columns) if wanted else None
 
 
-def lists_team(roster: str, typed: str | None) -> Selection:
+def lists_team(roster: Column | str, typed: str | None) -> Selection:
     """Rosters that hold the team, which may be typed as its key or its bare number."""
     return F.array_contains(roster, team_key(F.lit(typed))) if (typed or "").strip(WHITE_SPACE) else None
 

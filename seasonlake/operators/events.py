@@ -10,17 +10,20 @@ from seasonlake.functions.matches import is_played, is_standard_event, winning_s
 from seasonlake.league import EVENT_TYPE_LABELS
 
 
-def standard_results(matches: DataFrame, events: DataFrame) -> DataFrame:
-    """The played matches of standard events, with the winning ``score``, ``event_name`` and ``event_type``.
-
-    The events table grows with the archive, so the join carries no hint: Spark broadcasts the events while
-    they measure small, and beyond that splits the partition of an outsized event.
+def standard_results(
+    matches: DataFrame, events: DataFrame, labels: Mapping[int, str] = EVENT_TYPE_LABELS
+) -> DataFrame:
+    """The played matches of standard events, with their winning ``score``.
+
+    Each also gets its ``event_name``, ``event_type`` and that type's label, ``event_type_enum``. The events
+    table grows with the archive, so the join carries no hint: Spark broadcasts the events while they
+    measure small, and beyond that splits the partition of an outsized event.
     """
-    standard = events.where(is_standard_event()).selectExpr("key AS event_key", "name AS event_name", "event_type")
-    return matches.where(is_played()).withColumn("score", winning_score()).join(standard, "event_key")
-
-
-def with_type_label(rows: DataFrame, labels: Mapping[int, str] = EVENT_TYPE_LABELS) -> DataFrame:
-    """Add ``event_type_enum``, the label of the ``event_type``, and drop rows whose code has none."""
     code = F.col("event_type")
-    return rows.where(code.isin(*labels)).withColumn("event_type_enum", lookup(labels, code))
+    standard = events.where(is_standard_event() & code.isin(*labels)).select(
+        F.col("key").alias("event_key"),
+        F.col("name").alias("event_name"),
+        code,
+        lookup(labels, code).alias("event_type_enum"),
+    )
+    return matches.where(is_played()).withColumn("score", winning_score()).join(standard, "event_key")

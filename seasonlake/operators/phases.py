@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from seasonlake.cluster import spread
-from seasonlake.functions.matches import in_season
 from seasonlake.operators.documents import with_numbers
 
 # The scoring phases in playing order, each with the members of a side's hubScore that add up to it.
@@ -21,8 +19,8 @@ HUB_MEMBERS = tuple(member for members in PHASES.values() for member in members)
 TOTAL = "totalPoints"
 
 
-def with_points(matches: DataFrame, breakdowns: DataFrame, season: int, members: Sequence[str]) -> DataFrame:
-    """Each match that has a breakdown row of the season, once, with ``red_<member>`` and ``blue_<member>``.
+def with_points(matches: DataFrame, breakdowns: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Each match that has a row in ``breakdowns``, once, with ``red_<member>`` and ``blue_<member>``.
 
     Documents shrink to a few integers before any join. Both inputs are then made unique by key, which
     leaves them partitioned as the join needs them and keeps copies of a match from multiplying.
@@ -32,7 +30,7 @@ def with_points(matches: DataFrame, breakdowns: DataFrame, season: int, members:
         for colour in ("red", "blue")
         for member in members
     }
-    points = with_numbers(spread(breakdowns.where(in_season(season))), paths).select("key", *paths)
+    points = with_numbers(breakdowns, paths).select("key", *paths)
     return matches.dropDuplicates(["key"]).join(points.dropDuplicates(["key"]), "key")
 
 

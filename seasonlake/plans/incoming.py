@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from seasonlake.cluster import spread
 from seasonlake.functions.matches import is_played
-from seasonlake.operators import flatten
 from seasonlake.schemas import AWARD_FEED, EVENT_FEED, MATCH_FEED, TEAM_FEED, Feed
-from seasonlake.sources import feeds
+from seasonlake.sources import feeds, flatten
 from seasonlake.sources.lake import Lake
 
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint
+from seasonlake.cluster import checkpoint, spread
 from seasonlake.functions.lookup import lookup
-from seasonlake.functions.matches import is_played, is_qualification, roster_teams
+from seasonlake.functions.matches import in_season, is_played, is_qualification, roster_teams
 from seasonlake.league import DEFAULT_SEASON
 from seasonlake.operators import phases
 from seasonlake.operators.alliances import each_side
@@ -74,7 +74,8 @@ def cluster_team_styles(
 
 def _points(spark: SparkSession, root: str, season: int, members: Sequence[str]) -> DataFrame:
     lake = Lake(spark, root)
-    return phases.with_points(lake.read(MATCHES).where(is_played()), lake.read(SCORE_BREAKDOWNS), season, members)
+    documents = spread(lake.read(SCORE_BREAKDOWNS).where(in_season(season)))
+    return phases.with_points(lake.read(MATCHES).where(is_played()), documents, members)
 
 
 def _documented_sides(spark: SparkSession, root: str, season: int, members: Sequence[str]) -> DataFrame:

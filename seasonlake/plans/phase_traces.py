@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonlake.cluster import save_measured, spread
 from seasonlake.functions.bins import bin_start
-from seasonlake.functions.matches import both_scored
+from seasonlake.functions.matches import both_scored, in_season, roster_entries
 from seasonlake.functions.sampling import in_sample
-from seasonlake.functions.selections import all_of, any_of, lists_team, mentions, within
+from seasonlake.functions.selections import all_of, lists_team, mentions, within
 from seasonlake.league import DEFAULT_SEASON
 from seasonlake.operators import kept, phases
 from seasonlake.operators.alliances import each_side
@@ -28,7 +29,8 @@ def phase_score_traces(spark: SparkSession, root: str, *, season: int = DEFAULT_
     Matches need a known event, a breakdown row and two scores above 0. The ``Final`` stage shows the
     document's total, and has no ``stage_order``.
     """
-    points = _charted_points(Lake(spark, root), season, _TRACED_MEMBERS)
+    lake = Lake(spark, root)
+    points = phases.with_points(_charted_matches(lake), _documents(lake, season), _TRACED_MEMBERS)
     return kept.keep(_traces(points), f"phase_traces_{season}")
 
 
@@ -50,10 +52,16 @@ def phase_traces_filtered(
         total_range: inclusive bounds on the side's final score.
         fraction: the share of matches to sample.
     """
-    # What can be decided per match is decided at the scans, before any parsing or shuffling.
-    on_either_side = any_of(lists_team(roster, team) for roster in ("red_teams", "blue_teams"))
-    wanted = all_of([on_either_side, mentions(["key", "event_key"], text)])
-    points = _charted_points(Lake(spark, root), season, _TRACED_MEMBERS, wanted, fraction)
+    lake, sampled = Lake(spark, root), in_sample(F.col("key"), fraction)
+    matches, breakdowns = _charted_matches(lake).where(sampled), lake.read(SCORE_BREAKDOWNS).where(sampled)
+    per_match = [lists_team(roster_entries(), team), mentions(["key", "event_key"], text)]
+    if any(selection is not None for selection in per_match):
+        matches = matches.where(all_of(per_match))
+        # Parsing is the costly step, so it is spared the other documents if that takes no shuffle.
+        keys = save_measured(matches.select("key").distinct())
+        if keys.fits_broadcast:
+            breakdowns = breakdowns.join(keys.for_join(), "key", "left_semi")
+    points = phases.with_points(matches, breakdowns.where(in_season(season)), _TRACED_MEMBERS)
     return _traces(points).where(all_of([lists_team("teams", team), within("total_score", total_range)]))
 
 
@@ -61,7 +69,8 @@ def phase_score_histogram(
     spark: SparkSession, root: str, *, season: int = DEFAULT_SEASON, bin_width: int = 20
 ) -> DataFrame:
     """The trace rows per bin of final score. Each side has one row per stage, so it is counted that often."""
-    points = _charted_points(Lake(spark, root), season, [phases.TOTAL])
+    lake = Lake(spark, root)
+    points = phases.with_points(_charted_matches(lake), _documents(lake, season), [phases.TOTAL])
     finals = points.select(each_side(final=f"{{own}}_{phases.TOTAL}"))
     return histogram(finals, "final", bin_width, weight=len(STAGES))
 
@@ -72,7 +81,7 @@ def phase_comeback_rates(
     """How often the side that trails after a phase goes on to win, by the size of its deficit."""
     lake = Lake(spark, root)
     matches = lake.read(MATCHES).where(both_scored())
-    points = phases.with_points(matches, lake.read(SCORE_BREAKDOWNS), season, phases.HUB_MEMBERS)
+    points = phases.with_points(matches, _documents(lake, season), phases.HUB_MEMBERS)
     came_back = F.expr("IF(lead < 0, red_score > blue_score, blue_score > red_score)")
     return (
         phases.red_leads(points, "red_score", "blue_score")
@@ -83,13 +92,13 @@ def phase_comeback_rates(
     )
 
 
-def _charted_points(
-    lake: Lake, season: int, members: Sequence[str], wanted: Column | None = None, fraction: float = 1.0
-) -> DataFrame:
-    sampled = in_sample(F.col("key"), fraction)
-    matches = lake.read(MATCHES).where(all_of([both_scored(), wanted, sampled]))
-    at_known_events = matches.join(lake.read(EVENTS).selectExpr("key AS event_key"), "event_key", "left_semi")
-    return phases.with_points(at_known_events, lake.read(SCORE_BREAKDOWNS).where(sampled), season, members)
+def _charted_matches(lake: Lake) -> DataFrame:
+    known_events = lake.read(EVENTS).selectExpr("key AS event_key")
+    return lake.read(MATCHES).where(both_scored()).join(known_events, "event_key", "left_semi")
+
+
+def _documents(lake: Lake, season: int) -> DataFrame:
+    return spread(lake.read(SCORE_BREAKDOWNS).where(in_season(season)))
 
 
 def _traces(points: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from seasonlake.functions import text
 from seasonlake.functions.matches import is_played, roster_entries
 from seasonlake.jobs.load import quarantine
 from seasonlake.league import EVENT_TYPE_LABELS
-from seasonlake.operators import flatten
 from seasonlake.operators.alliances import each_side
 from seasonlake.operators.documents import with_numbers
 from seasonlake.operators.json_profile import profile_leaves
@@ -27,7 +26,7 @@ from seasonlake.schemas import (
     Feed,
     Table,
 )
-from seasonlake.sources import feeds
+from seasonlake.sources import feeds, flatten
 from seasonlake.sources.lake import Lake, seasons_of
 
 

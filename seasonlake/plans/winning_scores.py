@@ -12,7 +12,7 @@ from seasonlake.functions.matches import in_season, is_played, winning_score
 from seasonlake.functions.selections import one_of, within
 from seasonlake.league import DEFAULT_SEASON, EVENT_TYPE_LABELS
 from seasonlake.operators import kept
-from seasonlake.operators.events import standard_results, with_type_label
+from seasonlake.operators.events import standard_results
 from seasonlake.operators.facets import crossfilter, facet_counts
 from seasonlake.schemas import EVENTS, MATCHES
 from seasonlake.sources.lake import Lake
@@ -22,16 +22,16 @@ def winning_scores(
     spark: SparkSession, root: str, *, season: int = DEFAULT_SEASON, labels: Mapping[int, str] = EVENT_TYPE_LABELS
 ) -> DataFrame:
     """The higher score of each played match at a season's standard events, kept as ``winning_scores_<season>``."""
-    scores = with_type_label(_results(Lake(spark, root), season), labels)
-    return kept.keep(scores.select("score", "comp_level", "event_name", "event_type_enum"), f"winning_scores_{season}")
+    scores = _results(Lake(spark, root), season, labels).select("score", "comp_level", "event_name", "event_type_enum")
+    return kept.keep(scores, f"winning_scores_{season}")
 
 
 def winning_scores_all_years(
     spark: SparkSession, root: str, *, labels: Mapping[int, str] = EVENT_TYPE_LABELS
 ) -> DataFrame:
     """The higher score of each played match at any standard event, kept as ``winning_scores_all_years``."""
-    scores = with_type_label(_results(Lake(spark, root)), labels)
-    scores = scores.select("score", "comp_level", "year", "event_name", "event_type_enum")
+    results = _results(Lake(spark, root), labels=labels)
+    scores = results.select("score", "comp_level", "year", "event_name", "event_type_enum")
     return kept.keep(scores, "winning_scores_all_years")
 
 
@@ -61,7 +61,7 @@ def winning_score_facets(
             "event_type": one_of("event_type_enum", event_types),
         },
     )
-    return facet_counts(with_type_label(_results(Lake(spark, root), season)), facets)
+    return facet_counts(_results(Lake(spark, root), season), facets)
 
 
 def winning_score_explorer(
@@ -127,5 +127,5 @@ def cached_season_results(
     return reduce(DataFrame.union, [summary_after(step, *request) for step, request in enumerate(requests, 1)])
 
 
-def _results(lake: Lake, season: int | None = None) -> DataFrame:
-    return standard_results(lake.read(MATCHES).where(in_season(season)), lake.read(EVENTS))
+def _results(lake: Lake, season: int | None = None, labels: Mapping[int, str] = EVENT_TYPE_LABELS) -> DataFrame:
+    return standard_results(lake.read(MATCHES).where(in_season(season)), lake.read(EVENTS), labels)

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A response body can exceed 100 KB, so the default batch of 4096 rows would take too much memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint at every step; this lets Spark drop the steps that are no longer needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from seasonlake.cluster import persisted
 from seasonlake.functions.json_text import array_length
-from seasonlake.operators import flatten
 from seasonlake.schemas import AWARD_FEED, MATCH_FEED, MATCHES
-from seasonlake.sources import feeds
+from seasonlake.sources import feeds, flatten
 from seasonlake.sources.lake import Lake
 from seasonlake.streaming.job import StreamJob, first_arrivals
 from seasonlake.streaming.keyed_table import KeyedTable

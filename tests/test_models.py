@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from seasonlake.operators.phases import HUB_MEMBERS
 from seasonlake.plans import forecasts, phase_models

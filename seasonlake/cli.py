@@ -11,13 +11,15 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from seasonlake.jobs import fetch, load, migrate
+from seasonlake.functions.matches import in_season
+from seasonlake.jobs import fetch, load, migrate, summarise
 from seasonlake.operators.dashboard import read_description
 from seasonlake.plans import adhoc
 from seasonlake.registry import named_queries
-from seasonlake.schemas import FEEDS, STORED_TABLES
+from seasonlake.schemas import FEEDS, MATCHES, STORED_TABLES
 from seasonlake.session import build_session
 from seasonlake.sources import catalog
 from seasonlake.sources.http_client import HttpClient
@@ -28,6 +30,9 @@ from seasonlake.streaming.follow import JOB_NAMES, follow
 # The key is read from the environment so that it shows up in no process list or shell history.
 API_KEY_VARIABLE = "SEASONLAKE_API_KEY"
 
+# These end a command with a message instead of a traceback.
+_USER_ERRORS = (load.IncompleteFeedError, LayoutError, AnalysisException, FileNotFoundError, ValueError)
+
 Command = Callable[[Lake, argparse.Namespace], DataFrame | None]
 
 
@@ -35,12 +40,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seasonlake").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(args.conf))
     try:
-        result = args.command(Lake(build_session(), args.lake), args)
-    except (load.IncompleteFeedError, LayoutError, FileNotFoundError, ValueError) as error:
+        result = args.command(Lake(spark, args.lake), args)
+        if result is not None:
+            _deliver(result, args)
+    except _USER_ERRORS as error:
         sys.exit(f"seasonlake: {error}")
-    if result is None:
-        return
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.format, header=True)
     else:
@@ -88,6 +97,12 @@ def _consolidate(lake: Lake, args: argparse.Namespace) -> None:
     migrate.consolidate(lake, args.source)
 
 
+def _count_teams(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Update the stored per-season team sketches, and estimate the active teams from them."""
+    summarise.refresh_team_sketches(lake, lake.read(MATCHES).where(in_season(args.season)))
+    return summarise.count_active_teams(lake)
+
+
 def _catalog(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Publish the tables as described views and list their columns."""
     return adhoc.publish_catalog(lake.spark, lake.root, database=args.database)
@@ -133,9 +148,16 @@ def _load_options(lake: Lake, args: argparse.Namespace) -> dict[str, Any]:
     return {"landing": Lake(lake.spark, args.landing or lake.root), "strict": args.strict}
 
 
+def _name_and_text(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _assignment(text: str) -> tuple[str, Any]:
     """``name=value``, where a value that is not JSON is plain text."""
-    name, value = text.split("=", 1)
+    name, value = _name_and_text(text)
     try:
         return name, json.loads(value)
     except ValueError:
@@ -162,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     setting.add_argument("--set", help="an argument or SQL parameter, as JSON or plain text", **assignments)
 
     parser = argparse.ArgumentParser(prog="seasonlake", description="Load and analyse competition results.")
+    parser.add_argument("--master", help="the Spark master; by default, the configured one")
+    parser.add_argument("--conf", help="a Spark setting", **{**assignments, "type": _name_and_text})
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -189,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add("teams", _teams, loading)
     add("split-breakdowns", _split_breakdowns)
     add("consolidate", _consolidate).add_argument("source", help="holds events/year=Y and matches/year=Y")
+    add("count-teams", _count_teams, showing).add_argument("--season", type=int, help="the only one to rescan")
     add("catalog", _catalog, showing).add_argument("--database", default=catalog.DEFAULT_DATABASE)
 
     sub = add("query", _query, setting, showing)

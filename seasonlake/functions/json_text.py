@@ -13,8 +13,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# JSON values that say nothing: an empty object, array or string, zero and false.
-_EMPTY_VALUE = r"\A(\{\s*\}|\[\s*\]|0|0\.0|false)?\z"
+# JSON values that say nothing.
+_EMPTY_VALUES = ("{}", "[]", '""', "0", "0.0", "false")
 
 
 def _enveloped(text: Column) -> Column:
@@ -58,22 +58,20 @@ def lenient_int(column: str) -> Column:
     return F.expr(rf"CASE WHEN {column} RLIKE r'\A-?[0-9]+\z' THEN try_cast({column} AS int) END")
 
 
-def document_or_null(member: Column) -> Column:
-    """A member that was kept verbatim, as JSON text; null if it is empty."""
-    # The reader strips the quotes from a member that is a plain string, so those are put back.
-    as_json = F.when(member.startswith('{"') | is_well_formed(member), member)
-    return F.when(~member.rlike(_EMPTY_VALUE), as_json.otherwise(F.to_json(member.cast("variant"))))
+def null_if_empty(value: Column) -> Column:
+    return F.when(~value.isin(*_EMPTY_VALUES), value)
 
 
 def parse_records(text: Column, record: StructType, verbatim: Collection[str] = ()) -> Column:
-    """The elements of a valid JSON array, in a raw form that ``typed_record`` finishes."""
+    """The elements of a valid JSON array, in a raw form that ``typed_record`` finishes.
+
+    The ``verbatim`` fields, whatever their shape, come out as compact JSON text.
+    """
     raw = StructType([f if f.name in verbatim else StructField(f.name, _raw_type(f.dataType)) for f in record])
-    at_once = F.from_json(text, ArrayType(raw), _STRICT)
-    # One element that is not an object fails the whole array, which is then read element by element.
-    one_by_one = F.transform(
-        F.from_json(text, "array<string>", _STRICT), lambda element: F.from_json(element, raw, _STRICT)
-    )
-    return F.coalesce(at_once, one_by_one)
+    records = _elements(text, raw)
+    for name in verbatim:
+        records = _with_quotes_restored(records, text, name)
+    return records
 
 
 def typed_record(raw: Column, record: StructType, verbatim: Collection[str] = ()) -> Column:
@@ -82,6 +80,34 @@ def typed_record(raw: Column, record: StructType, verbatim: Collection[str] = ()
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _elements(text: Column, element: StructType) -> Column:
+    at_once = F.from_json(text, ArrayType(element), _STRICT)
+    # One element that is not an object fails the whole array, which is then read element by element.
+    texts = F.from_json(text, "array<string>", _STRICT)
+    return F.coalesce(at_once, F.transform(texts, lambda one: F.from_json(one, element, _STRICT)))
+
+
+def _with_quotes_restored(records: Column, text: Column, name: str) -> Column:
+    """The reader unquotes a verbatim member that is a string, so that ``"7"`` would pass for a number.
+
+    Only an array with a member that does not look like an object is read again to learn the true types.
+    """
+    typed = _elements(text, StructType([StructField(name, VariantType())]))
+
+    def is_doubtful(record: Column) -> Column:
+        return ~record[name].startswith('{"') & (record[name] != "{}")
+
+    def restored(record: Column, twin: Column) -> Column:
+        was_string = is_doubtful(record) & _typed(twin[name], StringType()).isNotNull()
+        return F.when(was_string, record.withField(name, F.to_json(twin[name]))).otherwise(record)
+
+    def checked(parsed: Column) -> Column:
+        return F.when(F.exists(parsed, is_doubtful), F.zip_with(parsed, typed, restored)).otherwise(parsed)
+
+    # Going through a one-element array evaluates the records once for all three uses.
+    return F.transform(F.array(records), checked)[0]
+
+
 def _raw_type(declared: DataType) -> DataType:
     """Text and array elements are first read as variants, which remember their JSON type."""
     if isinstance(declared, StructType):

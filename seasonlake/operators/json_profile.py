@@ -67,7 +67,7 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _leaves(decoder: json.JSONDecoder, text: str | None) -> Iterator[tuple[str, object]]:
     try:
         document = decoder.decode(text or "")
-    except ValueError:
+    except (ValueError, RecursionError):
         return
     pending = list(document.items()) if isinstance(document, dict) else []
     while pending:

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, materialize, save_measured, shuffle_partitions
+from seasonlake.cluster import Measured, materialize, persisted, save_measured, shuffle_partitions
 
 # The most terms (equations times their unknowns) that one task is given: about 150 MB of working memory.
 MAX_TERMS_PER_TASK = 3_000_000
@@ -83,12 +83,19 @@ def _solve_one(rows: pa.Table, penalty: float) -> pa.Table:
 
 
 def _solve_distributed(equations: DataFrame, penalty: float) -> DataFrame:
-    """Iterate on all the given problems at once. Only a few sums per problem ever meet in one place."""
     # Equations over the same unknowns merge into one that counts several times.
-    merged = equations.groupBy("problem", F.sort_array("unknowns").alias("unknowns")).agg(
-        F.count("*").alias("copies"), F.sum("target").alias("target")
+    merged = (
+        equations.withColumn("unknowns", F.sort_array("unknowns"))
+        .groupBy("problem", "unknowns")
+        .agg(F.count("*").alias("copies"), F.sum("target").alias("target"))
     )
-    terms = materialize(merged).withColumn("unknown", F.explode("unknowns"))
+    # The cache keeps its partitioning, which saves each iteration a shuffle while the unknowns can be broadcast.
+    with persisted(merged):
+        return _iterate(merged.withColumn("unknown", F.explode("unknowns")), penalty)
+
+
+def _iterate(terms: DataFrame, penalty: float) -> DataFrame:
+    """Solve all the given problems at once. Only a few sums per problem ever meet in one place."""
     start = save_measured(
         terms.groupBy("problem", "unknown")
         .agg(F.sum("copies").alias("equations"), F.sum("target").alias("residual"))

@@ -6,7 +6,7 @@ The JSON parser has already replaced unpaired surrogates in text with ``?``, so
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.functions.json_text import document_or_null
+from seasonlake.functions.json_text import null_if_empty
 from seasonlake.schemas import AWARDS, EVENTS
 from seasonlake.sources.feeds import is_accepted, is_empty_answer
 
@@ -36,7 +36,7 @@ def match_rows(entries: DataFrame, *extra: Column | str) -> DataFrame:
 
 def breakdown_rows(entries: DataFrame) -> DataFrame:
     """One row per match, also for a match without a scoring document."""
-    document = document_or_null(F.col("record.score_breakdown"))
+    document = null_if_empty(F.col("record.score_breakdown"))
     return entries.where(is_accepted()).select("record.key", "year", document.alias("score_breakdown"))
 
 

@@ -140,11 +140,11 @@ class Lake:
         copy.import_from(self, tables)
         return copy
 
-    def require_writable(self, table: Table) -> None:
+    def require_writable(self, *tables: Table) -> None:
         """Refuse a flat export. Its files are not ours to replace, and season folders beside them would hide them."""
-        for entry in files.entries(self.spark, self.path(table)):
-            exported = entry.name == f"{table.stored_as}.parquet"
-            if not entry.is_folder and (exported or table.seasonal):
+        for table in tables:
+            loose_files = [entry.name for entry in files.entries(self.spark, self.path(table)) if not entry.is_folder]
+            if f"{table.stored_as}.parquet" in loose_files or (loose_files and table.seasonal):
                 raise LayoutError(f"{self.path(table)} is a flat export; import it into a new lake first.")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seasonlake.streaming.keyed_table import KeyedTable
 
-_STATE_SETTINGS = {
+# These apply unless the session says otherwise.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,6 +42,7 @@ class StreamJob:
         table: where the rows go.
         present: turns the table's rows into the job's result.
         write_batch: takes the place of a plain upsert of each batch.
+        partitions: how many parts the state has, if not the session's shuffle partitions. Fixed at the first start.
     """
 
     rows: DataFrame
@@ -48,6 +50,7 @@ class StreamJob:
     table: KeyedTable
     present: Callable[[DataFrame], DataFrame] = _unchanged
     write_batch: Callable[[DataFrame, int], None] | None = None
+    partitions: int | None = None
 
     @classmethod
     def keyed_by(
@@ -65,7 +68,12 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.rows.writeStream.foreachBatch(self.write_batch or self.table.upsert).outputMode("update")
-        with _state_settings(self.rows.sparkSession):
+        spark = self.rows.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        # A query takes its own copy of the session's settings when it starts.
+        with _temporarily(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> None:
@@ -92,13 +100,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open. A query takes its own copy when it starts."""
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

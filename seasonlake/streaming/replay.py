@@ -1,11 +1,12 @@
 """Running a streaming job over stored tables, as if their rows were arriving now."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import map_concurrently, shared_folder, spread
+from seasonlake.cluster import map_concurrently, shared_folder, shuffle_partitions, spread
 from seasonlake.schemas import Table
 from seasonlake.sources import files
 from seasonlake.sources.lake import Lake
@@ -32,14 +33,18 @@ def replay(
         rows = lake.read(table).where(F.col("_metadata.row_index") % deliveries == turn)
         spread(rows).write.parquet(f"{inbox(table)}/{turn}")
 
+    def files_per_delivery(table: Table) -> int:
+        return len(files.entries(spark, f"{inbox(table)}/0"))
+
     def arrivals(table: Table) -> DataFrame:
-        files_per_delivery = len(files.entries(spark, f"{inbox(table)}/0"))
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_delivery)
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_delivery(table))
         return reader.parquet(f"{inbox(table)}/*")
 
     for turns in (range(1), range(1, deliveries)):
         map_concurrently(spark, deliver, [(table, turn) for table in tables for turn in turns])
-        job = build(*map(arrivals, tables), f"{folder}/job")
+        # Every part of the state costs a commit per batch, so there are no more parts than input files.
+        partitions = min(shuffle_partitions(spark), max(map(files_per_delivery, tables)))
+        job = replace(build(*map(arrivals, tables), f"{folder}/job"), partitions=partitions)
         job.catch_up()
     job.table.compact()
     return job.result()

@@ -23,8 +23,8 @@ DATES = [None, "2026-03-04", "2026-03-09", "2026-03-15", "2027-01-01", "2026-02-
 EVENT_KEYS = ["2026hot", *(f"{year}{code}" for year in (2004, 2012, 2014, 2024, 2025, 2026) for code in "abcd")]
 
 
-def tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     matches = [_match(rng, number) for number in range(420)]
     documents = [_breakdown(rng, row["key"]) for row in matches[:400]] + [breakdown("2026z_qm1", None)]
     hot_match = match("2024a_qm0", (7, 8, 9), (1, 2, 3), 150, 120, time=5)

@@ -61,6 +61,10 @@ def test_stream_over_the_lakes_own_folders(output_of, tmp_path, job, rows):
     assert output_of("stream", job, str(tmp_path / "job")).where("year = 2026").count() == rows
 
 
+def test_teams_are_counted_from_stored_sketches(output_of):
+    assert_rows(output_of("count-teams", "--season", "2026"), [("season", 2026, 2), ("all", None, 2)])
+
+
 def test_catalog_is_printed(loaded, capsys):
     main(["catalog", loaded])
     assert "red_teams" in capsys.readouterr().out
@@ -85,6 +89,7 @@ def test_an_export_is_imported(lake, export):
         (["backfill", "--first", "2020"], "2"),
         (["query", "teams_in_city", "--set", "town=x"], "city, state"),
         (["sql", "SELECT :unset"], "No value for :unset"),
+        (["sql", "SELEC 1"], "Syntax error"),
     ],
 )
 def test_mistakes_end_with_a_message(loaded, arguments, complaint):

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from seasonlake.schemas import MATCHES
 from seasonlake.streaming import feed_jobs, match_jobs
+from seasonlake.streaming.job import StreamJob
 from seasonlake.streaming.keyed_table import KeyedTable
+from seasonlake.streaming.replay import replay
 from tests.builders import TABLES, award_record, breakdown, match, match_record, response, write_export
 from tests.compare import assert_rows
 
@@ -106,6 +108,19 @@ def test_hours_are_utc_in_any_time_zone(inbox, setting):
     assert_rows(health.selectExpr("unix_seconds(hour_start) % 3600", "responses", "empty", "records"), [(0, 2, 1, 2)])
 
 
+def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, export):
+    batches = []
+
+    def count_batches(matches, folder):
+        job = StreamJob.keyed_by(matches, folder, ["key"])
+        return replace(job, write_batch=lambda rows, batch_id: batches.append((batch_id, rows.count())))
+
+    settings = spark.conf.getAll
+    replay(export(matches=[match(f"2026a_qm{number}") for number in range(300)]), [MATCHES], count_batches)
+    assert batches == [(0, 100), (1, 100), (2, 100)]
+    assert spark.conf.getAll == settings
+
+
 def test_compaction_sheds_superseded_rows_and_unfinished_folders_are_ignored(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "key string, value int")

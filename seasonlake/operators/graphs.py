@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, checkpoint, materialize, save_measured
+from seasonlake.cluster import Measured, checkpoint, materialize, persisted, save_measured
 
 _MAX_UNION_INPUTS = 32
 
@@ -22,27 +22,33 @@ def pagerank(nodes: DataFrame, links: DataFrame, *, iterations: int, damping: fl
     ``nodes`` lists each ``node`` at least once, and ``links`` has ``source``, ``target`` and ``weight``. A node
     without outgoing links shares its rank evenly among all nodes.
     """
-    links = materialize(links)
-    weights = nodes.selectExpr("node", "0L AS weight").union(links.select("source", "weight"))
-    outflows = save_measured(
-        weights.groupBy("node").agg(F.sum("weight").alias("outflow")), sinks=F.expr("count_if(outflow = 0)")
-    )
-    size = max(outflows.count, 1)
-    state = outflows.rows.withColumn("rank", F.lit(1 / size))
-    stranded = outflows.metrics["sinks"] / size
+    with persisted(links):
+        weights = nodes.selectExpr("node", "0L AS weight").union(links.select("source", "weight"))
+        outflows = weights.groupBy("node").agg(F.sum("weight").alias("outflow"))
+        # The iterations run on numbers instead of names. Saving the numbering is what makes it stable.
+        numbered = save_measured(
+            outflows.withColumn("id", F.monotonically_increasing_id()), sinks=F.expr("count_if(outflow = 0)")
+        )
+        shares = materialize(
+            links.join(numbered.for_join().selectExpr("node AS source", "id", "outflow"), "source")
+            .join(numbered.for_join().selectExpr("node AS target", "id AS target_id"), "target")
+            .selectExpr("id", "target_id", "weight / outflow AS share")
+        )
+    every_node = numbered.rows.selectExpr("id", "outflow = 0 AS is_sink", "0D AS inflow")
+    size = max(numbered.count, 1)
+    ranks, stranded = numbered.for_join().withColumn("rank", F.lit(1 / size)), numbered.metrics["sinks"] / size
     for _ in range(iterations):
-        shares = state.selectExpr("node AS source", "try_divide(rank, outflow) AS share")
-        received = links.join(F.broadcast(shares) if outflows.fits_broadcast else shares, "source")
         base = (1 - damping + damping * stranded) / size
         step = save_measured(
-            received.selectExpr("target AS node", "0L AS outflow", "share * weight AS inflow")
-            .union(outflows.rows.withColumn("inflow", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.max("outflow").alias("outflow"), (base + damping * F.sum("inflow")).alias("rank")),
-            stranded=F.expr("nvl(sum(IF(outflow = 0, rank, 0)), 0)"),
+            shares.join(ranks, "id")
+            .selectExpr("target_id AS id", "false AS is_sink", "rank * share AS inflow")
+            .union(every_node)
+            .groupBy("id")
+            .agg(F.max("is_sink").alias("is_sink"), (base + damping * F.sum("inflow")).alias("rank")),
+            stranded=F.expr("nvl(sum(IF(is_sink, rank, 0)), 0)"),
         )
-        state, stranded = step.rows, step.metrics["stranded"]
-    return state.select("node", "rank")
+        ranks, stranded = step.for_join(), step.metrics["stranded"]
+    return numbered.rows.join(ranks.select("id", "rank"), "id").select("node", "rank")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

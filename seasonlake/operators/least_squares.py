@@ -1,14 +1,17 @@
 """Many independent ridge regressions in which each equation says "these unknowns add up to this target".
 
-A problem of ordinary size is solved inside one task. One that is too large for that is solved by the whole
-cluster. Both ways run conjugate gradients on the normal equations, with a diagonal preconditioner and
-without forming their matrix.
+A problem of ordinary size is solved inside one task: directly if it is small, and otherwise by conjugate
+gradients with a diagonal preconditioner, which never form its matrix. A problem that is too large for one
+task runs the same iteration on the whole cluster.
 """
 
+import itertools
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ TOLERANCE = 1e-5
 
 _MAX_ITERATIONS = 10_000
 
+# Up to this many equations and unknowns, a direct solve is quicker than iterating.
+_MAX_DIRECT_SIZE = 400
+
 # The in-task solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,28 +56,56 @@ def _solved_below(penalty: float) -> float:
 
 
 def _solve_in_tasks(equations: DataFrame, penalty: float) -> DataFrame:
-    schema = "problem string, unknown string, equations bigint, value double"
+    """Problems stream past in sorted batches, because a grouped map spends more per group than a solve takes."""
     # The rows are few bytes for the work that they take, so their partitions must not be merged by size.
     dealt_out = equations.repartition(shuffle_partitions(equations.sparkSession), "problem")
-    return dealt_out.groupBy("problem").applyInArrow(lambda rows: _solve_one(rows, penalty), schema)
+    return dealt_out.sortWithinPartitions("problem").mapInArrow(
+        lambda batches: (_solve_one(rows, penalty) for rows in _one_problem_at_a_time(batches)),
+        "problem string, unknown string, equations bigint, value double",
+    )
+
+
+def _one_problem_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in itertools.pairwise([0, *pc.run_end_encode(batch["problem"]).run_ends.to_pylist()])
+    )
+    for _, same_problem in itertools.groupby(runs, key=lambda run: run["problem"][0].as_py()):
+        yield pa.Table.from_batches(list(same_problem))
 
 
-def _solve_one(rows: pa.Table, penalty: float) -> pa.Table:
+def _solve_one(rows: pa.Table, penalty: float) -> pa.RecordBatch:
     lists = rows["unknowns"].combine_chunks()
     terms = lists.flatten().dictionary_encode()
-    unknown_of = terms.indices.to_numpy()
-    equation_of = np.repeat(np.arange(len(lists)), lists.value_lengths())
-    counts = np.bincount(unknown_of)
-    diagonal = counts + penalty
+    equation_of, unknown_of = np.repeat(np.arange(len(lists)), lists.value_lengths()), terms.indices.to_numpy()
+    solve = _solve_directly if max(len(lists), len(terms.dictionary)) <= _MAX_DIRECT_SIZE else _solve_iteratively
+    value = solve(equation_of, unknown_of, rows["target"].to_numpy(), penalty)
+    return pa.record_batch(
+        {
+            "problem": pa.repeat(rows["problem"][0], len(value)),
+            "unknown": terms.dictionary,
+            "equations": np.bincount(unknown_of),
+            "value": value,
+        }
+    )
+
+
+def _solve_directly(equation_of: np.ndarray, unknown_of: np.ndarray, targets: np.ndarray, penalty: float):
+    design = np.zeros((len(targets), unknown_of.max() + 1))
+    design[equation_of, unknown_of] = 1
+    return np.linalg.solve(design.T @ design + penalty * np.eye(design.shape[1]), design.T @ targets)
+
 
-    value = np.zeros(len(counts))
-    residual = np.bincount(unknown_of, rows["target"].to_numpy()[equation_of])
+def _solve_iteratively(equation_of: np.ndarray, unknown_of: np.ndarray, targets: np.ndarray, penalty: float):
+    diagonal = np.bincount(unknown_of) + penalty
+    value = np.zeros(len(diagonal))
+    residual = np.bincount(unknown_of, targets[equation_of])
     direction = residual / diagonal
     energy = residual @ direction
     for _ in range(_MAX_ITERATIONS):
         if residual @ residual <= _solved_below(penalty):
-            problem = pa.repeat(rows["problem"][0], len(counts))
-            return pa.table({"problem": problem, "unknown": terms.dictionary, "equations": counts, "value": value})
+            return value
         sums = np.bincount(equation_of, direction[unknown_of])
         product = np.bincount(unknown_of, sums[equation_of]) + penalty * direction
         step = energy / (direction @ product)
@@ -79,7 +113,7 @@ def _solve_one(rows: pa.Table, penalty: float) -> pa.Table:
         residual -= step * product
         previous, energy = energy, residual @ (residual / diagonal)
         direction = residual / diagonal + energy / previous * direction
-    raise ArithmeticError(f"The regression of {rows['problem'][0]} did not converge.")
+    raise ArithmeticError("A regression did not converge.")
 
 
 def _solve_distributed(equations: DataFrame, penalty: float) -> DataFrame:

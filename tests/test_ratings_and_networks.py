@@ -28,6 +28,12 @@ def test_contributions_match_a_direct_solve(spark, any_root):
     assert_rows(ratings.team_score_contribution(spark, any_root), brute_force.score_contributions(any_root), 1e-4)
 
 
+def test_an_event_may_span_many_arrow_batches(spark, awkward_root, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    contributions = ratings.team_score_contribution(spark, awkward_root)
+    assert_rows(contributions, brute_force.score_contributions(awkward_root), 1e-4)
+
+
 def test_events_too_large_for_one_task_get_the_same_contributions(spark, export, monkeypatch):
     monkeypatch.setattr("seasonlake.operators.least_squares.MAX_TERMS_PER_TASK", 10)
     large = [match(f"2026a_qm{n}", (n % 23, n % 13, 7), (n % 19, None), n * n % 97, 2 * n) for n in range(40)]

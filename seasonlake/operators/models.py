@@ -6,18 +6,19 @@ Scoring therefore stays in generated code. Too little data to learn from gives a
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, save_measured
+from seasonlake.cluster import Measured, map_concurrently, save_measured
 
 # Just enough shrinkage to keep weights finite when features are collinear or separate the classes.
 _REGULARISATION = 1e-3
 
-_SEED = 42
+# k-means can settle in a poor local optimum, so the best of several starts is taken.
+_KMEANS_SEEDS = (1, 2, 3)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
@@ -44,14 +45,22 @@ def fit_clusters(points: DataFrame, features: Sequence[str], clusters: int) -> C
     # With no more distinct points than clusters there is nothing to learn: each is its own centre.
     centres = [list(point) for point in points.select(*features).distinct().take(clusters + 1)]
     if len(centres) > clusters:
-        model = KMeans(k=clusters, seed=_SEED).fit(_vectorised(points, features))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres = _best_centres(_vectorised(points, features), clusters)
     distances = F.array(
         *(sum((F.col(name) - at) ** 2 for name, at in zip(features, centre)) for centre in sorted(centres))
     ).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _best_centres(vectors: DataFrame, clusters: int) -> list[list[float]]:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed).fit(vectors)
+
+    models = map_concurrently(vectors.sparkSession, fit, _KMEANS_SEEDS)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _training_set(examples: DataFrame, features: Sequence[str], label: str) -> Measured:
     rows = examples.select(*features, F.col(label).cast("double").alias("label"))
     return save_measured(rows, mean=F.avg("label"), varies=F.min("label") < F.max("label"))

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A response body can exceed 100 KB, so the default batch of 4096 rows would take too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Dashboards repeat the same few dozen plans, whose generated code outgrows the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint at every step; this lets Spark drop the steps that are no longer needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,4 +1,7 @@
-"""Late, repeated and interrupted deliveries. The final results are compared with SQL elsewhere."""
+"""Late, repeated and interrupted deliveries. The final results are compared with SQL elsewhere.
+
+All responses, including the broken ones, are made up for the tests.
+"""
 
 import itertools
 from dataclasses import replace

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ BROADCAST_BYTES = 32 << 20
 
 _MAX_CONCURRENT_JOBS = 8
 _checkpoint_root_lock = threading.Lock()
+_own_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -54,7 +56,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = shared_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _own_folders[saved] = folder
+    return saved
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so this can only remove what this process has written to scratch space.
+    """
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            spark = table.sparkSession
+            location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, checkpoint, materialize, persisted, save_measured
+from seasonlake.cluster import Measured, checkpoint, materialize, persisted, release, save_measured
 
 _MAX_UNION_INPUTS = 32
+_ORDERED_PASSES = 3
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, *, iterations: int, damping: float) -> DataFrame:
@@ -48,6 +49,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, *, iterations: int, damping: fl
             stranded=F.expr("nvl(sum(IF(is_sink, rank, 0)), 0)"),
         )
         ranks, stranded = step.for_join(), step.metrics["stranded"]
+    release(shares)
     return numbered.rows.join(ranks.select("id", "rank"), "id").select("node", "rank")
 
 
@@ -55,23 +57,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that one of the undirected edges ``(a, b)`` links to another.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with
-    the least hash, which shrinks even a long chain by a constant factor per pass. A component is named
+    the least hash, which shrinks even a long chain by a constant factor per pass. The first passes take the
+    least neighbour instead, which collapses a star around its least node at once. A component is named
     after an arbitrary one of its nodes.
     """
     merges: list[Measured] = []
     remaining = _distinct_edges(edges)
     while remaining.count:
         neighbours = remaining.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        least = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(merges))))
+        by_hash = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(merges))))
+        least = F.min("neighbour") if len(merges) < _ORDERED_PASSES else by_hash
         merge = save_measured(neighbours.groupBy("node").agg(least.alias("component")))
         merges.append(merge)
+        contracted = remaining.rows
         remaining = _distinct_edges(
-            remaining.rows.join(merge.for_join().toDF("a", "merged_a"), "a")
+            contracted.join(merge.for_join().toDF("a", "merged_a"), "a")
             .join(merge.for_join().toDF("b", "merged_b"), "b")
             .selectExpr("merged_a AS a", "merged_b AS b")
         )
+        release(contracted)
     if not merges:
         return remaining.rows.toDF("node", "component")
+    release(remaining.rows)
     # The merges are composed from the last and smallest, so that the largest is joined only once.
     labels = merges.pop().rows
     for merge in reversed(merges):

@@ -55,7 +55,10 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     unsettled = save_measured(_unsettled_members(members, labels))
     if unsettled.count:
         merged = _components(_remaining_links(unsettled.rows, classes, sets, minhash)).toDF("component", "merged")
-        labels = labels.join(merged, "component", "left").selectExpr("doc_id", "nvl(merged, component) AS component")
+        # A document without a link so far is a component of its own, under its id.
+        labels = labels.join(merged, "component", "full").selectExpr(
+            "nvl(doc_id, component) AS doc_id", "nvl(merged, component) AS component"
+        )
     names = labels.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return (
         sketches.join(labels.join(names, "component"), "doc_id", "left")
@@ -121,8 +124,10 @@ def _unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
         .where("stragglers > 0")
     )
     # The stragglers' tiles come first and meet all tiles. The others hold one component, so they need not meet.
-    is_straggler = (F.col("component") != F.col("largest")) | (F.col("settled") + F.col("stragglers") <= TILE_DOCS)
-    outer, inner = (F.ceil(F.col(name) / TILE_DOCS) for name in ("stragglers", "settled"))
+    fits_one_tile = F.col("settled") + F.col("stragglers") <= TILE_DOCS
+    is_straggler = (F.col("component") != F.col("largest")) | fits_one_tile
+    outer = F.ceil(F.col("stragglers") / TILE_DOCS)
+    inner = F.when(fits_one_tile, 0).otherwise(F.ceil(F.col("settled") / TILE_DOCS))
     return labelled.join(buckets, "band").select(
         "band",
         "doc_id",

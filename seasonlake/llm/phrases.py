@@ -60,16 +60,19 @@ def phrase_bytes(data: np.ndarray, phrases: Phrases, width: int) -> pa.Array:
     return binary_array(offsets_of(sizes), rows[np.arange(longest) < sizes[:, None]])
 
 
-def first_windows(data: np.ndarray, phrases: Phrases, width: int) -> Phrases:
-    """The first occurrence of each distinct window of some phrases, anchored by a hash of the whole window."""
-    phrases = _first_occurrences(data, phrases.take(np.argsort(phrases.start)), width)
+def each_window(data: np.ndarray, phrases: Phrases, width: int) -> Phrases:
+    """Every window of some phrases as a phrase of its own, anchored by a hash of the whole window."""
     start = ranges(phrases.start, phrases.windows)
-    anchor = np.zeros(len(start), np.uint64)
-    words = words_at(data)
+    anchor, words = np.zeros(len(start), np.uint64), words_at(data)
     for shift in range(0, width, 8):
         anchor = mix(anchor ^ words[start + shift] << 8 * max(0, shift + 8 - width))
-    windows = Phrases(start, np.ones_like(start), anchor, np.repeat(phrases.text, phrases.windows))
-    return _first_occurrences(data, windows, width)
+    return Phrases(start, np.ones_like(start), anchor, np.repeat(phrases.text, phrases.windows))
+
+
+def first_windows(data: np.ndarray, phrases: Phrases, width: int) -> Phrases:
+    """Of ``each_window``, the first occurrence of every distinct one."""
+    distinct = _first_occurrences(data, phrases.take(np.argsort(phrases.start)), width)
+    return _first_occurrences(data, each_window(data, distinct, width), width)
 
 
 def _first_occurrences(data: np.ndarray, phrases: Phrases, width: int) -> Phrases:

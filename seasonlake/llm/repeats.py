@@ -16,10 +16,12 @@ The job is one deterministic plan, so Spark rebuilds whatever a lost executor he
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -38,7 +40,7 @@ from seasonlake.llm.arrays import (
     struct_array,
 )
 from seasonlake.llm.inputs import bytes_or_empty
-from seasonlake.llm.phrases import Phrases, cut_phrases, first_windows, phrase_bytes
+from seasonlake.llm.phrases import Phrases, cut_phrases, each_window, first_windows, phrase_bytes
 from seasonlake.llm.run_length_index import RunLengthIndex
 
 _SHARED, _HOT = 1, 2
@@ -160,8 +162,7 @@ class _Job:
             self._send(block, phrases.take(states == _SHARED), local=False),
             self._send(block, replace(hot, anchor=mix(hot.anchor + block.number)), local=True),
         ]
-        for part in slices(np.full(len(hot.start), self.width**2), _WINDOW_BYTES_PER_STEP):
-            sent.append(self._send(block, first_windows(block.data, hot.take(part), self.width), local=False))
+        sent += (self._send(block, first_windows(block.data, part, self.width), local=False) for part in self._steps(hot))
         return pa.concat_tables(sent)
 
     def mark_phrases(self, rows: pa.Table) -> pa.Table:
@@ -191,6 +192,7 @@ class _Job:
 
     def cut(self, rows: pa.Table, found: pa.Table) -> pa.Table:
         block, marks = _Block(rows), _unpacked(found["marks"], _MARK)
+        marks = np.concatenate([marks, *self._repeated_marks(block, marks["start"][marks["size"] == self.width])])
         marks = marks[np.argsort(marks["start"])]
         starts = marks["start"].astype(np.int64)
         ends = np.maximum.accumulate(starts + marks["size"])
@@ -216,6 +218,29 @@ class _Job:
             }
         )
 
+    def _repeated_marks(self, block: _Block, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """A hot window is sent once even if its document has it several times, so its mark goes to all of those."""
+        if not len(starts):
+            return
+
+        def per_document(phrases: Phrases) -> np.ndarray:
+            return phrases.anchor + mix(block.doc_ids[phrases.text])
+
+        phrases = cut_phrases(block.offsets, block.data, self.width)
+        holders = phrases.take(np.searchsorted(phrases.start, starts, "right") - 1)
+        marked = replace(holders, start=starts.astype(np.int64), windows=np.ones_like(holders.windows))
+        marked = each_window(block.data, marked, self.width)
+        marked_bytes = phrase_bytes(block.data, marked, self.width)
+        for part in self._steps(phrases.take(_is_in(per_document(phrases), per_document(holders)))):
+            windows = each_window(block.data, part, self.width)
+            windows = windows.take(_is_in(per_document(windows), per_document(marked)))
+            equal = windows.start[_is_in(phrase_bytes(block.data, windows, self.width), marked_bytes)]
+            yield np.rec.fromarrays([equal, np.full(len(equal), self.width)], _MARK)
+
+    def _steps(self, phrases: Phrases) -> Iterator[Phrases]:
+        """The phrases in parts whose windows, written out one by one, fit in memory."""
+        return (phrases.take(part) for part in slices(phrases.windows * (self.width + 64), _WINDOW_BYTES_PER_STEP))
+
     def _shard(self, anchors: np.ndarray) -> np.ndarray:
         return ((anchors >> 32) * self.shards >> 32).astype(np.int64)
 
@@ -284,6 +309,10 @@ def _seen_earlier(strings: pa.Array, scopes: np.ndarray, phrases: np.ndarray, wi
     return seen
 
 
+def _is_in(values: np.ndarray | pa.Array, others: np.ndarray | pa.Array) -> np.ndarray:
+    return pc.is_in(values, pa.array(others)).to_numpy(zero_copy_only=False)
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value of each run of equal values, and the runs' offsets."""
     starts = np.flatnonzero(changes(values))

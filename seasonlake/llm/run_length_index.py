@@ -61,7 +61,7 @@ class RunLengthIndex:
             wanted = letter << 32 | row
             run = self._last_run_up_to(wanted)
             depth = wanted - self._run_keys[run]
-            miss = np.flatnonzero(depth >= self._size(run))
+            miss = np.flatnonzero((depth < 0) | (depth >= self._size(run)))
             run[miss], depth[miss], position[miss], length[miss] = self._jump(
                 run[miss], letter[miss], position[miss], length[miss]
             )

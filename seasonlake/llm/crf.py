@@ -27,24 +27,25 @@ class Crf:
         *,
         tag_count: int,
         feature_count: int,
-        steps: int = 60,
-        penalty: float = 0.1,
+        epochs: int = 12,
+        batch_size: int = 200,
+        rate: float = 0.5,
+        penalty: float = 0.05,
     ) -> "Crf":
-        """Maximise the likelihood of ``tags`` with Adam, under a squared ``penalty`` on the weights."""
+        """Maximise the likelihood of ``tags`` with AdaGrad, under a squared ``penalty`` on the weights."""
         used, compact = np.unique(features, return_inverse=True)
         parameters = np.zeros((tag_count, len(used) + tag_count))
         model = cls(parameters[:, : len(used)], parameters[:, len(used) :])
-        truth = np.eye(tag_count)[tags]
-        bordered = np.insert(tags, offsets_of(lengths[lengths > 0]), 0)
-        true_moves = np.bincount(bordered[:-1] * tag_count + bordered[1:], minlength=tag_count**2)
-        mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-        for step in range(1, steps + 1):
-            beliefs, moves = marginals(model.scores(compact), lengths, model.transitions)
-            by_feature = [sum(np.bincount(row, error, len(used)) for row in compact) for error in (beliefs - truth).T]
-            gradient = np.hstack([by_feature, moves - true_moves.reshape(moves.shape)]) + penalty * parameters
-            mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
-            rate = 0.4 * (1 - step / (steps + 1))
-            parameters -= rate * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 0.1)
+        offsets, squares = offsets_of(lengths), np.ones_like(parameters)
+        for first in list(range(0, len(lengths), batch_size)) * epochs:
+            batch = lengths[first : first + batch_size]
+            tokens = slice(offsets[first], offsets[first + len(batch)])
+            gradient = model._gradient(compact[:, tokens], batch, tags[tokens])
+            gradient += penalty * len(batch) / len(lengths) * parameters
+            # Clipping keeps the large errors of the first batches from slowing all later steps.
+            gradient = gradient.clip(-5, 5)
+            squares += gradient**2
+            parameters -= rate * gradient / np.sqrt(squares)
         weights = np.zeros((tag_count, feature_count), np.float32)
         weights[:, used] = model.weights
         return cls(weights, model.transitions.copy())
@@ -71,6 +72,16 @@ class Crf:
         tags[tokens] = viterbi(scores[tokens], stretches, moves)
         return tags
 
+    def _gradient(self, features: np.ndarray, lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        """Expected minus observed counts, of the features and then of the transitions."""
+        feature_count = self.weights.shape[1]
+        errors, moves = marginals(self.scores(features), lengths, self.transitions)
+        errors[np.arange(len(tags)), tags] -= 1
+        bordered = np.insert(tags, offsets_of(lengths[lengths > 0]), 0)
+        np.subtract.at(moves, (bordered[:-1], bordered[1:]), 1)
+        by_feature = [np.bincount(features.ravel(), np.tile(error, len(features)), feature_count) for error in errors.T]
+        return np.hstack([by_feature, moves])
+
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The tags of the best path through each sequence."""

@@ -113,8 +113,18 @@ class _Tokens:
         is_code = is_common(np.isin(self._data[self.starts], _CODE_MARKS), 0.2)
         is_capitals = is_common(kinds & (_LOWER | _UPPER) == _UPPER, 0.25)
         file_kind = (is_code + 2 * is_capitals)[text]
+        # Whether punctuation belongs to a secret depends on what it touches.
+        touches_before = around(self.ends, -1)[0] == np.maximum(self.starts, 1)
+        touches_after = around(self.starts, 1)[0] == self.ends
+        before, after = around(coarse, -1, 1)
+        mark = np.where(kinds == _MARK, ending, 0)
+        touching = [
+            mark | touches_before << 8 | touches_after << 9,
+            mark | before * touches_before << 8,
+            mark | after * touches_after << 8,
+        ]
         neighbours = [*around(ending, -4, -3, -2, -1, 1, 2), *around(shape, -1, 1)]
-        templates = [shape, coarse, prefix, ending, coarse | file_kind << 9, file_kind, *neighbours]
+        templates = [shape, coarse, prefix, ending, coarse | file_kind << 9, file_kind, *touching, *neighbours]
         features = np.empty((len(templates), len(sizes)), np.int64)
         for number, values in enumerate(templates):
             features[number] = (values | number << 40).view(np.uint64) * 0x9E3779B97F4A7C15 >> 64 - _FEATURE_BITS

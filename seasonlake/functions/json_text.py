@@ -16,15 +16,35 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # JSON values that say nothing.
 _EMPTY_VALUES = ("{}", "[]", '""', "0", "0.0", "false")
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+STRING = f'"{_STRING_CONTENT}"'
 
-def _enveloped(text: Column) -> Column:
-    """Wrap a value so that the parser reaches ``closed`` only if nothing is cut off or left over."""
-    return F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+# Everything up to and including the quote that opens the next string value, and then the rest of that string.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{STRING}\s*+:)*+")({_STRING_CONTENT}")'
+
+# The start of a string that reads like an object or an array once it is unquoted.
+_QUOTED_CONTAINER = r'"(?:[{\[]|\\u00[57][bB])'
+
+STRING_MARK = "s"
 
 
 def is_well_formed(text: Column) -> Column:
-    """Whether the text is valid JSON; false for null. The text is scanned, but no values are built."""
-    return F.from_json(_enveloped(text), "closed boolean", _STRICT)["closed"].isNotNull()
+    """Whether the text is one valid JSON value; false for null. The text is scanned, but no values are built.
+
+    Spark ignores what follows a value, so the text is read inside an object and inside an array. Trailing text can
+    continue one of the two, but never both.
+    """
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')), "closed boolean", _STRICT)
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return member["closed"].isNotNull() & elements.eqNullSafe(1)
+
+
+def with_strings_marked(text: Column) -> Column:
+    """Valid JSON with ``STRING_MARK`` at the start of every string value.
+
+    When a part of it is read as text, its first character still tells its JSON type.
+    """
+    return F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{STRING_MARK}$2")
 
 
 def is_array(text: Column) -> Column:
@@ -38,14 +58,20 @@ def array_length(text: Column) -> Column:
 
 
 def parse_exactly(text: Column, shape: str) -> Column:
-    """The text read as the struct ``shape``, in a form that ``exact_value`` unpacks."""
+    """The text read as the struct ``shape``, in a form that ``exact_value`` unpacks.
+
+    It is read as the first of two members. The second is named after a hash of the text, so it comes second only if
+    nothing is cut off or left over.
+    """
+    sealed = F.concat(F.lit('{"members":{"value":'), text, F.lit(',"'), _seal(text), F.lit('":null}}'))
     options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
-    return F.from_json(_enveloped(text), f"value {shape}, closed boolean, misfit string", options)
+    return F.from_json(sealed, f"members map<string, {shape}>, misfit string", options)
 
 
-def exact_value(parsed: Column) -> Column:
+def exact_value(parsed: Column, text: Column) -> Column:
     """The struct from ``parse_exactly``; null if the text is malformed or any member has another type."""
-    return F.when(parsed["closed"] & parsed["misfit"].isNull(), parsed["value"])
+    is_sealed = F.get(F.map_keys(parsed["members"]), 1) == _seal(text)
+    return F.when(is_sealed & parsed["misfit"].isNull(), F.get(F.map_values(parsed["members"]), 0))
 
 
 def parse_leniently(text: Column, shape: str) -> Column:
@@ -67,9 +93,10 @@ def parse_records(text: Column, record: StructType, verbatim: Collection[str] =
 
     The ``verbatim`` fields, whatever their shape, come out as compact JSON text.
     """
-    raw = StructType([f if f.name in verbatim else StructField(f.name, _raw_type(f.dataType)) for f in record])
-    records = _elements(text, raw)
-    for name in verbatim:
+    as_text = [field.name for field in record if field.name in verbatim or _is_list_of_records(field.dataType)]
+    raw = [StructField(f.name, StringType() if f.name in as_text else _raw_type(f.dataType)) for f in record]
+    records = _elements(text, StructType(raw))
+    for name in as_text:
         records = _with_quotes_restored(records, text, name)
     return records
 
@@ -80,29 +107,40 @@ def typed_record(raw: Column, record: StructType, verbatim: Collection[str] = ()
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _is_list_of_records(declared: DataType) -> bool:
+    """Such a list is read as text first, so that one odd element cannot spoil the others."""
+    return isinstance(declared, ArrayType) and isinstance(declared.elementType, StructType)
+
+
 def _elements(text: Column, element: StructType) -> Column:
+    def read_object(one: Column, marked: Column) -> Column:
+        return F.when(marked.startswith("{"), F.from_json(one, element, _STRICT))
+
     at_once = F.from_json(text, ArrayType(element), _STRICT)
     # One element that is not an object fails the whole array, which is then read element by element.
-    texts = F.from_json(text, "array<string>", _STRICT)
-    return F.coalesce(at_once, F.transform(texts, lambda one: F.from_json(one, element, _STRICT)))
+    texts = (F.from_json(version, "array<string>", _STRICT) for version in (text, with_strings_marked(text)))
+    return F.coalesce(at_once, F.zip_with(*texts, read_object))
 
 
 def _with_quotes_restored(records: Column, text: Column, name: str) -> Column:
-    """The reader unquotes a verbatim member that is a string, so that ``"7"`` would pass for a number.
+    """The reader unquotes a member that is a string, so that ``"7"`` would pass for a number.
 
-    Only an array with a member that does not look like an object is read again to learn the true types.
+    Only an array in which that member can be a string is read again to learn the true types.
     """
-    typed = _elements(text, StructType([StructField(name, VariantType())]))
-
-    def is_doubtful(record: Column) -> Column:
-        return ~record[name].startswith('{"') & (record[name] != "{}")
+    marked = _elements(with_strings_marked(text), StructType([StructField(name, StringType())]))
 
     def restored(record: Column, twin: Column) -> Column:
-        was_string = is_doubtful(record) & _typed(twin[name], StringType()).isNotNull()
-        return F.when(was_string, record.withField(name, F.to_json(twin[name]))).otherwise(record)
+        quoted = F.to_json(record[name].cast("variant"))
+        return F.when(twin[name].startswith(STRING_MARK), record.withField(name, quoted)).otherwise(record)
 
     def checked(parsed: Column) -> Column:
-        return F.when(F.exists(parsed, is_doubtful), F.zip_with(parsed, typed, restored)).otherwise(parsed)
+        has_scalar = F.exists(parsed, lambda record: ~F.left(record[name], F.lit(1)).isin("{", "["))
+        is_doubtful = has_scalar | text.rlike(_QUOTED_CONTAINER)
+        return F.when(is_doubtful, F.zip_with(parsed, marked, restored)).otherwise(parsed)
 
     # Going through a one-element array evaluates the records once for all three uses.
     return F.transform(F.array(records), checked)[0]
@@ -121,6 +159,9 @@ def _typed(raw: Column, declared: DataType) -> Column:
     if isinstance(declared, StructType):
         fields = (_typed(raw[f.name], f.dataType).alias(f.name) for f in declared)
         return F.when(raw.isNotNull(), F.struct(*fields))
+    if _is_list_of_records(declared):
+        elements = F.when(raw.startswith("["), _elements(raw, _raw_type(declared.elementType)))
+        return F.transform(elements, lambda element: _typed(element, declared.elementType))
     if isinstance(declared, ArrayType):
         element = declared.elementType
         return F.transform(raw, lambda value: _typed(value.try_cast(_raw_type(element)), element))

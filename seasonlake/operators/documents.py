@@ -24,7 +24,7 @@ def with_numbers(documents: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     )
     return (
         documents.withColumn("_parsed", _evaluated_once(as_integers))
-        .withColumn("_exact", json_text.exact_value(F.col("_parsed")))
+        .withColumn("_exact", json_text.exact_value(F.col("_parsed"), text))
         .withColumn("_lenient", _evaluated_once(as_text))
         .select(*documents.columns, *numbers)
     )

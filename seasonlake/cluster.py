@@ -22,7 +22,8 @@ BROADCAST_BYTES = 32 << 20
 
 _MAX_CONCURRENT_JOBS = 8
 _checkpoint_root_lock = threading.Lock()
-_own_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_own_folders: set[str] = set()
+_table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -48,29 +49,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: dearer to set up, and cheaper to read when it is large.
 
     Spark also learns the table's real size, whereas a checkpoint inherits an estimate. A loop that joins
     its last result with itself needs that, or the estimate's digits multiply until planning stalls.
     """
     folder = shared_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    write_new_folder(rows, folder, *partition_by)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    _own_folders[saved] = folder
+    _table_folders[saved] = folder
     return saved
 
 
 def release(*tables: DataFrame) -> None:
-    """Delete the files of tables that ``materialize`` returned and that nothing will read again.
-
-    Any other DataFrame is left alone, so this can only remove what this process has written to scratch space.
-    """
+    """Delete the files of tables that ``materialize`` returned. Any other DataFrame is left alone."""
     for table in tables:
-        if folder := _own_folders.pop(table, None):
-            spark = table.sparkSession
-            location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        if folder := _table_folders.pop(table, None):
+            discard_own_folder(table.sparkSession, folder)
+
+
+def write_new_folder(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write Parquet to a folder that must not exist yet, and remember that this process made it."""
+    rows.write.parquet(folder, mode="error", partitionBy=list(partition_by) or None)
+    _own_folders.add(folder)
+
+
+def discard_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder if this process made it with ``write_new_folder``, and otherwise do nothing."""
+    if folder in _own_folders:
+        _own_folders.remove(folder)
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,7 @@ class Table:
     stored_as: str
     schema: StructType
     description: str
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -98,6 +99,7 @@ MATCHES = Table(
     ),
     "Qualification and playoff matches, with the roster and score of both sides. "
     "A negative score means not played; time is in Unix seconds.",
+    sort_by=("year", "key"),
 )
 
 SCORE_BREAKDOWNS = Table(
@@ -105,6 +107,7 @@ SCORE_BREAKDOWNS = Table(
     "lake_breakdowns",
     _struct(key=TEXT, year=INT, score_breakdown=TEXT),
     "The scoring document of each match, under the match key, as JSON whose members change every season.",
+    sort_by=("year", "key"),
 )
 
 EVENTS = Table(
@@ -124,6 +127,7 @@ EVENTS = Table(
         district=TEXT,
     ),
     "Competitions with their place, dates and type code. Matches and awards point here by event_key.",
+    sort_by=("year", "key"),
 )
 
 TEAMS = Table(
@@ -146,6 +150,7 @@ AWARDS = Table(
     "lake_awards",
     _struct(event_key=TEXT, year=INT, award_type=BIGINT, name=TEXT, team_key=TEXT, awardee=TEXT),
     "Recipients of the awards given at each event: a team, a person, or both.",
+    sort_by=("year", "event_key", "award_type"),
 )
 
 AWARD_TYPES = Table(
@@ -153,6 +158,7 @@ AWARD_TYPES = Table(
     "lake_award_types",
     _struct(award_type=BIGINT, name=TEXT),
     "Award codes, each with the name under which it was first seen.",
+    sort_by=("award_type",),
 )
 
 LEGACY_MATCHES = Table(

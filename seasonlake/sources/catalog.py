@@ -105,7 +105,7 @@ def _present_tables(lake: Lake) -> Iterator[Table]:
 def _select_table(lake: Lake, table: Table) -> str:
     """The declared columns in their order, followed by any that a reload has added."""
     declared = ", ".join(map(_identifier, table.columns))
-    location = _identifier(files.qualified(lake.spark, lake.path(table)))
+    location = _identifier(lake.location(table))
     return f"SELECT {declared}, * EXCEPT ({declared}) FROM parquet.{location}"
 
 

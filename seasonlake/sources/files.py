@@ -16,7 +16,7 @@ class Entry:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,7 +42,8 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
 
 
 def last_write(spark: SparkSession, path: str) -> int:
-    """When a file, or a folder that Spark writes to, was last written, in milliseconds since 1970."""
-    marker = f"{path}/_SUCCESS"
-    file_system, location = _resolve(spark, marker if exists(spark, marker) else path)
-    return file_system.getFileStatus(location).getModificationTime()
+    """When a file, or a folder that Spark writes to, was last written, in milliseconds since 1970; 0 if never."""
+    file_system, location = _resolve(spark, path)
+    places = (location, location.suffix("/_SUCCESS"))
+    times = (file_system.getFileStatus(place).getModificationTime() for place in places if file_system.exists(place))
+    return max(times, default=0)

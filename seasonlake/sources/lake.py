@@ -6,13 +6,16 @@ Plain Parquet has no transactions, so a table should have one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from seasonlake.cluster import map_concurrently, shared_folder
-from seasonlake.operators.evolution import common_schema, conform, union_evolving
+from seasonlake.operators.evolution import common_schema, common_type, conform, union_evolving
 from seasonlake.schemas import Table
 from seasonlake.sources import files
 
@@ -45,6 +48,10 @@ class Lake:
     def path(self, table: Table) -> str:
         return f"{str(self.root).rstrip('/')}/{table.stored_as}.parquet"
 
+    def location(self, table: Table) -> str:
+        """The table's path as a full URI."""
+        return files.qualified(self.spark, self.path(table))
+
     def has(self, table: Table) -> bool:
         return files.exists(self.spark, self.path(table))
 
@@ -52,9 +59,13 @@ class Lake:
         """Text that changes whenever one of the tables is written."""
         return ";".join(f"{path}@{files.last_write(self.spark, path)}" for path in map(self.path, tables))
 
+    def schema(self, table: Table) -> StructType:
+        """The declared columns, each as wide as a reload or a migration has made it."""
+        return _widened_schema(self, table, self.version(table))
+
     def read(self, table: Table) -> DataFrame:
-        """The table under its declared schema. It must exist."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
+        """The table's declared columns. It must exist."""
+        return self.spark.read.schema(self.schema(table)).parquet(self.path(table)).selectExpr(*table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows. Any other failure is raised."""
@@ -63,7 +74,7 @@ class Lake:
     def read_stream(self, table: Table, max_files_per_batch: int = 1000) -> DataFrame:
         """The table's files as a stream. The rows of a replaced season arrive again, as new files."""
         self.require_writable(table)
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_batch)
+        reader = self.spark.readStream.schema(self.schema(table)).option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self.path(table)).selectExpr(*table.columns)
 
     def read_as_stored(self, table: Table) -> DataFrame | None:
@@ -148,6 +159,17 @@ class Lake:
                 raise LayoutError(f"{self.path(table)} is a flat export; import it into a new lake first.")
 
 
+@lru_cache(maxsize=256)
+def _widened_schema(lake: Lake, table: Table, version: str) -> StructType:
+    """Reading a file's types takes a job, so it is done once for each ``version`` of a table."""
+    stored, types = lake.read_as_stored(table), {field.name: field.dataType for field in table.schema}
+    for field in stored.schema if stored is not None else ():
+        # Types that have nothing in common are left for the scan to convert or to refuse.
+        with suppress(KeyError, TypeError):
+            types[field.name] = common_type(types[field.name], field.dataType)
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def _with_checked_year(table: Table, rows: DataFrame) -> DataFrame:
     """A row without a season could never be replaced, so it fails the write."""
     return rows.withColumn("year", F.coalesce("year", F.raise_error(f"A row of {table.name} has no year.")))
@@ -162,5 +184,9 @@ def _balanced(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    writer = _with_checked_year(table, rows).write.partitionBy("year") if table.seasonal else rows.write
-    return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    """Each file is sorted by the table's keys, so that a filter on them can skip most of its pages."""
+    if table.seasonal:
+        rows = _with_checked_year(table, rows)
+    keys = [name for name in table.sort_by if name in rows.columns]
+    writer = (rows.sortWithinPartitions(*keys) if keys else rows).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    return writer.partitionBy("year") if table.seasonal else writer

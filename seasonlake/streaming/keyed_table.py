@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from seasonlake.cluster import discard_own_folder, write_new_folder
 from seasonlake.operators.evolution import conform
 from seasonlake.sources import files
 
@@ -22,7 +23,8 @@ class KeyedTable:
     Every write goes to a new folder, ``changes_<batch>_<attempt>``, and only one finished folder per batch is
     read. A batch that is repeated after a failure therefore counts once, and readers are never disturbed.
     Every ``compact_every`` batches the current rows are written as a ``snapshot``, without the superseded
-    ones. Folders before the latest snapshot are no longer needed, and are left to the storage's expiry rules.
+    ones. The folders that a snapshot replaces stay for their readers until the next one, and are then deleted. Those
+    of an earlier process are left to the storage's expiry rules.
     """
 
     spark: SparkSession
@@ -40,7 +42,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch. Without ``version`` columns, a batch must hold each key at most once."""
-        stamped = rows.withColumn(_BATCH.name, F.lit(batch_id).cast("bigint"))
+        stamped = conform(rows, self.schema).withColumn(_BATCH.name, F.lit(batch_id).cast("bigint"))
         self._write(self._current(stamped) if self.version else stamped, "changes", batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.compact()
@@ -49,7 +51,10 @@ class KeyedTable:
         """Fold the changes into a new snapshot. Must not run while a batch is being applied."""
         live = self._live_folders()
         if len(live) > 1:
+            superseded = {f"{self.folder}/{entry.name}" for entry in files.entries(self.spark, self.folder)}
             self._write(self._merged(live), "snapshot", max(live))
+            for folder in superseded - set(live.values()):
+                discard_own_folder(self.spark, folder)
 
     def read(self) -> DataFrame:
         return self._merged(self._live_folders()).drop(_BATCH.name)
@@ -68,14 +73,14 @@ class KeyedTable:
         return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*").select(rows.columns)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        rows.write.parquet(f"{self.folder}/{kind}_{batch_id}_{uuid.uuid4().hex}")
+        write_new_folder(rows, f"{self.folder}/{kind}_{batch_id}_{uuid.uuid4().hex}")
 
     def _live_folders(self) -> dict[int, str]:
         """The latest snapshot and the changes after it, by batch."""
         written = []
         for entry in files.entries(self.spark, self.folder):
             kind, batch_id, _ = entry.name.split("_")
-            written.append((int(batch_id), kind == "snapshot", entry.path))
+            written.append((int(batch_id), kind == "snapshot", f"{self.folder}/{entry.name}"))
         live = {}
         for batch_id, is_snapshot, path in sorted(written, reverse=True):
             if files.exists(self.spark, f"{path}/_SUCCESS"):

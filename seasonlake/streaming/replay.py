@@ -37,7 +37,7 @@ def replay(
         return len(files.entries(spark, f"{inbox(table)}/0"))
 
     def arrivals(table: Table) -> DataFrame:
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_delivery(table))
+        reader = spark.readStream.schema(lake.schema(table)).option("maxFilesPerTrigger", files_per_delivery(table))
         return reader.parquet(f"{inbox(table)}/*")
 
     for turns in (range(1), range(1, deliveries)):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasonlake import cluster
+from seasonlake.sources import files
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
@@ -43,3 +44,12 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         cluster.map_concurrently(spark, lambda size: ended.append(1 / spark.range(size).count()), [0, 1, 2])
     assert sorted(ended) == [0.5, 1]
+
+
+def test_only_scratch_tables_of_this_process_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    own, given = cluster.materialize(spark.range(3)), spark.read.parquet(str(tmp_path / "given"))
+    own_file = own.inputFiles()[0]
+    cluster.release(own, given)
+    cluster.discard_own_folder(spark, str(tmp_path / "given"))
+    assert not files.exists(spark, own_file) and given.count() == 3

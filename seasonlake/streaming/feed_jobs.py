@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.cluster import persisted
 from seasonlake.functions.json_text import array_length
+from seasonlake.operators.evolution import common_schema
 from seasonlake.schemas import AWARD_FEED, MATCH_FEED, MATCHES
 from seasonlake.sources import feeds, flatten
 from seasonlake.sources.lake import Lake
@@ -26,7 +27,7 @@ def match_upsert_job(responses: DataFrame, folder: str, *, stored: DataFrame) ->
     """
     spark = responses.sparkSession
     entries = feeds.all_entries(responses, MATCH_FEED.without_verbatim())
-    schema = flatten.match_rows(entries, *_RECORD_VERSION).schema
+    schema = common_schema([flatten.match_rows(entries, *_RECORD_VERSION).schema, stored.schema])
     matches = KeyedTable(spark, f"{folder}/table", schema, ["key"], _RECORD_VERSION)
     # Stored rows get a null version, which any landed record beats.
     matches.seed(stored)
@@ -74,6 +75,40 @@ def feed_health_job(responses: DataFrame, folder: str) -> StreamJob:
     return StreamJob.keyed_by(hours, folder, ["hour_start"])
 
 
+def score_corrections_job(responses: DataFrame, folder: str) -> StreamJob:
+    """Keep an alert for every report of a match whose scores differ from those of the report before it.
+
+    A response's last accepted record of a key is its report, if that has both scores. The state holds each key's
+    reports, without redeliveries, and the table holds its alerts as one row. So when a late response slips in
+    between two others, that row is replaced, which revises or withdraws the alerts that no longer hold.
+    """
+    records = flatten.match_rows(feeds.all_entries(responses, MATCH_FEED.without_verbatim()), *_RECORD_VERSION)
+    record = F.struct(*_RECORD_VERSION, "year", "event_key", F.struct("red_score", "blue_score").alias("result"))
+    is_last = "NOT r.fetch_id <=> get(records, i + 1).fetch_id"
+    is_report = f"{is_last} AND r.result.red_score >= 0 AND r.result.blue_score >= 0"
+    in_turn = "transform(reports, (r, i) -> struct(r AS new, get(reports, i - 1).result AS old))"
+    alerts = (
+        records.groupBy("key")
+        .agg(F.sort_array(F.collect_set(record)).alias("records"))
+        .where("size(records) > 1")
+        .selectExpr("key", f"filter(records, (r, i) -> {is_report}) AS reports")
+        .selectExpr("key", f"filter({in_turn}, pair -> pair.new.result <> pair.old) AS alerts")
+    )
+
+    def one_per_alert(table: DataFrame) -> DataFrame:
+        return table.select("key", F.inline("alerts")).selectExpr(
+            "key",
+            *(f"new.{name}" for name in ("fetch_id", "fetched_at", "year", "event_key")),
+            "old.red_score AS old_red",
+            "old.blue_score AS old_blue",
+            "new.result.red_score AS new_red",
+            "new.result.blue_score AS new_blue",
+            "sign(old_red - old_blue) <> sign(new_red - new_blue) AS winner_changed",
+        )
+
+    return StreamJob.keyed_by(alerts, folder, ["key"], present=one_per_alert)
+
+
 def stream_match_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored matches after every landed match response has been upserted into a copy of them."""
     lake = Lake(spark, root)
@@ -88,3 +123,8 @@ def stream_award_refresh(spark: SparkSession, root: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, root: str) -> DataFrame:
     """The hourly health of the match feed after all of it has been streamed."""
     return replay(Lake(spark, root), [MATCH_FEED.landing], feed_health_job)
+
+
+def stream_score_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts on corrected results that stand after every landed match response has been streamed."""
+    return replay(Lake(spark, root), [MATCH_FEED.landing], score_corrections_job)

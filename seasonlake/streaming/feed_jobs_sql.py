@@ -19,3 +19,17 @@ STREAM_FEED_HEALTH = f"""
            coalesce(sum(len(elements)), 0)::BIGINT AS records
     FROM matches_responses GROUP BY ALL
 """
+
+STREAM_SCORE_CORRECTIONS = f"""
+    WITH {MATCH_FEED_TABLES},
+    reports AS (FROM match_records QUALIFY row_number() OVER (PARTITION BY key, fetch_id ORDER BY place DESC) = 1)
+    SELECT *, sign(old_red - old_blue) <> sign(new_red - new_blue) AS winner_changed
+    FROM (
+        SELECT key, fetch_id, make_timestamp(epoch_us(fetched_at)) AS fetched_at, year, event_key,
+               lag(red_score) OVER turns AS old_red, lag(blue_score) OVER turns AS old_blue,
+               red_score AS new_red, blue_score AS new_blue
+        FROM reports WHERE red_score >= 0 AND blue_score >= 0
+        WINDOW turns AS (PARTITION BY key ORDER BY reports.fetched_at, fetch_id)
+    )
+    WHERE old_red <> new_red OR old_blue <> new_blue
+"""

@@ -1,8 +1,18 @@
-"""Connecting the streaming jobs to the growing tables of a lake."""
+"""Connecting the streaming jobs to the growing tables of a lake.
 
-from collections.abc import Callable
+Feeds only grow, but a load replaces whole seasons of the stored tables, and a stream cannot take rows back. A job
+over stored tables therefore records the version of each season that it reads. Once one has been replaced, a running
+job stops with an error, and its next start rebuilds the result in a new generation of its folder.
+"""
 
-from seasonlake.schemas import AWARD_FEED, EVENTS, MATCH_FEED, MATCHES, SCORE_BREAKDOWNS
+import hashlib
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from seasonlake.schemas import AWARD_FEED, EVENTS, MATCH_FEED, MATCHES, SCORE_BREAKDOWNS, Table
+from seasonlake.sources import files
 from seasonlake.sources.lake import Lake
 from seasonlake.streaming import feed_jobs, match_jobs
 from seasonlake.streaming.job import StreamJob
@@ -13,6 +23,9 @@ _JOBS: dict[str, Callable[[Lake, str], StreamJob]] = {
     ),
     "award-refresh": lambda lake, folder: feed_jobs.award_refresh_job(lake.read_stream(AWARD_FEED.landing), folder),
     "feed-health": lambda lake, folder: feed_jobs.feed_health_job(lake.read_stream(MATCH_FEED.landing), folder),
+    "score-corrections": lambda lake, folder: feed_jobs.score_corrections_job(
+        lake.read_stream(MATCH_FEED.landing), folder
+    ),
     "score-counts": lambda lake, folder: match_jobs.winning_score_counts_job(
         lake.read_stream(MATCHES), folder, events=lake.read(EVENTS)
     ),
@@ -24,7 +37,58 @@ _JOBS: dict[str, Callable[[Lake, str], StreamJob]] = {
 }
 JOB_NAMES = tuple(_JOBS)
 
+_STORED_INPUTS = {
+    "score-counts": (MATCHES, EVENTS),
+    "team-progress": (MATCHES,),
+    "play-sessions": (MATCHES,),
+    "breakdown-join": (MATCHES, SCORE_BREAKDOWNS),
+}
+
+
+class SeasonReplacedError(RuntimeError):
+    """A season was reloaded under a running job, whose result would now count it twice."""
+
 
 def follow(lake: Lake, name: str, folder: str) -> StreamJob:
     """The named job, fed with every file that the lake's tables hold now or gain later."""
-    return _JOBS[name](lake, folder)
+    if name not in _STORED_INPUTS:
+        return _JOBS[name](lake, folder)
+    names = (entry.name for entry in files.entries(lake.spark, f"{folder}/generations"))
+    latest = max(map(int, names), default=0)
+    generation = _Generation(lake, _STORED_INPUTS[name], f"{folder}/generations/{latest}")
+    if generation.note_seasons():
+        generation = replace(generation, folder=f"{folder}/generations/{latest + 1}")
+        generation.note_seasons()
+    job = _JOBS[name](lake, generation.folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if replaced := generation.note_seasons():
+            raise SeasonReplacedError(f"Start the job again to rebuild it. Reloaded: {', '.join(replaced)}.")
+        job.table.upsert(batch, batch_id)
+
+    return replace(job, write_batch=write_batch)
+
+
+@dataclass(frozen=True)
+class _Generation:
+    lake: Lake
+    tables: Sequence[Table]
+    folder: str
+
+    def note_seasons(self) -> list[str]:
+        """Record the seasons that are new, and return those that differ from their record."""
+        spark, log = self.lake.spark, f"{self.folder}/seasons"
+        recorded = dict(spark.read.parquet(log).collect()) if files.entries(spark, log) else {}
+        current = {
+            f"{table.name} {season.name}": self._version(season.path)
+            for table in self.tables
+            for season in files.entries(spark, self.lake.path(table))
+        }
+        if new := [entry for entry in current.items() if entry[0] not in recorded]:
+            spark.createDataFrame(new, "season string, version string").coalesce(1).write.parquet(log, mode="append")
+        return sorted(season for season, version in recorded.items() if current.get(season) != version)
+
+    def _version(self, season_folder: str) -> str:
+        """Spark names the files of every write anew."""
+        names = sorted(entry.name for entry in files.entries(self.lake.spark, season_folder))
+        return hashlib.sha1("/".join(names).encode()).hexdigest()

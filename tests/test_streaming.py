@@ -138,3 +138,27 @@ def test_compaction_sheds_superseded_rows_and_unfinished_folders_are_ignored(spa
 
     assert_rows(table.read(), [("a", 2), ("b", 4), ("c", 3)])
     assert all("snapshot_3_" in file for file in table.read().inputFiles())
+
+
+def test_a_table_keeps_a_bounded_number_of_its_own_folders(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id", "1 AS value")
+    (tmp_path / "changes_0_stranger").mkdir()
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], compact_every=2)
+    for batch_id in range(8):
+        table.upsert(rows, batch_id)
+    left = sorted(path.name.rsplit("_", 1)[0] for path in tmp_path.iterdir())
+    assert left == ["changes_0", "changes_6", "changes_7", "snapshot_5", "snapshot_7"]
+
+
+def test_a_late_response_revises_and_withdraws_alerts(inbox):
+    def report(fetch_id: int, *red_scores: int) -> dict:
+        records = [match_record(match("2026a_qm1", red_score=score)) for score in red_scores]
+        return response(fetch_id, records, minute=fetch_id)
+
+    def alerts_after(*responses: dict):
+        return corrections.deliver(list(responses)).select("fetch_id", "old_red", "new_red", "winner_changed")
+
+    corrections = inbox(feed_jobs.score_corrections_job, "feed_matches")
+    assert_rows(alerts_after(report(1, 10), report(5, 99, 3), report(6, 50, -1)), [(5, 10, 3, True)])
+    assert_rows(alerts_after(report(2, 20), report(1, 10)), [(2, 10, 20, False), (5, 20, 3, True)])
+    assert_rows(alerts_after(report(3, 3)), [(2, 10, 20, False), (3, 20, 3, True)])

@@ -1,8 +1,7 @@
 """Many independent ridge regressions in which each equation says "these unknowns add up to this target".
 
-A problem of ordinary size is solved inside one task: directly if it is small, and otherwise by conjugate
-gradients with a diagonal preconditioner, which never form its matrix. A problem that is too large for one
-task runs the same iteration on the whole cluster.
+Every problem is solved by conjugate gradients with a diagonal preconditioner, to the same tolerance. Its size decides
+only where the steps run: within one task if it is small enough, and otherwise across the cluster.
 """
 
 import itertools
@@ -16,18 +15,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import Measured, materialize, persisted, save_measured, shuffle_partitions
+from seasonlake.cluster import Measured, checkpoint, materialize, persisted, release, save_measured, shuffle_partitions
 
-# The most terms (equations times their unknowns) that one task is given: about 150 MB of working memory.
-MAX_TERMS_PER_TASK = 3_000_000
+# The most terms (equations times their unknowns) that one task is given: about 15 MB of working memory.
+MAX_TERMS_PER_TASK = 300_000
 
 # No solution is further than this from the exact one.
 TOLERANCE = 1e-5
 
 _MAX_ITERATIONS = 10_000
-
-# Up to this many equations and unknowns, a direct solve is quicker than iterating.
-_MAX_DIRECT_SIZE = 400
+_STEPS_PER_SAVE = 3
 
 # The in-task solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,6 +39,7 @@ def solve_ridge(equations: DataFrame, penalty: float) -> DataFrame:
     if penalty <= 0:
         raise ValueError("The penalty must be positive for the solution to be unique.")
     equations = equations.where("size(unknowns) > 0").selectExpr("problem", "unknowns", "double(target) target")
+    equations = checkpoint(equations)
     sizes = equations.groupBy("problem").agg(F.sum(F.size("unknowns")).alias("terms"))
     large = save_measured(sizes.where(F.col("terms") > MAX_TERMS_PER_TASK).select("problem"))
     if not large.count:
@@ -79,8 +77,7 @@ def _solve_one(rows: pa.Table, penalty: float) -> pa.RecordBatch:
     lists = rows["unknowns"].combine_chunks()
     terms = lists.flatten().dictionary_encode()
     equation_of, unknown_of = np.repeat(np.arange(len(lists)), lists.value_lengths()), terms.indices.to_numpy()
-    solve = _solve_directly if max(len(lists), len(terms.dictionary)) <= _MAX_DIRECT_SIZE else _solve_iteratively
-    value = solve(equation_of, unknown_of, rows["target"].to_numpy(), penalty)
+    value = _conjugate_gradients(equation_of, unknown_of, rows["target"].to_numpy(), penalty)
     return pa.record_batch(
         {
             "problem": pa.repeat(rows["problem"][0], len(value)),
@@ -91,13 +88,7 @@ def _solve_one(rows: pa.Table, penalty: float) -> pa.RecordBatch:
     )
 
 
-def _solve_directly(equation_of: np.ndarray, unknown_of: np.ndarray, targets: np.ndarray, penalty: float):
-    design = np.zeros((len(targets), unknown_of.max() + 1))
-    design[equation_of, unknown_of] = 1
-    return np.linalg.solve(design.T @ design + penalty * np.eye(design.shape[1]), design.T @ targets)
-
-
-def _solve_iteratively(equation_of: np.ndarray, unknown_of: np.ndarray, targets: np.ndarray, penalty: float):
+def _conjugate_gradients(equation_of: np.ndarray, unknown_of: np.ndarray, targets: np.ndarray, penalty: float):
     diagonal = np.bincount(unknown_of) + penalty
     value = np.zeros(len(diagonal))
     residual = np.bincount(unknown_of, targets[equation_of])
@@ -136,15 +127,27 @@ def _iterate(terms: DataFrame, penalty: float) -> DataFrame:
         .withColumn("diagonal", F.col("equations") + penalty)
         .withColumns({"value": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     )
-    state = start.rows
-    for _ in range(_MAX_ITERATIONS):
+    state = saved = cached = start.rows
+    for number in range(1, _MAX_ITERATIONS + 1):
         directions = state.select("problem", "unknown", "direction")
         products = _times_normal_matrix(terms, F.broadcast(directions) if start.fits_broadcast else directions)
         penalised = F.col("product") + penalty * F.col("direction")
-        state = materialize(state.join(products, ["problem", "unknown"]).withColumn("product", penalised))
+        state = state.join(products, ["problem", "unknown"]).withColumn("product", penalised)
+        # The state is cached, and every few steps a table replaces the last one, which keeps the lineage short.
+        if number % _STEPS_PER_SAVE:
+            state.persist()
+        else:
+            state = materialize(state)
+            release(saved)
+            saved = state
         steps = _step_sizes(state, penalty)
+        cached.unpersist()
+        cached = state
         if not steps.metrics["unsolved"]:
-            return state.select("problem", "unknown", "equations", "value")
+            solution = checkpoint(state.select("problem", "unknown", "equations", "value"))
+            cached.unpersist()
+            release(saved)
+            return solution
         moved = {"value": F.expr("value + step * direction"), "residual": F.expr("residual - step * product")}
         state = (
             state.join(steps.for_join(), "problem")

@@ -61,9 +61,9 @@ def predict_award_winners(spark: SparkSession, root: str, *, season: int = 2025)
     """
     lake = Lake(spark, root)
     matches = lake.read(MATCHES).where(is_played() & is_qualification() & (F.col("year") <= season))
-    awards = lake.read(AWARDS)
-    recipients = awards.groupBy("event_key", F.col("team_key").alias("team")).agg(F.min("year").alias("award_year"))
-    awarding_events = save_measured(awards.select("event_key").distinct())
+    awards = lake.read(AWARDS).groupBy("event_key", F.col("team_key").alias("team"))
+    recipients = materialize(awards.agg(F.min("year").alias("award_year")))
+    awarding_events = save_measured(recipients.select("event_key").distinct())
     candidates = materialize(
         appearances(matches, "year", "event_key")
         .groupBy("event_key", "team", "year")

@@ -1,10 +1,17 @@
 """The points that each side scored in the phases of a match, read from its scoring document."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from seasonlake.cluster import save_measured, spread
+from seasonlake.functions.matches import in_season
+from seasonlake.operators import kept
 from seasonlake.operators.documents import with_numbers
+from seasonlake.schemas import MATCHES, SCORE_BREAKDOWNS
+from seasonlake.sources.lake import Lake
 
 # The scoring phases in playing order, each with the members of a side's hubScore that add up to it.
 PHASES = {
@@ -18,20 +25,46 @@ HUB_MEMBERS = tuple(member for members in PHASES.values() for member in members)
 # A side's final score, which includes points scored away from the hub.
 TOTAL = "totalPoints"
 
+_PATHS = {
+    f"{colour}_{member}": f"{colour}.{member}" if member == TOTAL else f"{colour}.hubScore.{member}"
+    for colour in ("red", "blue")
+    for member in (*HUB_MEMBERS, TOTAL)
+}
+
+
+def season_points(lake: Lake, season: int) -> DataFrame:
+    """Each match that has a breakdown row in the season, once, with ``red_<member>`` and ``blue_<member>``.
+
+    Parsing is the costly step of every phase query, so this is kept as ``phase_points_<season>`` until one of its
+    tables is written.
+    """
+    version = lake.version(MATCHES, SCORE_BREAKDOWNS)
+    return kept.keep_if_absent(lake.spark, f"phase_points_{season}", lambda: _join_points(lake, season), version)
+
 
-def with_points(matches: DataFrame, breakdowns: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Each match that has a row in ``breakdowns``, once, with ``red_<member>`` and ``blue_<member>``.
+def _join_points(lake: Lake, season: int) -> DataFrame:
+    """Documents shrink to a few integers and meet the matches of their own season.
 
-    Documents shrink to a few integers before any join. Both inputs are then made unique by key, which
-    leaves them partitioned as the join needs them and keeps copies of a match from multiplying.
+    A match can be stored under another year than its document. Only the keys that found no match are therefore looked
+    up elsewhere, and their range lets that scan skip the files that cannot hold them.
     """
-    paths = {
-        f"{colour}_{member}": f"{colour}.{member}" if member == TOTAL else f"{colour}.hubScore.{member}"
-        for colour in ("red", "blue")
-        for member in members
-    }
-    points = with_numbers(breakdowns, paths).select("key", *paths)
-    return matches.dropDuplicates(["key"]).join(points.dropDuplicates(["key"]), "key")
+    documents = spread(lake.read(SCORE_BREAKDOWNS).where(in_season(season)))
+    points = with_numbers(documents, _PATHS).select("key", *_PATHS).dropDuplicates(["key"])
+    matches = lake.read(MATCHES).drop("match_number", "time")
+    is_stray = F.col("year").isNull()
+    joined = save_measured(
+        points.join(matches.where(in_season(season)).dropDuplicates(["key"]), "key", "left"),
+        first=F.min(F.when(is_stray, F.col("key"))),
+        last=F.max(F.when(is_stray, F.col("key"))),
+        stray_bytes=F.sum(F.when(is_stray, F.octet_length("key") + 8 * (len(_PATHS) + 2))),
+    )
+    if joined.metrics["first"] is None:
+        return joined.rows
+    strays = replace(joined, rows=joined.rows.where(is_stray), size_bytes=joined.metrics["stray_bytes"])
+    in_range = F.col("key").between(joined.metrics["first"], joined.metrics["last"])
+    elsewhere = matches.where(~in_season(season) & in_range)
+    found = strays.for_join().select(points.columns).join(elsewhere, "key").dropDuplicates(["key"])
+    return joined.rows.where(~is_stray).unionByName(found)
 
 
 def sum_sql(members: Sequence[str], colour: str = "{own}") -> str:

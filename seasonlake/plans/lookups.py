@@ -1,8 +1,9 @@
 """Everyday questions about seasons, teams and scoring documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonlake.functions.lookup import lookup
 from seasonlake.functions.matches import features_team, in_season, is_qualification
 from seasonlake.functions.sampling import DEFAULT_SEED, in_sample
 from seasonlake.operators.alliances import each_side, once
@@ -41,17 +42,26 @@ def avg_auto_points(spark: SparkSession, root: str, *, season: int = 2024) -> Da
 def match_auto_points(spark: SparkSession, root: str, *, season: int = 2024, rows: int = 10) -> DataFrame:
     """A preview of qualification matches joined to their documents: the rows with the least keys.
 
-    Copies on both sides multiply as in a plain join, but are counted instead of paired. Only the
-    documents of the previewed keys are parsed.
+    Copies on both sides multiply as in a plain join, but are counted instead of paired. A document can be stored
+    under another year than its match, so the season's own pairs only bound the range of keys that is searched for
+    in all seasons. Only the documents of the previewed keys are read.
     """
     lake = Lake(spark, root)
-    matches = lake.read(MATCHES).where(in_season(season) & is_qualification())
-    breakdowns = lake.read(SCORE_BREAKDOWNS)
-    copies = sum_tallies(
-        ["key"], matches.selectExpr("key", "1 AS matches"), breakdowns.selectExpr("key", "1 AS documents")
-    )
-    previewed = copies.selectExpr("key", "matches * documents AS pairs").where("pairs > 0").orderBy("key").limit(rows)
-    points = with_numbers(breakdowns.join(F.broadcast(previewed), "key"), _RED_AUTO).select("key", "red_auto", "pairs")
+    matches = lake.read(MATCHES).where(in_season(season) & is_qualification()).selectExpr("key", "1 AS matches")
+    breakdowns, key = lake.read(SCORE_BREAKDOWNS), F.col("key")
+
+    def first_pairs(documents: DataFrame, keys: Column) -> dict[str, int]:
+        copies = sum_tallies(["key"], matches.where(keys), documents.where(keys).selectExpr("key", "1 AS documents"))
+        paired = copies.selectExpr("key", "matches * documents AS pairs").where("pairs > 0")
+        return dict(paired.orderBy("key").limit(rows).collect())
+
+    in_range = key >= F.lit(matches.agg(F.min("key")).first()[0])
+    own = first_pairs(breakdowns.where(in_season(season)), in_range)
+    if own and sum(own.values()) >= rows:
+        in_range &= key <= max(own)
+    previewed = first_pairs(breakdowns, in_range)
+    documents = breakdowns.where(key.isin(list(previewed))).withColumn("pairs", lookup(previewed, key))
+    points = with_numbers(documents, _RED_AUTO).select("key", "red_auto", "pairs")
     repeats = F.array_repeat("red_auto", F.least("pairs", F.lit(rows)).cast("int"))
     return points.distinct().select("key", F.explode(repeats).alias("red_auto")).orderBy("key").limit(rows)
 

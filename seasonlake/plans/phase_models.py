@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint, spread
+from seasonlake.cluster import checkpoint
 from seasonlake.functions.lookup import lookup
-from seasonlake.functions.matches import in_season, is_played, is_qualification, roster_teams
+from seasonlake.functions.matches import is_played, is_qualification, roster_teams
 from seasonlake.league import DEFAULT_SEASON
 from seasonlake.operators import phases
 from seasonlake.operators.alliances import each_side
 from seasonlake.operators.models import fit_clusters, fit_linear
-from seasonlake.schemas import MATCHES, SCORE_BREAKDOWNS
 from seasonlake.sources.lake import Lake
 
 _FIRST_HALF = (*phases.PHASES["Auto"], *phases.PHASES["Transition"], *phases.PHASES["1st Shift"])
@@ -31,7 +30,7 @@ def phase_win_probability(spark: SparkSession, root: str, *, season: int = DEFAU
     phases are all documented. The fit reads the matches once and then iterates on counts per lead.
     """
     hub_points = [f"{colour}_{member}" for colour in ("red", "blue") for member in phases.HUB_MEMBERS]
-    decided = _points(spark, root, season, phases.HUB_MEMBERS).where("red_score <> blue_score")
+    decided = _points(spark, root, season).where("red_score <> blue_score")
     leads = checkpoint(
         phases.red_leads(decided.dropna(subset=hub_points), "red_score", "blue_score")
         .groupBy("stage_name", F.expr("double(IF(red_score > blue_score, lead, -lead))").alias("winner_lead"))
@@ -72,16 +71,14 @@ def cluster_team_styles(
     return shares.withColumn("style", fit_clusters(shares, list(_SHARES), styles))
 
 
-def _points(spark: SparkSession, root: str, season: int, members: Sequence[str]) -> DataFrame:
-    lake = Lake(spark, root)
-    documents = spread(lake.read(SCORE_BREAKDOWNS).where(in_season(season)))
-    return phases.with_points(lake.read(MATCHES).where(is_played()), documents, members)
+def _points(spark: SparkSession, root: str, season: int) -> DataFrame:
+    return phases.season_points(Lake(spark, root), season).where(is_played())
 
 
 def _documented_sides(spark: SparkSession, root: str, season: int, members: Sequence[str]) -> DataFrame:
     """One row per side whose document has all the members, each as a column of its name."""
     per_side = each_side(teams="{own}_teams", **{member: f"{{own}}_{member}" for member in members})
-    return _points(spark, root, season, members).select("key", "comp_level", per_side).dropna(subset=members)
+    return _points(spark, root, season).select("key", "comp_level", per_side).dropna(subset=members)
 
 
 def _with_slope(leads: DataFrame, slopes: dict[str, float]) -> DataFrame:

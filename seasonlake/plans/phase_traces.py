@@ -5,33 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import save_measured, spread
 from seasonlake.functions.bins import bin_start
-from seasonlake.functions.matches import both_scored, in_season, roster_entries
+from seasonlake.functions.matches import both_scored, roster_entries
 from seasonlake.functions.sampling import in_sample
 from seasonlake.functions.selections import all_of, lists_team, mentions, within
 from seasonlake.league import DEFAULT_SEASON
-from seasonlake.operators import kept, phases
+from seasonlake.operators import phases
 from seasonlake.operators.alliances import each_side
 from seasonlake.operators.facets import histogram
-from seasonlake.schemas import EVENTS, MATCHES, SCORE_BREAKDOWNS
+from seasonlake.schemas import EVENTS
 from seasonlake.sources.lake import Lake
 
 # The points of a trace, in order: the start, the end of each scoring phase, and the final result.
 STAGES = ("Initial", *phases.PHASES, "Final")
 
-_TRACED_MEMBERS = (*phases.HUB_MEMBERS, phases.TOTAL)
-
 
 def phase_score_traces(spark: SparkSession, root: str, *, season: int = DEFAULT_SEASON) -> DataFrame:
     """Twelve rows per match: the score and lead of both sides at six stages. Kept as ``phase_traces_<season>``.
 
     Matches need a known event, a breakdown row and two scores above 0. The ``Final`` stage shows the
-    document's total, and has no ``stage_order``.
+    document's total, and has no ``stage_order``. The name is a view over the season's cached points, which
+    take a twelfth of the rows and serve the other phase queries too.
     """
-    lake = Lake(spark, root)
-    points = phases.with_points(_charted_matches(lake), _documents(lake, season), _TRACED_MEMBERS)
-    return kept.keep(_traces(points), f"phase_traces_{season}")
+    traces = _traces(_charted_points(Lake(spark, root), season))
+    traces.createOrReplaceTempView(f"phase_traces_{season}")
+    return traces
 
 
 def phase_traces_filtered(
@@ -52,16 +50,8 @@ def phase_traces_filtered(
         total_range: inclusive bounds on the side's final score.
         fraction: the share of matches to sample.
     """
-    lake, sampled = Lake(spark, root), in_sample(F.col("key"), fraction)
-    matches, breakdowns = _charted_matches(lake).where(sampled), lake.read(SCORE_BREAKDOWNS).where(sampled)
     per_match = [lists_team(roster_entries(), team), mentions(["key", "event_key"], text)]
-    if any(selection is not None for selection in per_match):
-        matches = matches.where(all_of(per_match))
-        # Parsing is the costly step, so it is spared the other documents if that takes no shuffle.
-        keys = save_measured(matches.select("key").distinct())
-        if keys.fits_broadcast:
-            breakdowns = breakdowns.join(keys.for_join(), "key", "left_semi")
-    points = phases.with_points(matches, breakdowns.where(in_season(season)), _TRACED_MEMBERS)
+    points = _charted_points(Lake(spark, root), season).where(in_sample(F.col("key"), fraction) & all_of(per_match))
     return _traces(points).where(all_of([lists_team("teams", team), within("total_score", total_range)]))
 
 
@@ -69,9 +59,7 @@ def phase_score_histogram(
     spark: SparkSession, root: str, *, season: int = DEFAULT_SEASON, bin_width: int = 20
 ) -> DataFrame:
     """The trace rows per bin of final score. Each side has one row per stage, so it is counted that often."""
-    lake = Lake(spark, root)
-    points = phases.with_points(_charted_matches(lake), _documents(lake, season), [phases.TOTAL])
-    finals = points.select(each_side(final=f"{{own}}_{phases.TOTAL}"))
+    finals = _charted_points(Lake(spark, root), season).select(each_side(final=f"{{own}}_{phases.TOTAL}"))
     return histogram(finals, "final", bin_width, weight=len(STAGES))
 
 
@@ -79,9 +67,7 @@ def phase_comeback_rates(
     spark: SparkSession, root: str, *, season: int = DEFAULT_SEASON, bin_width: int = 10
 ) -> DataFrame:
     """How often the side that trails after a phase goes on to win, by the size of its deficit."""
-    lake = Lake(spark, root)
-    matches = lake.read(MATCHES).where(both_scored())
-    points = phases.with_points(matches, _documents(lake, season), phases.HUB_MEMBERS)
+    points = phases.season_points(Lake(spark, root), season).where(both_scored())
     came_back = F.expr("IF(lead < 0, red_score > blue_score, blue_score > red_score)")
     return (
         phases.red_leads(points, "red_score", "blue_score")
@@ -92,13 +78,9 @@ def phase_comeback_rates(
     )
 
 
-def _charted_matches(lake: Lake) -> DataFrame:
+def _charted_points(lake: Lake, season: int) -> DataFrame:
     known_events = lake.read(EVENTS).selectExpr("key AS event_key")
-    return lake.read(MATCHES).where(both_scored()).join(known_events, "event_key", "left_semi")
-
-
-def _documents(lake: Lake, season: int) -> DataFrame:
-    return spread(lake.read(SCORE_BREAKDOWNS).where(in_season(season)))
+    return phases.season_points(lake, season).where(both_scored()).join(known_events, "event_key", "left_semi")
 
 
 def _traces(points: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from seasonlake.plans import (
     winning_scores,
 )
 from seasonlake.schemas import EVENTS, MATCHES, SCORE_BREAKDOWNS
+from tests.builders import breakdown, event, match
+from tests.compare import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -35,18 +37,60 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark):
+    """The plans of all the jobs that a query runs, those that prepare its result included."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def newest(count: int) -> list:
+        events.waitUntilEmpty()
+        executions = store.executionsList().takeRight(count)
+        return [executions.apply(number) for number in range(executions.size())]
+
+    def run(query, root: str) -> str:
+        spark.catalog.clearCache()
+        before = max((one.executionId() for one in newest(1)), default=-1)
+        query(spark, root).collect()
+        return "\n\n".join(one.physicalPlanDescription() for one in newest(20) if one.executionId() > before)
+
+    return run
+
+
+def large_scans(plan: str) -> list[str]:
+    return [node for node in plan.split("\n\n") if re.search(r"Location: .*lake_(matches|breakdowns)", node)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
         lookups.avg_auto_points,
         lookups.team_events_in_year,
         momentum.team_momentum,
-        phase_traces.phase_score_histogram,
         winning_scores.winning_score_facets,
     ],
 )
 def test_a_query_about_one_season_opens_only_its_folder(plan_of, partitioned_root, query):
-    assert re.search(r"PartitionFilters: .*\(year#\d+ = 202\d\)", plan_of(query, partitioned_root))
+    scans = large_scans(plan_of(query, partitioned_root))
+    assert scans and all(re.search(r"PartitionFilters: .*(?<!NOT )\(year#\d+ = 202\d\)", scan) for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "query", [phase_traces.phase_score_traces, phase_traces.phase_score_histogram, lookups.match_auto_points]
+)
+def test_other_seasons_are_opened_only_for_a_range_of_keys(plans_run_by, partitioned_root, query):
+    scans = large_scans(plans_run_by(query, partitioned_root))
+    pruned = r"PartitionFilters: .*(?<!NOT )\(year#\d+ = 202\d\)|PushedFilters: .*(LessThanOrEqual|In|EqualTo)\(key"
+    assert len(scans) > 1 and all(re.search(pruned, scan) for scan in scans)
+
+
+def test_a_match_stored_under_another_year_than_its_document_is_still_found(spark, export):
+    matches = [match("2026a_qm1"), match("2026a_qm2", year=2019), *(match(f"2024a_qm{n}") for n in range(10, 30))]
+    documents = [breakdown(one["key"], "{}") for one in matches if one["key"] != "2024a_qm11"]
+    documents.append(breakdown("2024a_qm11", {"red": {"autoPoints": 4}}, year=2019))
+    root = export(matches=matches, score_breakdowns=documents, events=[event("2026a")]).root
+    assert phase_traces.phase_score_traces(spark, root).count() == 24
+    preview = [(f"2024a_qm{n}", 4 if n == 11 else None) for n in range(10, 20)]
+    assert_rows(lookups.match_auto_points(spark, root), preview)
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of, partitioned_root):
@@ -58,8 +102,8 @@ def test_filters_and_column_choices_reach_the_scan(plan_of, partitioned_root):
 @pytest.mark.parametrize(
     "query", [incoming.ingest_awards, phase_traces.phase_traces_filtered, quality.breakdown_score_mismatches]
 )
-def test_json_is_parsed_in_the_jvm_and_not_again_for_filters(plan_of, awkward_root, query):
-    plan = plan_of(query, awkward_root)
+def test_json_is_parsed_in_the_jvm_and_not_again_for_filters(plans_run_by, awkward_root, query):
+    plan = plans_run_by(query, awkward_root)
     assert "from_json" in plan
     assert not re.search(r"Python|InArrow|Condition : .*from_json", plan)
 

@@ -1,96 +1,23 @@
-"""Discovering the fields of JSON documents whose shape is not known in advance.
+"""Discovering the fields of JSON documents whose shape is not known in advance."""
 
-No built-in function recurses to any depth, so the walk over a document runs in Python. Each Arrow batch is
-summarised there, and Spark merges the summaries.
-"""
-
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-_JSON_TYPES = {float: "number", str: "string", bool: "boolean", type(None): "null"}
 
-_SUMMARY = pa.schema(
-    [
-        ("year", pa.int32()),
-        ("path", pa.string()),
-        ("json_type", pa.string()),
-        ("leaves", pa.int64()),
-        ("documents", pa.int64()),
-        ("least", pa.float64()),
-        ("greatest", pa.float64()),
-        ("total", pa.float64()),
-    ]
-)
-
-# The walk travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from seasonlake.operators import json_tree
 
 
 def profile_leaves(documents: DataFrame, column: str) -> DataFrame:
     """Counts and numeric ranges per ``year``, leaf path and JSON type, over the valid objects in ``column``.
 
-    A path joins member names with ``.`` and adds ``[]`` for each array, as in ``red.lanes[]``.
+    Each document has its own ``key``. A path joins member names with ``.`` and adds ``[]`` for each array, as in
+    ``red.lanes[]``.
     """
-    summaries = documents.select("year", column).mapInArrow(_summarise, from_arrow_schema(_SUMMARY))
-    return summaries.groupBy("year", "path", "json_type").agg(
-        F.sum("leaves").alias("leaves"),
-        F.sum("documents").alias("documents"),
-        F.min("least").alias("min_value"),
-        F.max("greatest").alias("max_value"),
-        (F.sum("total") / F.sum("leaves")).alias("avg_value"),
+    leaves = json_tree.leaves(*json_tree.top_members(documents.select("key", "year", column), column))
+    number = F.expr("IF(json_type = 'number', double(text), NULL)")
+    return leaves.groupBy("year", F.col("pattern").alias("path"), "json_type").agg(
+        F.count("*").alias("leaves"),
+        F.count_distinct("key").alias("documents"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        F.avg(number).alias("avg_value"),
     )
-
-
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
-    for batch in batches:
-        values, holders = defaultdict(list), Counter()
-        for year, text in zip(*(column.to_pylist() for column in batch.columns)):
-            held = set()
-            for path, leaf in _leaves(decoder, text):
-                field = (year, path, type(leaf))
-                values[field].append(leaf)
-                held.add(field)
-            holders.update(held)
-        rows = [_summary(*field, leaves, holders[field]) for field, leaves in values.items()]
-        yield pa.RecordBatch.from_pylist(rows, _SUMMARY)
-
-
-def _leaves(decoder: json.JSONDecoder, text: str | None) -> Iterator[tuple[str, object]]:
-    try:
-        document = decoder.decode(text or "")
-    except (ValueError, RecursionError):
-        return
-    pending = list(document.items()) if isinstance(document, dict) else []
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            pending.extend([(f"{path}.{name}", member) for name, member in value.items()])
-        elif isinstance(value, list):
-            pending.extend([(f"{path}[]", element) for element in value])
-        else:
-            yield path, value
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON.")
-
-
-def _summary(year: int, path: str, kind: type, leaves: list, documents: int) -> dict:
-    numbers = {"least": min(leaves), "greatest": max(leaves), "total": sum(leaves)} if kind is float else {}
-    return {
-        "year": year,
-        "path": path.encode(errors="replace").decode(),
-        "json_type": _JSON_TYPES[kind],
-        "leaves": len(leaves),
-        "documents": documents,
-        **numbers,
-    }

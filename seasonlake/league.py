@@ -11,6 +11,13 @@ TEAM_PREFIX = "team"
 # The comp_level of qualification matches; every other level is a playoff.
 QUALIFICATION = "qm"
 
+# The playoff levels that are played as numbered series, from the first round to the final.
+PLAYOFF_LEVELS = ("ef", "qf", "sf", "f")
+FINAL = PLAYOFF_LEVELS[-1]
+
+# The code of the award that an event's winners get.
+WINNER_AWARD = 1
+
 RED, BLUE = "Red", "Blue"
 
 # Event type codes and their labels.

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from seasonlake.functions.matches import in_season
-from seasonlake.jobs import fetch, load, migrate, summarise
+from seasonlake.jobs import export, fetch, load, migrate, summarise
 from seasonlake.operators.dashboard import read_description
 from seasonlake.plans import adhoc
 from seasonlake.registry import named_queries
@@ -97,6 +97,14 @@ def _consolidate(lake: Lake, args: argparse.Namespace) -> None:
     migrate.consolidate(lake, args.source)
 
 
+def _export(lake: Lake, args: argparse.Namespace) -> None:
+    """Write the tables as flat, sorted Parquet and, if asked, the scoring documents as typed tables."""
+    tables = [table for table in STORED_TABLES if lake.has(table)]
+    export.export_sorted(lake, Lake(lake.spark, args.target), tables)
+    if args.sides:
+        export.export_sides(lake, args.target)
+
+
 def _count_teams(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Update the stored per-season team sketches, and estimate the active teams from them."""
     summarise.refresh_team_sketches(lake, lake.read(MATCHES).where(in_season(args.season)))
@@ -118,12 +126,12 @@ def _query(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Run your own SQL over lake_matches, lake_events and the other tables."""
-    return adhoc.sql_parameterized(lake.spark, lake.root, statement=args.statement, parameters=dict(args.set))
+    """Run your own SQL, one statement or several, over lake_matches, lake_events and the other tables."""
+    return adhoc.sql_script(lake.spark, lake.root, script=args.statement, parameters=dict(args.set))
 
 
 def _chart(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Compute the counts of a described dashboard over your own SQL, which it reads as chart_rows."""
+    """Compute the data of a described dashboard over your own SQL, which it reads as chart_rows."""
     return adhoc.chart_spec_queries(
         lake.spark,
         lake.root,
@@ -216,6 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     add("count-teams", _count_teams, showing).add_argument("--season", type=int, help="the only one to rescan")
     add("catalog", _catalog, showing).add_argument("--database", default=catalog.DEFAULT_DATABASE)
 
+    sub = add("export", _export)
+    sub.add_argument("target", help="the root folder to write to; earlier exports there are replaced")
+    sub.add_argument("--sides", action="store_true", help="also write one table of scoring fields per season")
+
     sub = add("query", _query, setting, showing)
     sub.add_argument("name", choices=named_queries(), metavar="name")
     sub.epilog, sub.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter

@@ -4,11 +4,15 @@ A description uses the part of the vgplot JSON format that decides about data:
 
 - ``params`` declares selections: ``{"select": "crossfilter" | "intersect" | "union", "include": [...]}``;
 - ``vconcat`` and ``hconcat`` nest panels;
-- a ``plot`` panel lists marks, each with ``data: {from, filterBy}`` and channels such as ``x: {bin: score}``
-  and ``y: {count: null}``, and controls such as ``{select: intervalX, as: $brush}`` or ``toggleX``;
-- an ``input`` panel, a ``menu`` or a ``search`` box, sets a selection on its ``column``.
-
-Keys that only style a chart are ignored.
+- a ``plot`` panel lists marks, each with ``data: {from, filterBy}`` and channels, and controls such as
+  ``{select: intervalX, as: $brush}`` or ``toggleX``;
+- a mark aggregates if one axis does, as in ``y: {count: null}`` or ``y: {avg: score}``. Its other axis names a column
+  or a ``{bin: score}``, a colour may name a column to stack by, and ``sort: {x: -y}`` puts the tallest bar first;
+- any other mark draws rows. ``z`` names the column of its series, and ``sort`` the one that orders their points;
+- an ``input`` panel, a ``menu``, ``slider`` or ``search`` box, sets a selection on its ``column``. A menu with a
+  ``from`` table also gets its options, as a chart that counts them.
+
+Keys that only style a chart are ignored. A mark or channel that asks for other data than this is an error.
 """
 
 import json
@@ -19,14 +23,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, NumericType
 
-from seasonlake.functions.bins import bin_start, tidy_bin_width
 from seasonlake.functions.selections import Selection, all_of, any_of, mentions, one_of, within
-from seasonlake.operators.facets import Facet, facet_counts
+from seasonlake.operators.charts import AGGREGATES, Bars, Points, bar_rows, point_rows
 
+_MARKS = ("barX", "barY", "rectX", "rectY", "line", "lineX", "lineY", "dot", "link", "arrow")
 _PLOT_CONTROLS = ("intervalX", "intervalY", "toggleX", "toggleY")
-_INPUT_CONTROLS = ("menu", "search")
+_INPUT_CONTROLS = ("menu", "slider", "search")
 
 
 @dataclass(frozen=True)
@@ -34,28 +38,94 @@ class Chart:
     """One mark, or the options of a menu. Charts are numbered from 1 in the order of the description."""
 
     number: int
+    name: str | None
     panel: int
-    table: str
+    mark: str
+    source: str
+    table: DataFrame
     filter_by: str | None
     channels: Mapping[str, Any]
 
-    @property
-    def counted_axis(self) -> str | None:
-        """The axis along which rows are counted; None for a chart that draws the rows themselves."""
+    def options(self, channel: str) -> Mapping[str, Any]:
+        value = self.channels.get(channel)
+        return value if isinstance(value, Mapping) else {}
+
+    def column(self, channel: str) -> str:
+        return self._checked(channel, self.options(channel).get("bin", self.channels.get(channel)))
+
+    def request(self, condition: Column) -> Bars | Points:
+        """What has to be computed for the chart."""
         for axis, other in (("x", "y"), ("y", "x")):
-            if "count" in self.options(other):
-                return axis
-        return None
+            if self.options(other).keys() & AGGREGATES:
+                return self._bars(condition, axis, other)
+        return self._points(condition)
+
+    def _bars(self, condition: Column, axis: str, other: str) -> Bars:
+        stacks = self._columns_of("z", "fill", "stroke")
+        sort = self.channels.get("sort")
+        order = {other: 1, f"-{other}": -1}.get(str(self.options("sort").get(axis)))
+        self._refuse("sort", unless=sort is None or (order is not None and len(sort) == 1))
+        self._refuse(axis, unless=self.options(axis).keys() <= {"bin", "step"})
+        self._refuse(other, unless=len(self.options(other)) == 1)
+        self._refuse("fill", unless=len(set(stacks)) <= 1)
+        self._refuse_others("x", "y", "z", "fill", "stroke", "sort")
+        ((aggregate, measured),) = self.options(other).items()
+        return Bars(
+            self.number,
+            self.name,
+            condition,
+            field=self.column(axis),
+            aggregate=aggregate,
+            measured=None if aggregate == "count" else self._checked(other, measured),
+            stack=next(iter(stacks), None),
+            binned="bin" in self.options(axis),
+            step=self.options(axis).get("step"),
+            order=order,
+        )
+
+    def _points(self, condition: Column) -> Points:
+        places = {"x": "x1", "y": "y1", "x1": "x1", "y1": "y1", "x2": "x2", "y2": "y2"}
+        drawn = {places[name]: self._checked(name, value) for name, value in self.channels.items() if name in places}
+        for end in drawn.keys() & {"x2", "y2"}:
+            self._refuse(end, unless=isinstance(self.table.schema[drawn[end]].dataType, NumericType))
+        colours = self._columns_of("stroke", "fill")
+        self._refuse("fill", unless=len(set(colours)) <= 1)
+        self._refuse_others(*places, "z", "stroke", "fill", "sort", "title", "channels")
+        tips = {label: self._checked(label, column) for label, column in self.options("channels").items()}
+        return Points(
+            self.number,
+            self.name,
+            condition,
+            self.mark,
+            channels=drawn | {"stroke": column for column in colours},
+            series=self._checked("z", self.channels["z"]) if "z" in self.channels else self._implied_series(colours),
+            sort=self._checked("sort", self.channels["sort"]) if "sort" in self.channels else None,
+            tips=tips | {"title": column for column in self._columns_of("title")},
+        )
+
+    def _implied_series(self, colours: list[str]) -> str | None:
+        """Lines of different colours are different series. Other marks stand alone, and go by their title."""
+        return next(iter(colours if self.mark.startswith("line") else self._columns_of("title")), None)
 
-    def options(self, axis: str) -> Mapping[str, Any]:
-        channel = self.channels.get(axis)
-        return channel if isinstance(channel, Mapping) else {}
+    def _columns_of(self, *channels: str) -> list[str]:
+        """The columns that some channels name. Any other text there is a constant, such as a colour."""
+        return [self.channels[channel] for channel in channels if self.channels.get(channel) in self.table.columns]
 
-    def column(self, axis: str) -> str:
-        name = self.options(axis).get("bin", self.channels.get(axis))
-        if not isinstance(name, str):
-            raise ValueError(f"The {axis} channel of chart {self.number} names no column.")
-        return name
+    def _checked(self, channel: str, column: Any) -> str:
+        if column not in self.table.columns:
+            raise ValueError(f"The {channel} channel of chart {self.number} names no column of {self.source}: {column}")
+        return column
+
+    def _refuse(self, channel: str, *, unless: bool) -> None:
+        if not unless:
+            value = self.channels.get(channel)
+            raise ValueError(f"The {channel} channel of chart {self.number} is not supported: {value}")
+
+    def _refuse_others(self, *served: str) -> None:
+        for channel in self.channels.keys() - {*served}:
+            self._refuse(channel, unless=not self._columns_of(channel) and not self.options(channel))
+        for channel in ("z", "fill", "stroke", "title"):
+            self._refuse(channel, unless=not self.options(channel))
 
 
 @dataclass(frozen=True)
@@ -68,15 +138,18 @@ class Control:
     selection: str
     initial: Any
 
-    def predicate(self, choices: Mapping[str, Any]) -> Selection:
+    def predicate(self, choices: Mapping[str, Any], table: DataFrame) -> Selection:
         choice = choices.get(self.column, self.initial)
         if choice is None:
             return None
-        if self.kind.startswith("interval"):
-            return within(self.column, choice)
         if self.kind == "search":
             return mentions([self.column], choice)
-        return one_of(self.column, choice if isinstance(choice, list | tuple) else [choice])
+        values = list(choice) if isinstance(choice, list | tuple) else [choice]
+        if self.kind in ("intervalX", "intervalY", "slider"):
+            return within(self.column, values[:1] + values[-1:])
+        if isinstance(table.schema[self.column].dataType, ArrayType) and values:
+            return F.arrays_overlap(self.column, F.lit(values))
+        return one_of(self.column, values)
 
 
 class Dashboard:
@@ -93,76 +166,65 @@ class Dashboard:
         uncontrolled = set(self._choices) - {control.column for control in self.controls}
         if uncontrolled:
             raise ValueError(f"No control selects on {', '.join(sorted(uncontrolled))}.")
-
-    def counts(self) -> DataFrame:
-        """``chart``, ``field``, ``value``, ``bin_width`` and ``n`` for all counting charts and menus.
-
-        The charts of one table share a scan, plus one more if bin widths have to be chosen.
-        """
-        by_table: dict[str, list[Chart]] = {}
-        for chart in self.charts:
-            if chart.counted_axis:
-                by_table.setdefault(chart.table, []).append(chart)
-        if not by_table:
-            raise ValueError("No chart of the dashboard counts rows.")
-        return reduce(DataFrame.union, (self._count_table(*item) for item in by_table.items()))
-
-    def rows(self, number: int) -> DataFrame:
-        """The filtered rows of one chart, with only the columns that it draws."""
-        chart = self.charts[number - 1]
-        table = self._spark.table(chart.table)
-        drawn = set(_texts(chart.channels))
-        return table.where(self._condition(chart)).select(*(name for name in table.columns if name in drawn))
+        if not self.charts:
+            raise ValueError("The description has no chart.")
+        requests = [chart.request(self._condition(chart)) for chart in self.charts]
+        self.bars = [request for request in requests if isinstance(request, Bars)]
+        self.points = [request for request in requests if isinstance(request, Points)]
+
+    def data(self) -> DataFrame:
+        """The rows of every chart, with the columns of ``bar_rows``, of ``point_rows``, or of both if need be."""
+        by_source: dict[str, list[Bars]] = {}
+        for bars in self.bars:
+            by_source.setdefault(self.charts[bars.chart - 1].source, []).append(bars)
+        parts = [bar_rows(self._spark.table(source), charts) for source, charts in by_source.items()]
+        parts += [point_rows(self.charts[points.chart - 1].table, points) for points in self.points]
+        return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
     def _add_plot(self, panel: int, plot: Mapping) -> None:
         chart = None
         for item in plot["plot"]:
             if isinstance(item.get("data"), Mapping):
-                channels = {name: value for name, value in item.items() if name not in ("mark", "data")}
-                chart = self._add_chart(panel, item["data"], channels)
+                chart = self._add_chart(plot.get("name"), panel, item)
             elif "as" in item:
                 kind = item.get("select")
                 if kind not in _PLOT_CONTROLS or chart is None:
                     raise ValueError(f"A plot's control must be one of {_PLOT_CONTROLS} and follow a mark: {item}")
-                column = chart.column(axis=kind[-1].lower())
+                column = chart.column(kind[-1].lower())
                 self.controls.append(Control(panel, kind, column, item["as"], item.get("value")))
+            elif "mark" in item:
+                raise ValueError(f"A mark must name the table that it draws: {item}")
 
     def _add_input(self, panel: int, widget: Mapping) -> None:
         if widget["input"] not in _INPUT_CONTROLS:
             raise ValueError(f"An input must be one of {_INPUT_CONTROLS}: {widget}")
-        if widget["input"] == "menu":
-            self._add_chart(panel, widget, {"x": widget["column"], "y": {"count": None}})
+        if widget["input"] == "menu" and "from" in widget:
+            self._add_chart(widget.get("name"), panel, {"data": widget, "x": widget["column"], "y": {"count": None}})
         self.controls.append(Control(panel, widget["input"], widget["column"], widget["as"], widget.get("value")))
 
-    def _add_chart(self, panel: int, data: Mapping, channels: Mapping[str, Any]) -> Chart:
-        self.charts.append(Chart(len(self.charts) + 1, panel, data["from"], data.get("filterBy"), channels))
+    def _add_chart(self, name: str | None, panel: int, item: Mapping) -> Chart:
+        number, channels = len(self.charts) + 1, dict(item)
+        mark, data = channels.pop("mark", "barY"), channels.pop("data")
+        if mark not in _MARKS:
+            raise ValueError(f"The mark of chart {number} is not supported: {mark}. Use one of {_MARKS}.")
+        table = self._spark.table(data["from"])
+        self.charts.append(Chart(number, name, panel, mark, data["from"], table, data.get("filterBy"), channels))
         return self.charts[-1]
 
     def _condition(self, chart: Chart) -> Column:
-        rule = self._selections.get(chart.filter_by, {})
-        included = rule.get("include", [])
-        sources = {chart.filter_by, *([included] if isinstance(included, str) else included)}
-        exempt_panel = chart.panel if rule.get("select") == "crossfilter" else None
-        combine = any_of if rule.get("select") == "union" else all_of
-        return combine(
-            control.predicate(self._choices)
+        sources, pending = set(), [chart.filter_by]
+        while pending:
+            sources.add(selection := pending.pop())
+            included = self._selections.get(selection, {}).get("include", [])
+            pending += {*([included] if isinstance(included, str) else included)} - sources
+        rule = self._selections.get(chart.filter_by, {}).get("select")
+        exempt_panel = chart.panel if rule == "crossfilter" else None
+        return (any_of if rule == "union" else all_of)(
+            control.predicate(self._choices, chart.table)
             for control in self.controls
             if control.selection in sources and control.panel != exempt_panel
         )
 
-    def _count_table(self, name: str, charts: list[Chart]) -> DataFrame:
-        table = self._spark.table(name)
-        widths = _bin_widths(table, charts)
-        facets, labels = [], []
-        for chart in charts:
-            field, width = chart.column(chart.counted_axis), widths.get(chart.number)
-            value = bin_start(table[field], width) if width else table[field]
-            facets.append(Facet(str(chart.number), value, self._condition(chart)))
-            label = F.struct(F.lit(field).alias("field"), F.lit(width).cast("double").alias("bin_width"))
-            labels += [F.lit(str(chart.number)), label]
-        counts = facet_counts(table, facets).withColumn("label", F.create_map(*labels)[F.col("facet")])
-        return counts.selectExpr("int(facet) AS chart", "label.field", "value", "label.bin_width", "n")
-
 
 def read_description(text: str, values: Mapping[str, Any] | None = None) -> Mapping:
     """A description from JSON text, or YAML if PyYAML is installed, with ``{{name}}`` standing for a value."""
@@ -182,23 +244,3 @@ def _panels(node: Mapping) -> Iterator[Mapping]:
         yield node
     for child in (*node.get("vconcat", ()), *node.get("hconcat", ())):
         yield from _panels(child)
-
-
-def _texts(value: Any) -> Iterator[str]:
-    if isinstance(value, str):
-        yield value
-    elif isinstance(value, Mapping):
-        for inner in value.values():
-            yield from _texts(inner)
-
-
-def _bin_widths(table: DataFrame, charts: list[Chart]) -> dict[int, float]:
-    """Per binned chart, its ``step`` or else a width that suits the unfiltered range of its column."""
-    binned = {chart.number: axis for chart in charts if "bin" in (axis := chart.options(chart.counted_axis))}
-    unsized = sorted({axis["bin"] for axis in binned.values() if "step" not in axis})
-    ranges = table.select(*(F.array(F.min(name), F.max(name)) for name in unsized)).first() if unsized else ()
-    tidy = {
-        name: tidy_bin_width(low, high, whole=isinstance(table.schema[name].dataType, IntegralType))
-        for name, (low, high) in zip(unsized, ranges)
-    }
-    return {number: axis.get("step") or tidy[axis["bin"]] for number, axis in binned.items()}

@@ -10,6 +10,7 @@ from seasonlake.operators import kept
 from seasonlake.operators.dashboard import Dashboard
 from seasonlake.sources import catalog
 from seasonlake.sources.lake import Lake
+from seasonlake.sources.scripts import run_script
 
 AWARD_BY_COUNTRY = """
     SELECT award.year, team.country, count(*) AS award_rows, count(DISTINCT team.key) AS teams
@@ -25,6 +26,30 @@ AWARD_BY_COUNTRY_PARAMETERS = {
     "award_name": "Jury's Pick",
 }
 
+SCORES_BY_LABEL = """
+    DROP TABLE IF EXISTS scratch.type_labels;
+    CREATE TABLE scratch.type_labels (id INT, label STRING) USING parquet;
+    INSERT INTO scratch.type_labels
+    VALUES (0, 'Regional'), (1, 'District'), (2, 'District CMP'), (3, 'CMP Division'), (4, 'CMP Finals');
+
+    -- A known id keeps its label; only new ones are added.
+    INSERT INTO scratch.type_labels
+    SELECT * FROM VALUES (4, 'Finals; again'), (5, 'District Championship Division') AS offered (id, label)
+    ANTI JOIN scratch.type_labels USING (id);
+
+    CREATE OR REPLACE TEMPORARY VIEW IDENTIFIER(:result) AS
+    SELECT game.*, kind.label
+    FROM lake_matches AS game
+    JOIN lake_events AS event ON event.key = game.event_key
+    JOIN scratch.type_labels AS kind ON kind.id = event.event_type
+    WHERE game.red_score >= 0 AND game.blue_score >= 0;
+    CACHE LAZY TABLE IDENTIFIER(:result);
+
+    SELECT year, label, count(*) AS match_rows, avg(greatest(red_score, blue_score)) AS avg_score
+    FROM IDENTIFIER(:result)
+    GROUP BY year, label;
+"""
+
 MATCH_MARGINS = """
     SELECT game.year, game.comp_level, kind.label AS event_type,
            greatest(game.red_score, game.blue_score) AS score, abs(game.red_score - game.blue_score) AS margin
@@ -71,6 +96,16 @@ def sql_parameterized(
     return catalog.run_sql(spark, statement, parameters)
 
 
+def sql_script(
+    spark: SparkSession, root: str, *, script: str = SCORES_BY_LABEL, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run SQL statements in order and return the last one's rows; by default, scores under labels of one's own."""
+    if parameters is None and script == SCORES_BY_LABEL:
+        parameters = {"result": "scores"}
+    catalog.attach(Lake(spark, root))
+    return run_script(spark, script, parameters)
+
+
 def chart_spec_queries(
     spark: SparkSession,
     root: str,
@@ -81,10 +116,12 @@ def chart_spec_queries(
     choices: Mapping[str, Any] | None = None,
     name: str = "chart_rows",
 ) -> DataFrame:
-    """The binned, filtered counts that each chart of a described dashboard needs.
+    """The binned, filtered counts, or else the points, that each chart of a described dashboard needs.
 
-    The result of ``statement`` is kept as ``name``. Charts can read it or any ``lake_`` view, and
-    ``choices`` sets the dashboard's controls by column.
+    ``statement`` may be a script, and its last result is kept as ``name``. Charts can read that, whatever the script
+    has made, or any ``lake_`` view. ``choices`` sets the dashboard's controls by column.
     """
-    kept.keep(sql_parameterized(spark, root, statement=statement, parameters=parameters), name)
-    return Dashboard(spark, description, choices).counts()
+    result = sql_script(spark, root, script=statement, parameters=parameters)
+    if result.columns:
+        kept.keep(result, name)
+    return Dashboard(spark, description, choices).data()

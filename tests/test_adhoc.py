@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seasonlake.operators.dashboard import Dashboard, read_description
 from seasonlake.plans import adhoc
 from seasonlake.schemas import MATCHES, STORED_TABLES
-from seasonlake.sources import catalog
+from seasonlake.sources import catalog, scripts
 from tests.builders import event, match, read_export, team
 from tests.compare import assert_rows
 
@@ -87,14 +87,14 @@ def dashboard(spark):
     ],
 )
 def test_selections_combine_by_their_rule(dashboard, rule, scores, levels):
-    counts = dashboard({"select": rule}, score=(20, 30), level="qm").counts()
+    counts = dashboard({"select": rule}, score=(20, 30), level="qm").data()
     by_chart = enumerate([{"2025": 1, "2026": 3}, scores, levels], start=1)
     expected = [(chart, value, n) for chart, values in by_chart for value, n in values.items()]
     assert_rows(counts.select("chart", "value", "n"), expected)
 
 
 def test_bin_widths_suit_the_unfiltered_column(dashboard):
-    counts = dashboard({"select": "crossfilter"}, counting_plot({"bin": "share"}, "intervalX")).counts()
+    counts = dashboard({"select": "crossfilter"}, counting_plot({"bin": "share"}, "intervalX")).data()
     shares = counts.where("field = 'share'").select("value", "bin_width")
     assert_rows(shares, [("0.25", 0.05), ("0.5", 0.05), ("1.0", 0.05)])
 
@@ -103,9 +103,9 @@ def test_a_line_chart_gets_its_columns_under_included_selections(dashboard):
     line = {"mark": "line", "data": {"from": "games", "filterBy": "$all"}, "x": "score", "y": "year", "stroke": "red"}
     search = {"input": "search", "column": "level", "as": "$typed"}
     charts = dashboard({"include": ["$typed"]}, {"plot": [line]}, search, year=None, level="q")
-    assert_rows(charts.rows(4), [])
+    assert_rows(charts.data().where("chart = 4"), [])
     charts = dashboard({"include": ["$typed"]}, {"plot": [line]}, search, year=None, level="qm")
-    assert_rows(charts.rows(4), [(2025, 5), (2026, 15)])
+    assert_rows(charts.data().where("chart = 4").select("point", "y1", "x1"), [(1, 2025.0, 5.0), (2, 2026.0, 15.0)])
 
 
 @pytest.mark.parametrize("text", ['{"from": "{{view}}", "value": {{year}}}', "from: '{{view}}'\nvalue: {{year}}"])
@@ -118,3 +118,67 @@ def test_mistakes_in_a_dashboard_are_reported(dashboard):
         dashboard({}, share=(0, 1))
     with pytest.raises(ValueError, match="lasso"):
         dashboard({}, counting_plot("level", "lasso"))
+
+
+def described(*marks: dict) -> dict:
+    return {"vconcat": [{"plot": [{"data": {"from": "few"}, **mark}]} for mark in marks]}
+
+
+@pytest.fixture
+def charts_of(spark, export):
+    """Serves a description over three matches, which a script of two statements sets up."""
+    root = export(matches=[match("2026a_qm1"), match("2025a_qm2", red_score=20), match("2026a_f1", red_score=40)]).root
+    script = "DROP VIEW IF EXISTS few; CREATE TEMPORARY VIEW few AS SELECT * FROM lake_matches"
+    return lambda *marks: adhoc.chart_spec_queries(spark, root, statement=script, description=described(*marks))
+
+
+def test_every_described_chart_gets_its_data(charts_of):
+    data = charts_of(
+        {"mark": "barY", "x": "comp_level", "y": {"count": None}, "fill": "year", "sort": {"x": "-y"}},
+        {"mark": "line", "x": "red_score", "y": "comp_level", "stroke": "year", "title": "key"},
+        {"mark": "barX", "y": "comp_level", "x": {"avg": "red_score"}, "fill": "teal", "sort": {"y": "x"}},
+    )
+    bars = [
+        (1, "qm", "2025", 1.0, 2.0, 1),
+        (1, "qm", "2026", 1.0, 2.0, 1),
+        (1, "f", "2026", 1.0, 1.0, 2),
+        (3, "qm", None, 15.0, 15.0, 1),
+        (3, "f", None, 40.0, 40.0, 2),
+    ]
+    assert_rows(data.where("chart <> 2").select("chart", "value", "stack", "measure", "height", "position"), bars)
+    points = [
+        ("2025", 1, 20.0, "qm", "2025a_qm2"),
+        ("2026", 1, 10.0, "qm", "2026a_qm1"),
+        ("2026", 2, 40.0, "f", "2026a_f1"),
+    ]
+    title = F.get_json_object("tips", "$.title")
+    assert_rows(data.where("chart = 2").select("series", "point", "x1", "y_label", title), points)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [{"mark": "hexbin"}, {"y": {"median": "red_score"}}, {"fx": "year"}, {"x": "nowhere"}, {"sort": {"x": "-fill"}}],
+    ids=str,
+)
+def test_a_mark_or_channel_that_cannot_be_served_is_an_error(charts_of, change):
+    with pytest.raises(ValueError, match=f"The {next(iter(change))} (channel )?of chart 1"):
+        charts_of({"mark": "barY", "x": "comp_level", "y": {"count": None}} | change)
+
+
+def test_semicolons_in_quotes_and_comments_end_no_statement():
+    statements = ["SELECT 'a;\\';', \"b;\" AS `c;`, r'\\' -- d;\n, 1", "/* e; /* f; */ g; */ SELECT 2"]
+    assert list(scripts.split_statements(";\n".join(statements) + ";; -- the end;")) == statements
+
+
+def test_a_script_can_be_run_again_and_leaves_its_results_for_later_sql(spark, export):
+    root = export(matches=[match("2026a_qm1")], events=[event("2026a", event_type=4)]).root
+    for _ in range(2):
+        assert_rows(adhoc.sql_script(spark, root, parameters={"result": "mine"}), [(2026, "CMP Finals", 1, 10.0)])
+    assert (spark.table("mine").count(), spark.table("scratch.type_labels").count()) == (1, 6)
+
+
+def test_a_script_stops_at_the_statement_that_fails(spark):
+    script = "SELECT 1; SELECT raise_error('no luck'); CREATE TEMPORARY VIEW unreached AS SELECT 1"
+    with pytest.raises(scripts.ScriptError, match="Statement 2 of 3 failed.*no luck"):
+        scripts.run_script(spark, script)
+    assert not spark.catalog.tableExists("unreached")

@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql
 
 _EXAMPLES = {
     adhoc.sql_parameterized: adhoc_sql.AWARD_BY_COUNTRY,
+    adhoc.sql_script: adhoc_sql.SCORES_BY_LABEL,
     adhoc.chart_spec_queries: adhoc_sql.MATCH_MARGINS_DASHBOARD,
 }
 
@@ -66,6 +67,7 @@ def test_only_queries_with_tests_of_their_own_lack_sql():
         "predict_final_score",
         "predict_match_winner",
         "publish_catalog",
+        "qualification_odds",
         "season_team_circuits",
         "team_elo_ratings",
         "team_score_contribution",

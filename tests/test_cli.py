@@ -53,7 +53,7 @@ def test_own_chart(output_of, tmp_path):
     description = tmp_path / "chart.json"
     description.write_text(json.dumps({"plot": [bars, {"select": "toggleX", "as": "$pick"}]}))
     counts = output_of("chart", "SELECT * FROM lake_matches", str(description), "--choose", 'comp_level=["f"]')
-    assert_rows(counts, [(1, "comp_level", "f", None, 1)])
+    assert_rows(counts, [(1, None, "comp_level", "f", None, None, 1, 1.0, 1.0, None)])
 
 
 @pytest.mark.parametrize(("job", "rows"), [("match-upsert", 2), ("award-refresh", 1), ("score-counts", 2)])

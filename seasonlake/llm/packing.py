@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seasonlake.cluster import save_measured
+from seasonlake.cluster import materialize, save_measured
 from seasonlake.llm.arrays import binary_array, flat_bytes, limit_batches, offsets_of, ranges, slices
 from seasonlake.llm.inputs import text_or_empty, tokenizer_file
 
@@ -69,29 +69,30 @@ def pack(pieces: DataFrame, *, capacity: int = 4096, shard_pieces: int = 50_000)
     A ``length`` that is null or not between 1 and ``capacity`` is an error. No pieces give no rows.
     """
     limit_batches(pieces.sparkSession)
-    saved = save_measured(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
+    numbered = pieces.drop("sequence_id", "offset").selectExpr("monotonically_increasing_id() number", "struct(*) row")
+    saved = save_measured(numbered, materialize)
     shards = max(1, math.ceil(saved.count / shard_pieces))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
         for batch in batches:
             places = np.empty((2, batch.num_rows), np.int64)
-            lengths = batch["row"].field("length").to_pylist()
-            for index, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), lengths)):
+            for index, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), batch["length"].to_pylist())):
                 if shard != current:
                     current, bins = shard, OpenBins(capacity)
-                number, offset = bins.place(length)
-                places[:, index] = number * shards + shard, offset
-            yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
-
-    schema = saved.rows.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
-    return (
-        saved.rows.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(shards)))
+                sequence, offset = bins.place(length)
+                places[:, index] = sequence * shards + shard, offset
+            yield pa.record_batch({"number": batch["number"], "sequence_id": places[0], "offset": places[1]})
+
+    # Only the lengths are sorted and planned. The ids wait in the saved table.
+    plan = (
+        saved.rows.select("number", "row.doc_id", "row.piece", "row.length")
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
         .repartition(shards, "shard")
-        .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
-        .mapInArrow(place, schema)
-        .select("row.*", "sequence_id", "offset")
+        .sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece")
+        .mapInArrow(place, "number long, sequence_id long, offset long")
     )
+    return saved.rows.join(save_measured(plan).for_join(), "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

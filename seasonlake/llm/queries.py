@@ -61,10 +61,10 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root)
     found = secret_scan.scan(docs, secret_scan.fit_tagger(docs))
     base = F.filter("secrets", lambda span: span["kind"] != secret_scan.TAGGED)
-    counts = (f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in secret_scan.BASE_PATTERNS)
+    count = "bigint(size(filter(secrets, span -> span.kind = '{0}'))) AS n_{0}"
     return found.select(
         "doc_id",
-        *map(F.expr, counts),
+        *(F.expr(count.format(kind)) for kind in secret_scan.BASE_PATTERNS),
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
     )
@@ -91,4 +91,4 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -25,7 +25,15 @@ _PLAIN_NAMES = "id name user host version path url date title request_id encodin
 # Beginnings that well-known services give their keys.
 _KEY_PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_")
 
-_SETTINGS = ("{name} = {}", "{name}={}", '{name} = "{}"', "{name}: {}", '"{name}": "{}",', "{name} => '{}'", "--{name} {}")
+_SETTINGS = (
+    "{name} = {}",
+    "{name}={}",
+    '{name} = "{}"',
+    "{name}: {}",
+    '"{name}": "{}",',
+    "{name} => '{}'",
+    "--{name} {}",
+)
 _MENTIONS = ("the {name} is {}", "Authorization: Bearer {}", "https://{word}:{}@{word}.example.org/")
 _PLACEHOLDERS = ("None", "null", "true", "${{{name}}}", "<{word}>", "****", "{word}")
 

@@ -32,7 +32,8 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> Crf:
     tags = np.full(len(token_starts), _OUTSIDE)
     for base, (_, spans) in zip(chars_before[tokens.offsets], examples):
         for start, end in spans:
-            first, beyond = np.searchsorted(token_ends, base + start, "right"), np.searchsorted(token_starts, base + end)
+            first = np.searchsorted(token_ends, base + start, "right")
+            beyond = np.searchsorted(token_starts, base + end)
             tags[first:beyond] = np.where(np.arange(beyond - first), _INSIDE, _BEGIN)
     return Crf.fit(tokens.features(), tokens.per_text, tags, tag_count=3, feature_count=1 << _FEATURE_BITS)
 

@@ -59,7 +59,8 @@ def test_a_crowd_of_equal_vectors_is_spread_over_shards_and_ties_go_to_smaller_i
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, [0.0, 1.0])]
+    rows = [*enumerate(unusable, 10), (None, [9.0, 9.0])]
+    rows += [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, [0.0, 1.0])]
     vectors = with_clashes(frame(spark, rows))
     expected = [(1, 1, 3, 2.0), (1, 2, 2, -3.0), (2, 1, 3, 0.0), (2, 2, 1, -3.0), (3, 1, 1, 2.0), (3, 2, 2, 0.0)]
     assert_rows(neighbours.nearest_neighbours(vectors, vectors, 20), expected)
@@ -67,7 +68,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     none, one = frame(spark, []), frame(spark, [(1, [1.0])])
-    assert neighbours.nearest_neighbours(none, one, 3).isEmpty() and neighbours.nearest_neighbours(one, none, 3).isEmpty()
+    assert neighbours.nearest_neighbours(none, one, 3).isEmpty()
+    assert neighbours.nearest_neighbours(one, none, 3).isEmpty()
 
 
 def test_the_sample_is_searched_with_the_promised_recall(spark, sample_root):

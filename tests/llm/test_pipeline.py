@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes, w
 def test_each_stage_does_its_part_and_leaves_the_rest_alone(spark):
     passage, original, own = prose(100, 60), prose(101, 400), prose(102, 200)
     clean = [(seed, prose(seed, 150)) for seed in range(5)]
-    clean += [(10, original), (11, prose(103, 200) + passage), (12, prose(104, 30_000)), (None, prose(105, 90)), clean[0]]
+    clean += [(10, original), (11, prose(103, 200) + passage), (12, prose(104, 30_000))]
+    clean += [(None, prose(105, 90)), clean[0]]
     junk = [*enumerate(ODD_TEXTS, 50), (60, "buy now " * 100), (61, prose(106, 100).replace(" ", " $$ "))]
     copies = [(20, original), (21, original + " and more")]
     quoting, leaking = (30, f"{own}!{passage}"), (31, f"{prose(107, 100)} token = 'Zk29fj3LqP0x'")

@@ -38,7 +38,8 @@ def test_odd_rows_are_measured_as_by_hand(spark):
 def test_thresholds_follow_the_source_and_small_groups_follow_their_language(spark, as_if_huge):
     good = [(seed, prose(seed, 120), "en", "news") for seed in range(40)]
     good += [(seed, with_symbols(seed), None, None) for seed in range(100, 135)]
-    good += [(200, with_symbols(200), None, "rare"), (201, prose(201, 120), "en", "rare"), (None, *good[0][1:]), good[1]]
+    good += [(200, with_symbols(200), None, "rare"), (201, prose(201, 120), "en", "rare")]
+    good += [(None, *good[0][1:]), good[1]]
     junk = [(300, with_symbols(300), "en", "news")] * 20
     junk += [(301, with_symbols(301), "en", "rare"), (0, None, "en", "news"), (None, "short", "xx", None)]
     docs = with_clashes(documents(spark, good + junk))

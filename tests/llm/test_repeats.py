@@ -38,7 +38,8 @@ def odd_corpus():
     left, right = "0123456789" * 3, "abcdefghij" * 3
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base, *(edited(base, seed, 0.05) for seed in range(12))]
     texts += [prose(seed, 9) + passage + prose(-seed, 9) for seed in range(10, 50)]
-    texts += [left, right, left + right, "q" * 49, "q" * 50, "q" * 51, "q" * 3000, "ab" * 900, "ba" * 40, prose(3, 30) * 2]
+    texts += [left, right, left + right, "q" * 49, "q" * 50, "q" * 51, "q" * 3000]
+    texts += ["ab" * 900, "ba" * 40, prose(3, 30) * 2]
     long = prose(4, 15_000)
     rows = [(number - 5, text) for number, text in enumerate([*texts, long, long[40_000:] + long[:777]])]
     rows += [(200, prose(5, 40)), (200, prose(5, 40)), (None, base), (None, prose(6, 40)), (None, prose(6, 40))]

@@ -76,7 +76,7 @@ def test_the_model_adds_what_the_patterns_miss_and_spares_look_alikes(spark, tag
         "https://admin:k3Jq9ZpL1xW7@db.example.org/": "https://admin:[SECRET]@db.example.org/",
         f"é token = '{HEX}' é": "é token = '[SECRET]' é",
     }
-    harmless = "see 123e4567-e89b-42d3-a456-426614174000 or 10.0.12.7, a token bucket, 4111222233334444, jo.7@m.example.com"
+    harmless = "123e4567-e89b-42d3-a456-426614174000, 10.0.12.7, a token bucket, 4111222233334444, jo.7@m.example.com"
     lines[harmless] = harmless
     around = prose(500, 40) + " {} " + prose(501, 40)
     rows = [*enumerate(map(around.format, lines)), (None, None), (None, ""), (9, prose(7, 100_000))]

@@ -52,7 +52,8 @@ def test_odd_sections_are_clipped_and_every_row_is_counted(spark):
 def test_a_token_across_two_fields_is_counted_once(spark):
     docs = spark.createDataFrame([(1, "Hel", None, "lo world")], "doc_id long, title string, note string, text string")
     counts = token_counts.count_by_field(docs, ["title", "note", "text"], separator="", rule="proportional")
-    assert_rows(counts.select("name", "n_tokens", "n_crossing"), [("title", 0.6, 1), ("note", 0.0, 0), ("text", 1.4, 1)])
+    expected = [("title", 0.6, 1), ("note", 0.0, 0), ("text", 1.4, 1)]
+    assert_rows(counts.select("name", "n_tokens", "n_crossing"), expected)
 
 
 def test_the_outline_is_the_first_sentence_the_last_line_and_the_rest(spark):

@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where that costs the following aggregation one more shuffle.
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the following aggregation one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # A response body can exceed 100 KB, so the default batch of 4096 rows would take too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Dashboards repeat the same few dozen plans, whose generated code outgrows the default cache of 100.
@@ -28,3 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the one setting that skewed joins need, unless it has made a choice."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")

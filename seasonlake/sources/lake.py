@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from seasonlake.cluster import map_concurrently, shared_folder
 from seasonlake.operators.evolution import common_schema, common_type, conform, union_evolving
 from seasonlake.schemas import Table
+from seasonlake.session import split_hot_join_keys
 from seasonlake.sources import files
 
 # Bounds every file, and with it every row group.
@@ -40,6 +41,9 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        split_hot_join_keys(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared scratch space."""

@@ -1,4 +1,4 @@
-"""Where the corpus tables and the tokenizer files are, and how a document's text is read."""
+"""Reading the corpus: its tables, its tokenizer files, a document's text, and samples to fit models on."""
 
 import os
 
@@ -23,3 +23,8 @@ def text_or_empty(column: str = "text") -> Column:
 def bytes_or_empty(column: str = "text") -> Column:
     """The text's bytes as they are stored, and none in place of null."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+
+
+def bounded_sample(rows: DataFrame, draw: Column, size: int, total: int) -> DataFrame:
+    """At most ``size`` of ``total`` rows, chosen by a hash. A filter first thins them, however many tasks there are."""
+    return rows.where(F.pmod(draw, F.lit(max(total, 1))) < 2 * size).orderBy(draw).limit(size)

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seasonlake.cluster import materialize, save_measured
+from seasonlake.cluster import Measured, materialize, save_measured
 from seasonlake.llm.arrays import binary_array, changes, list_array, offsets_of, ranges, sliced_udf, struct_array
+from seasonlake.llm.inputs import bounded_sample
 from seasonlake.llm.kmeans_tree import KMeansTree
 
 # A task scores one block of queries against one shard of rows.
@@ -26,6 +27,7 @@ BLOCK_QUERIES = 2048
 
 _LEAST_SAMPLE_PER_LEAF = 8
 _WIDENING = 1.1
+_ROUTES = "array<struct<shard: long, leaves: array<int>>>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaf": pa.int32()})
 
 
@@ -67,7 +69,7 @@ def build_index(
     """Fit a tree on at most ``sample_rows`` rows, with leaves of ``leaf_rows`` if those allow, and file every row."""
     usable = save_measured(_usable(vectors), dimensions=F.expr("nvl(max(size(embedding)), 1)"))
     dimensions = usable.metrics["dimensions"]
-    sample = _matrix(_sample(usable.rows, sample_rows, seed).toArrow()["embedding"].combine_chunks(), dimensions)
+    sample = _matrix(_sample(usable, sample_rows, seed).toArrow()["embedding"].combine_chunks(), dimensions)
     leaf_size = max(_LEAST_SAMPLE_PER_LEAF, leaf_rows * len(sample) // max(usable.count, 1))
     tree = KMeansTree.fit(sample, leaf_size=leaf_size, branching=branching, seed=seed)
 
@@ -86,9 +88,9 @@ def calibrate(
 
     Their true neighbours come from scoring them against all rows.
     """
-    sample = save_measured(_sample(_usable(queries), sample_queries, seed)).rows
+    sample = save_measured(_sample(save_measured(_usable(queries)), sample_queries, seed))
     truth = _search(index, sample, k, len(index.leaf_sizes)).groupBy("query_id").agg(F.collect_list("leaf"))
-    true_leaves, probes = dict(truth.collect()), sample.toArrow()
+    true_leaves, probes = dict(truth.collect()), sample.rows.toArrow()
     vectors = _matrix(probes["embedding"].combine_chunks(), index.dimensions)
     places = []
     for query_id, vector in zip(probes["vec_id"].to_pylist(), vectors):
@@ -105,17 +107,14 @@ def calibrate(
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """``nearest_neighbours`` in an index. A query visits ``visits`` leaves, and more until they hold ``k`` others."""
-    return _search(index, _usable(queries), k, visits).drop("leaf")
+    return _search(index, save_measured(_usable(queries)), k, visits).drop("leaf")
 
 
-def _search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
-    saved = save_measured(queries)
-    blocks = max(1, math.ceil(saved.count / BLOCK_QUERIES))
+def _search(index: VectorIndex, queries: Measured, k: int, visits: int) -> DataFrame:
+    blocks = max(1, math.ceil(queries.count / BLOCK_QUERIES))
     layout = _Layout(index.tree, index.leaf_sizes, index.dimensions, SHARD_ROWS)
-    routes = sliced_udf(
-        queries.sparkSession, partial(layout.routes, visits, k + 1), "array<struct<shard: long, leaves: array<int>>>"
-    )
-    visitors = saved.rows.select(
+    routes = sliced_udf(index.rows.sparkSession, partial(layout.routes, visits, k + 1), _ROUTES)
+    visitors = queries.rows.select(
         "*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.inline_outer(routes("embedding"))
     )
     residents = (

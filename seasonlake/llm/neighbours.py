@@ -223,8 +223,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(rows: DataFrame, count: int, seed: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(count)
+def _sample(saved: Measured, size: int, seed: int) -> DataFrame:
+    return bounded_sample(saved.rows, F.xxhash64(F.lit(seed), "vec_id"), size, saved.count)
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.cluster import checkpoint, save_measured
-from seasonlake.llm.arrays import changes, offsets_of, sliced_udf
+from seasonlake.llm.arrays import changes, list_array, offsets_of, sliced_udf
 from seasonlake.llm.inputs import text_or_empty
 from seasonlake.llm.minhash import SKETCH, MinHash
 from seasonlake.operators.graphs import connected_components
@@ -56,9 +56,9 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     if unsettled.count:
         merged = _components(_remaining_links(unsettled.rows, classes, sets, minhash)).toDF("component", "merged")
         # A document without a link so far is a component of its own, under its id.
-        labels = labels.join(merged, "component", "full").selectExpr(
-            "nvl(doc_id, component) AS doc_id", "nvl(merged, component) AS component"
-        )
+        newcomers = merged.selectExpr("component AS doc_id", "merged").join(labels, "doc_id", "left_anti")
+        labels = labels.join(merged, "component", "left").selectExpr("doc_id", "nvl(merged, component) AS component")
+        labels = labels.union(newcomers)
     names = labels.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return (
         sketches.join(labels.join(names, "component"), "doc_id", "left")
@@ -81,7 +81,7 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     """``band`` and ``doc_id`` wherever a band is shared, with the bucket's ``size`` and smallest id, its ``pivot``."""
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-    return banded.join(buckets.where("size > 1"), "band")
+    return banded.join(save_measured(buckets.where("size > 1")).for_join(), "band")
 
 
 def _pivot_links(members: DataFrame, classes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -111,7 +111,7 @@ def _unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels, "doc_id", "left")
         .selectExpr("band", "doc_id", "nvl(component, doc_id) AS component")
     )
-    buckets = (
+    buckets = save_measured(
         labelled.groupBy("band", "component")
         .count()
         .groupBy("band")
@@ -128,7 +128,7 @@ def _unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     is_straggler = (F.col("component") != F.col("largest")) | fits_one_tile
     outer = F.ceil(F.col("stragglers") / TILE_DOCS)
     inner = F.when(fits_one_tile, 0).otherwise(F.ceil(F.col("settled") / TILE_DOCS))
-    return labelled.join(buckets, "band").select(
+    return labelled.join(buckets.for_join(), "band").select(
         "band",
         "doc_id",
         "component",
@@ -156,10 +156,11 @@ def _remaining_links(unsettled: DataFrame, classes: DataFrame, sets: DataFrame,
         .join(placed, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles_to_meet") - 1)))
         .groupBy("band", F.least("tile", "other"), F.greatest("tile", "other"))
-        .agg(F.collect_list(F.struct(*placed.columns)).alias("members"))
+        .agg(F.collect_list(F.struct(*placed.columns, "tile")).alias("members"))
         .select("members")
-        .mapInArrow(partial(_cells_to_visit, minhash), "doc_id long, other long")
-        .distinct()
+        .mapInArrow(partial(_cells_to_visit, minhash), "doc_id long, cells array<long>")
+        .groupBy("doc_id")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("cells")))).alias("other"))
     )
     return (
         visits.join(placed, "doc_id")
@@ -171,28 +172,35 @@ def _remaining_links(unsettled: DataFrame, classes: DataFrame, sets: DataFrame,
 
 
 def _dealt(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), parts)
+    """One of some ranges of a hash. Tiles and cells are cut from the same hash, so a tile touches few cells."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("doc_id"), 33) * parts, 31)
 
 
-def _plausible(minhash: MinHash, components: np.ndarray, signatures: np.ndarray) -> np.ndarray:
-    return minhash.plausible(signatures.reshape(len(components), -1)) & (components[:, None] != components)
+def _plausible(minhash: MinHash, components: np.ndarray, signatures: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Which documents of different components may link: across two tiles or cells, or within a single one."""
+    across = parts[:, None] != parts
+    is_open = (components[:, None] != components) & (across if across.any() else True)
+    return minhash.plausible(signatures.reshape(len(components), -1)) & is_open
 
 
 def _cells_to_visit(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each member of a pair of tiles, the cells in which it has a plausible partner of another component."""
     for batch in batches:
-        doc_ids, components, signatures, cells = batch["members"].flatten().flatten()
-        signatures = signatures.flatten().to_numpy().reshape(len(doc_ids), -1)
-        doc_ids, components, cells = doc_ids.to_numpy(), components.to_numpy(), cells.to_numpy()
+        members = batch["members"].flatten()
+        signatures = members.field("signature").flatten().to_numpy().reshape(len(members), -1)
+        components, cells, tiles = (members.field(name).to_numpy() for name in ("component", "cell", "tile"))
         offsets, visitors, visited = offsets_of(batch["members"].value_lengths().to_numpy()), [], []
         for start, end in zip(offsets, offsets[1:]):
             rows = start + np.argsort(cells[start:end])
             firsts = np.flatnonzero(changes(cells[rows]))
-            plausible = _plausible(minhash, components[rows], signatures[rows])
+            plausible = _plausible(minhash, components[rows], signatures[rows], tiles[rows])
             member, cell = np.logical_or.reduceat(plausible, firsts, axis=1).nonzero()
-            visitors.append(doc_ids[rows[member]])
+            visitors.append(rows[member])
             visited.append(cells[rows[firsts[cell]]])
-        yield pa.record_batch({"doc_id": np.concatenate(visitors), "other": np.concatenate(visited)})
+        visitors = np.concatenate(visitors)
+        firsts = np.flatnonzero(changes(visitors))
+        by_member = list_array(np.append(firsts, len(visitors)), np.concatenate(visited))
+        yield pa.record_batch({"doc_id": members.field("doc_id").take(visitors[firsts]), "cells": by_member})
 
 
 def _link_cells(minhash: MinHash, rows: pa.Table) -> pa.Table:
@@ -201,9 +209,8 @@ def _link_cells(minhash: MinHash, rows: pa.Table) -> pa.Table:
     sets = rows["shingles"].combine_chunks()
     sizes, coded = sets.value_lengths().to_numpy().astype(np.int64), sets.flatten().dictionary_encode()
     shingles = np.split(coded.indices.to_numpy(), offsets_of(sizes)[1:-1])
-    candidates = np.triu(_plausible(minhash, components, rows["signature"].combine_chunks().flatten().to_numpy()))
-    if rows["low"][0] != rows["high"][0]:
-        candidates &= cells[:, None] != cells
+    signatures = rows["signature"].combine_chunks().flatten().to_numpy()
+    candidates = np.triu(_plausible(minhash, components, signatures, cells))
 
     links, is_own = [], np.zeros(len(coded.dictionary), bool)
     for row in np.flatnonzero(candidates.any(axis=1)):

@@ -48,8 +48,10 @@ def with_strings_marked(text: Column) -> Column:
 
 
 def is_array(text: Column) -> Column:
-    """Whether the text is a valid JSON array; false for null."""
-    return text.rlike(r"\A\s*\[") & is_well_formed(text)
+    """Whether the text is a valid JSON array; false for null. An array of objects takes only one scan."""
+    parsed = parse_exactly(text, "array<struct<>>")
+    holds_objects = F.exists(F.array(parsed), lambda once: exact_value(once, text).isNotNull())
+    return holds_objects | (text.rlike(r"\A\s*\[") & is_well_formed(text))
 
 
 def array_length(text: Column) -> Column:

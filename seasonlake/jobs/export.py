@@ -78,8 +78,7 @@ def export_sides(lake: Lake, folder: str) -> dict[int, str]:
 
 def _cells(lake: Lake) -> DataFrame:
     """The last value of each field of each side, unless it is null; and one row without a field for the side itself."""
-    documents = lake.read(SCORE_BREAKDOWNS).dropna().dropDuplicates(["key"])
-    members, levels = json_tree.top_members(documents, "score_breakdown")
+    members, levels = json_tree.top_members(lake.read(SCORE_BREAKDOWNS), "key", "score_breakdown")
     sides = members.where("path IN ('red', 'blue') AND left(json, 1) = '{'").withColumns(
         {"alliance": F.initcap("path"), "path": F.lit("")}
     )

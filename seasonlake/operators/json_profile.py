@@ -9,10 +9,9 @@ from seasonlake.operators import json_tree
 def profile_leaves(documents: DataFrame, column: str) -> DataFrame:
     """Counts and numeric ranges per ``year``, leaf path and JSON type, over the valid objects in ``column``.
 
-    Each document has its own ``key``. A path joins member names with ``.`` and adds ``[]`` for each array, as in
-    ``red.lanes[]``.
+    Each ``key`` counts once. A path joins member names with ``.`` and adds ``[]`` for each array: ``red.lanes[]``.
     """
-    leaves = json_tree.leaves(*json_tree.top_members(documents.select("key", "year", column), column))
+    leaves = json_tree.leaves(*json_tree.top_members(documents.select("key", "year", column), "key", column))
     number = F.expr("IF(json_type = 'number', double(text), NULL)")
     return leaves.groupBy("year", F.col("pattern").alias("path"), "json_type").agg(
         F.count("*").alias("leaves"),

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint, materialize, save_measured, spread
+from seasonlake.cluster import checkpoint, shuffle_partitions
 from seasonlake.functions import json_text
 
 # Spark's JSON reader gives up beyond this depth.
@@ -24,10 +24,11 @@ class TooDeepError(ValueError):
     """A document is nested so deeply that Spark cannot read it."""
 
 
-def top_members(documents: DataFrame, column: str) -> tuple[DataFrame, int]:
+def top_members(documents: DataFrame, key: str, column: str) -> tuple[DataFrame, int]:
     """The members of each well-formed object in ``column`` as nodes, and how many levels can lie below them.
 
-    Of a repeated member the last counts. An object that is too deep to read is an error, and is never skipped.
+    Each ``key`` counts once, and its nodes stay in one partition, so that grouping them by it takes no shuffle. Of a
+    repeated member the last counts. An object that is too deep to read is an error, and is never skipped.
     """
     text = F.col(column)
     brackets = F.split(F.regexp_replace(text, rf'(?:{json_text.STRING}|[^"\[\]{{}}]++)++', ""), "")
@@ -36,19 +37,16 @@ def top_members(documents: DataFrame, column: str) -> tuple[DataFrame, int]:
         level = so_far[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
         return F.array(level, F.greatest(level, so_far[1]))
 
-    measured = documents.where(text.rlike(r"\A\s*\{")).withColumns(
-        {
-            "nesting": F.aggregate(brackets, F.lit([0, 0]), nest),
-            "json": F.when(json_text.is_well_formed(text), json_text.with_strings_marked(text)),
-        }
-    )
-    roots = save_measured(measured.drop(column), materialize, depth=F.expr("max(IF(nesting[0] = 0, nesting[1], 0))"))
-    depth = roots.metrics["depth"] or 1
+    objects = documents.where(text.rlike(r"\A\s*\{"))
+    depth_if_closed = F.aggregate(brackets, F.lit([0, 0]), nest, lambda end: F.when(end[0] == 0, end[1]))
+    depth = objects.agg(F.max(depth_if_closed)).first()[0] or 1
     if depth > MAX_DEPTH:
         raise TooDeepError(f"A document in {column} is nested {depth} levels deep; at most {MAX_DEPTH} can be read.")
-    members = _members("m.key AS path, m.key AS pattern, array(i) AS place")
-    others = roots.rows.drop("nesting", "json").columns
-    return spread(roots.rows).select(*others, F.inline(F.expr(members))), depth - 1
+    # Documents are few bytes for the work that they take, so their partitions must not be merged by size.
+    unique = objects.repartition(shuffle_partitions(documents.sparkSession), key).dropDuplicates([key])
+    roots = unique.withColumn("json", F.when(json_text.is_well_formed(text), json_text.with_strings_marked(text)))
+    members = F.expr(_members("m.key AS path, m.key AS pattern, array(i) AS place"))
+    return roots.select(*documents.drop(column).columns, F.inline(members)), depth - 1
 
 
 def leaves(nodes: DataFrame, levels: int) -> DataFrame:

@@ -118,8 +118,7 @@ def lake_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def breakdown_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """The fields found in each season's scoring documents, with their JSON types, counts and ranges."""
-    documents = Lake(spark, root).read(SCORE_BREAKDOWNS).where("score_breakdown IS NOT NULL")
-    return profile_leaves(documents.dropDuplicates(["key"]), "score_breakdown")
+    return profile_leaves(Lake(spark, root).read(SCORE_BREAKDOWNS), "score_breakdown")
 
 
 def breakdown_score_mismatches(spark: SparkSession, root: str) -> DataFrame:

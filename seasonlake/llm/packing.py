@@ -6,7 +6,7 @@ and ``assemble`` joins the pieces' ids into sequences.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ from seasonlake.cluster import materialize, save_measured
 from seasonlake.llm.arrays import binary_array, flat_bytes, limit_batches, offsets_of, ranges, slices
 from seasonlake.llm.inputs import text_or_empty, tokenizer_file
 
-_CACHED_WORDS = 500_000
-_CHARS_PER_CALL = 50_000
+_CACHED_BYTES = 48 << 20
+_CHARS_PER_CALL = 2_000
+_SEPARATOR = "~"
 
 
 def tokenize_pieces(
@@ -36,10 +37,11 @@ def tokenize_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path or tokenizer_file("word_bpe_49k.json"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
+        encoder = _Encoder(*shared.value)
         for batch in batches:
             offsets, ids = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1
@@ -163,34 +165,46 @@ class OpenBins:
 class _Encoder:
     """Token ids of many texts. If the tokenizer drops white space, each distinct word is encoded only once."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._cache: dict[str, bytes] = {}
-        probe = " It's one,  two\tand\n3 .\r\n"
-        self._by_word = self._ids([probe]) == [b"".join(self._ids(probe.split()))]
+    def __init__(self, tokenizer: Tokenizer, cache: dict[str, pa.Array]):
+        self._tokenizer, self._cache = tokenizer, cache
+        self._separator = self._ids(_SEPARATOR)
+        probe = f" It's one,  two\t{_SEPARATOR} and\n3 .\r\n"
+        word_by_word = [token for word in probe.split() for token in self._ids(word)]
+        self._by_word = len(self._separator) == 1 and self._ids(probe) == word_by_word
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts, and their ids."""
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
             coded = words.flatten().dictionary_encode()
-            distinct = self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False))
-            offsets, data = flat_bytes(distinct.take(coded.indices))
+            offsets, data = flat_bytes(self._cached(coded.dictionary).take(coded.indices))
             offsets = offsets[words.offsets.to_numpy()]
         else:
-            offsets, data = flat_bytes(pa.array(self._ids(texts.to_pylist()), pa.large_binary()))
+            offsets, data = flat_bytes(self._one_by_one(texts.to_pylist()))
         return offsets // 4, data.view("<u4")
 
-    def _word_ids(self, words: np.ndarray) -> pa.Array:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        new = [word for word in words if word not in self._cache]
-        self._cache.update(zip(new, self._ids(new)))
-        return pa.array([self._cache[word] for word in words], pa.large_binary())
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for part in slices([len(text) + 1 for text in texts], _CHARS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
-        ]
+    def _cached(self, words: pa.Array) -> pa.Array:
+        cache = self._cache
+        if not cache or cache["words"].nbytes + cache["ids"].nbytes > _CACHED_BYTES:
+            cache.update(words=words[:0], ids=pa.array([], pa.binary()))
+        known = len(cache["words"])
+        coded = pa.concat_arrays([cache["words"], words]).dictionary_encode()
+        new = coded.dictionary[known:]
+        texts, sizes = new.to_numpy(zero_copy_only=False), pc.binary_length(new).to_numpy() + 3
+        encoded = (self._at_once(texts[part]) for part in slices(sizes, _CHARS_PER_CALL))
+        cache.update(words=coded.dictionary, ids=pa.concat_arrays([cache["ids"], *encoded]))
+        return cache["ids"].take(coded.indices[known:])
+
+    def _at_once(self, words: Sequence[str]) -> pa.Array:
+        """A call costs more than a word, so many are encoded as one text and told apart by a separator."""
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join(["", *words, ""])), "<u4")
+        is_separator = ids == self._separator[0]
+        if is_separator.sum() != len(words) + 1:
+            return self._one_by_one(words)
+        return binary_array(4 * (np.flatnonzero(is_separator) - np.arange(len(words) + 1)), ids[~is_separator])
+
+    def _one_by_one(self, texts: Sequence[str]) -> pa.Array:
+        return pa.array([np.array(self._ids(text), "<u4").tobytes() for text in texts], pa.binary())
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -12,7 +12,8 @@ from seasonlake.llm.inputs import tokenizer_file
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clashes
 
-ROWS = [*enumerate([*ODD_TEXTS, prose(1, 20_000), "z" * 5000]), (9, "twice"), (9, "twice"), (None, "no id")]
+ROWS = [*enumerate([*ODD_TEXTS, prose(1, 20_000), "z" * 5000, "a ~ b~"])]
+ROWS += [(9, "twice"), (9, "twice"), (None, "no id")]
 
 
 def plain_pieces(rows, capacity, vocabulary="word_bpe_49k.json"):

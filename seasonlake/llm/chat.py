@@ -54,22 +54,18 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     first_results = results.groupBy(*key).agg(F.min("place").alias("result"))
     links = checkpoint(first_calls.join(first_results.hint("shuffle_hash"), key, "left")).hint("shuffle_hash")
 
-    is_first_call = "call IS NULL OR call = struct(place, step)"
-    findings = [
-        results.join(links, key, "left").select(
-            *_finding("WHEN call IS NULL THEN 'orphan_result' WHEN place <> result THEN 'duplicate_result'"),
-            F.expr("IF(place = result, call, NULL) AS follows"),
-        ),
-        calls.join(links, key, "left").select(
-            *_finding(f"WHEN NOT ({is_first_call}) THEN 'duplicate_call_id' WHEN result IS NULL THEN 'unanswered_call'")
-        ),
-        calls.withColumn("id", F.explode("uses"))
-        .join(links, key, "left")
-        .select(*_finding("WHEN result IS NULL OR call.place > place THEN 'unresolved_reference'")),
-    ]
+    of_results = results.join(links, key, "left").select(
+        *_finding(orphan_result="call IS NULL", duplicate_result="place <> result"),
+        F.expr("IF(place = result, call, NULL) AS follows"),
+    )
+    of_calls = calls.join(links, key, "left").select(
+        *_finding(duplicate_call_id="call <> struct(place, step)", unanswered_call="result IS NULL")
+    )
+    of_uses = calls.withColumn("id", F.explode("uses")).join(links, key, "left").select(
+        *_finding(unresolved_reference="result IS NULL OR call.place > place")
+    )
     by_message = (
-        findings[0]
-        .unionByName(findings[1].union(findings[2]).where("problem IS NOT NULL"), allowMissingColumns=True)
+        of_results.unionByName(of_calls.union(of_uses).where("problem IS NOT NULL"), allowMissingColumns=True)
         .groupBy("conversation", "place")
         .agg(F.collect_set("problem").alias("found"), F.max("follows").alias("follows"))
     )
@@ -118,21 +114,24 @@ def topological_order(needs: Sequence[set[int]]) -> tuple[list[int], list[int]]:
     return order, [item for item, count in enumerate(waiting) if count]
 
 
-def _finding(cases: str) -> tuple[str, str, Column]:
-    return "conversation", "place", F.expr(f"CASE {cases} END AS problem")
+def _finding(**conditions: str) -> tuple[str, str, Column]:
+    """A message's key, and the name of the first condition that holds as its ``problem``."""
+    problem = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in conditions.items()))
+    return "conversation", "place", problem.alias("problem")
 
 
 def _prepare(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """The distinct messages with all that can be worked out within each, and a ``place`` that sorts them."""
     for schema in tools.values():
         json_values.check_schema(schema)
-    absent = {name: F.lit(None) for name in ("tool_calls", "tool_call_id") if name not in messages.columns}
+    optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
+    absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in messages.columns}
     typed = messages.withColumns(absent).select(
         "conv_id",
         "turn",
         F.make_valid_utf8("role").alias("role"),
         text_or_empty().alias("text"),
-        F.col("tool_calls").cast(TOOL_CALLS) if "tool_calls" in absent else "tool_calls",
+        "tool_calls",
         F.make_valid_utf8(F.col("tool_call_id").cast("string")).alias("tool_call_id"),
     )
     calls = F.transform(

@@ -159,5 +159,5 @@ def _group() -> Column:
 
 
 def _row_key() -> Column:
-    """A digest of all that a verdict depends on, which tells rows apart even if their ids are equal or null."""
+    """A digest of all that a decision depends on, which tells rows apart even if their ids are equal or null."""
     return F.concat_ws(":", "doc_id", F.xxhash64(_group(), "text")).alias("row_key")

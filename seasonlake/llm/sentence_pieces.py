@@ -41,7 +41,8 @@ def encode(docs: DataFrame, model_path: str | None = None, *, dropout: float = 0
     vocabulary = _Vocabulary(_load(model_path))
     run = sliced_udf(docs.sparkSession, partial(_encode, vocabulary, dropout), "array<int>")
     key = F.xxhash64(F.lit(seed).cast("long"), "doc_id")
-    return docs.withColumn("ids", run(F.make_valid_utf8("text"), key))
+    # A generator of one row. Catalyst would copy a plain call into the next Python function and so encode twice.
+    return docs.withColumn("ids", F.explode_outer(F.array(run(F.make_valid_utf8("text"), key))))
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

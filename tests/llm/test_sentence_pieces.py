@@ -70,3 +70,8 @@ def test_no_documents_give_no_rows(spark):
 def test_the_sample_is_coded_without_loss(spark, sample_root):
     outcomes = queries.sampled_segmentations(spark, sample_root).groupBy("lossless").count()
     assert_rows(outcomes, [(True, len(sample_texts(sample_root)))])
+
+
+def test_a_round_trip_encodes_only_once(spark, sample_root):
+    plan = queries.sampled_segmentations(spark, sample_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("xxhash64") == 1

@@ -11,7 +11,7 @@ TEAM_PREFIX = "team"
 # The comp_level of qualification matches; every other level is a playoff.
 QUALIFICATION = "qm"
 
-# The playoff levels that are played as numbered series, from the first round to the final.
+# The playoff levels that are played as numbered series, from the earliest to the final.
 PLAYOFF_LEVELS = ("ef", "qf", "sf", "f")
 FINAL = PLAYOFF_LEVELS[-1]
 

@@ -7,7 +7,7 @@ Plain Parquet has no transactions, so a table should have one writer at a time.
 
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -150,9 +150,9 @@ class Lake:
         map_concurrently(self.spark, copy, tables)
 
     def working_copy(self, *tables: Table) -> "Lake":
-        """A scratch lake that holds copies of the tables, on which a job can be tried out."""
+        """A scratch lake that holds unsorted copies of the tables, on which a job can be tried out."""
         copy = Lake.scratch(self.spark)
-        copy.import_from(self, tables)
+        copy.import_from(self, [replace(table, sort_by=()) for table in tables])
         return copy
 
     def require_writable(self, *tables: Table) -> None:

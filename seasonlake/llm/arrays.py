@@ -3,6 +3,8 @@
 Many strings or lists are held as one flat array and ``offsets``: item i lies between offsets i and i + 1.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +26,17 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker serves one operator after another, and the allocators of Arrow and of NumPy would each keep the
+    most that it has ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def sliced_udf(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """An Arrow function that gives ``compute`` a few rows at a time, by the sizes in its first column."""
     limit_batches(spark)
@@ -31,7 +44,9 @@ def sliced_udf(spark: SparkSession, compute: Callable[..., pa.Array], result_typ
     def run(*columns: pa.Array) -> pa.Array:
         measure = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
         parts = slices(measure(columns[0]).fill_null(0).to_numpy() + 64, _SLICE_SIZE)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        result = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        release_memory()
+        return result
 
     return F.arrow_udf(run, result_type)
 

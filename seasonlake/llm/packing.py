@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seasonlake.cluster import materialize, save_measured
-from seasonlake.llm.arrays import binary_array, flat_bytes, limit_batches, offsets_of, ranges, slices
+from seasonlake.llm.arrays import binary_array, flat_bytes, limit_batches, offsets_of, ranges, release_memory, slices
 from seasonlake.llm.inputs import text_or_empty, tokenizer_file
 
-_CACHED_BYTES = 48 << 20
+_CACHED_BYTES = 40 << 20
 _CHARS_PER_CALL = 2_000
 _SEPARATOR = "~"
 
@@ -38,12 +38,13 @@ def tokenize_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(*shared.value)
         for batch in batches:
             offsets, ids = encoder.encode(batch["text"])
+            release_memory()
             sizes = np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             row, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
@@ -165,7 +166,7 @@ class OpenBins:
 class _Encoder:
     """Token ids of many texts. If the tokenizer drops white space, each distinct word is encoded only once."""
 
-    def __init__(self, tokenizer: Tokenizer, cache: dict[str, pa.Array]):
+    def __init__(self, tokenizer: Tokenizer, cache: list[pa.RecordBatch]):
         self._tokenizer, self._cache = tokenizer, cache
         self._separator = self._ids(_SEPARATOR)
         probe = f" It's one,  two\t{_SEPARATOR} and\n3 .\r\n"
@@ -184,16 +185,18 @@ class _Encoder:
         return offsets // 4, data.view("<u4")
 
     def _cached(self, words: pa.Array) -> pa.Array:
-        cache = self._cache
-        if not cache or cache["words"].nbytes + cache["ids"].nbytes > _CACHED_BYTES:
-            cache.update(words=words[:0], ids=pa.array([], pa.binary()))
-        known = len(cache["words"])
-        coded = pa.concat_arrays([cache["words"], words]).dictionary_encode()
-        new = coded.dictionary[known:]
-        texts, sizes = new.to_numpy(zero_copy_only=False), pc.binary_length(new).to_numpy() + 3
-        encoded = (self._at_once(texts[part]) for part in slices(sizes, _CHARS_PER_CALL))
-        cache.update(words=coded.dictionary, ids=pa.concat_arrays([cache["ids"], *encoded]))
-        return cache["ids"].take(coded.indices[known:])
+        """The ids of distinct words. Once the cache is full it stays as it is, since common words come early."""
+        known = pa.Table.from_batches(self._cache, pa.schema({"word": words.type, "ids": pa.binary()}))
+        places = pc.index_in(known["word"], words)
+        old, old_ids = places.drop_null().to_numpy(), known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), old)
+        new_words = words.take(new)
+        parts = slices(pc.binary_length(new_words).to_numpy() + 3, _CHARS_PER_CALL)
+        encoded = (self._at_once(new_words[part].to_numpy(zero_copy_only=False)) for part in parts)
+        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        if known.nbytes < _CACHED_BYTES:
+            self._cache.append(pa.record_batch({"word": new_words, "ids": new_ids}))
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.concatenate([old, new])))
 
     def _at_once(self, words: Sequence[str]) -> pa.Array:
         """A call costs more than a word, so many are encoded as one text and told apart by a separator."""

@@ -35,7 +35,7 @@ from seasonlake.llm.arrays import (
     list_array,
     mix,
     offsets_of,
-    ranges,
+    release_memory,
     slices,
     struct_array,
 )
@@ -114,6 +114,7 @@ class _Block:
     """The documents of a block in order of their ids, with their texts end to end."""
 
     def __init__(self, rows: pa.Table):
+        release_memory()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["block"][0].as_py()
         self.doc_ids = self.rows["doc_id"].to_numpy()
@@ -167,6 +168,7 @@ class _Job:
 
     def mark_phrases(self, rows: pa.Table) -> pa.Table:
         """For each block, the parts of its phrases in this shard that an earlier document has too."""
+        release_memory()
         counts = rows["count"].to_numpy()
         bodies = [zstandard.decompress(packed) for packed in rows["packed"].to_pylist()]
         splits = counts * _PHRASE.itemsize

@@ -45,7 +45,7 @@ from seasonlake.llm.run_length_index import RunLengthIndex
 
 _SHARED, _HOT = 1, 2
 _SHARDS_PER_BLOCK = 2
-_BYTES_PER_INDEX = 1 << 20
+_BYTES_PER_INDEX = 2 << 20
 _WINDOW_BYTES_PER_STEP = 64 << 20
 _ROW_BYTES = 64
 _LAST_ID = (1 << 63) - 1
@@ -163,7 +163,8 @@ class _Job:
             self._send(block, phrases.take(states == _SHARED), local=False),
             self._send(block, replace(hot, anchor=mix(hot.anchor + block.number)), local=True),
         ]
-        sent += (self._send(block, first_windows(block.data, part, self.width), local=False) for part in self._steps(hot))
+        for part in self._steps(hot):
+            sent.append(self._send(block, first_windows(block.data, part, self.width), local=False))
         return pa.concat_tables(sent)
 
     def mark_phrases(self, rows: pa.Table) -> pa.Table:
@@ -275,7 +276,7 @@ def _seen_earlier(strings: pa.Array, scopes: np.ndarray, phrases: np.ndarray, wi
 
     An anchor's first document is indexed and the others are streamed through it. Those are then halved again and
     again, and the later half is streamed through the earlier, so that any two documents meet once. A phrase that
-    has been matched throughout holds nothing new and leaves, as most do in the first round.
+    has been matched throughout holds nothing new and leaves, as most do in the first pass.
     """
     coded = strings.dictionary_encode()
     codes = coded.indices.to_numpy()
@@ -302,7 +303,7 @@ def _seen_earlier(strings: pa.Array, scopes: np.ndarray, phrases: np.ndarray, wi
         streamed, which = np.unique(keys[has_both & is_later], return_inverse=True)
         patterns = coded.dictionary.take(streamed & 0xFFFFFFFF)
         index = RunLengthIndex(coded.dictionary.take(indexed & 0xFFFFFFFF), indexed >> 32)
-        is_long = index.matching_statistics(patterns, streamed >> 32) >= width
+        is_long = index.matching_statistics(patterns, streamed >> 32, at_least=width) >= width
 
         later = live[has_both & is_later]
         from_start = sliding_window_view(is_long, len(columns))[flat_bytes(patterns)[0][which]]

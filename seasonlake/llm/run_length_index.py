@@ -8,12 +8,14 @@ where in the text those two rows lie (Boucher and others, 2021).
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from seasonlake.llm.arrays import changes, flat_bytes, offsets_of, words_at
+from seasonlake.llm.arrays import changes, flat_bytes, offsets_of
 
 # Symbols: the end of a collection, the end of a string, and then the 256 bytes.
 _COLLECTION_END, _STRING_END, _FIRST_BYTE, _SYMBOLS = 0, 1, 2, 258
-_NO_ROW = (1 << 32) - 1
+_RUN_MASK = (1 << 32) - 1
+_SYMBOLS_PER_COMPARISON = 32
 
 
 class RunLengthIndex:
@@ -29,85 +31,90 @@ class RunLengthIndex:
 
         is_head = changes(transform)
         heads = np.flatnonzero(is_head)
-        tail_of = np.empty(len(text), np.int32)
-        tail_of[heads] = np.flatnonzero(np.roll(is_head, -1))
-        # Runs are ordered by letter and then by row, which is the order of their rows in the first column.
-        self._run_keys = np.sort(transform[heads] << 32 | heads)
-        heads = self._run_keys & _NO_ROW
-        tails = tail_of[heads]
-        self._first_column = offsets_of(tails - heads + 1).astype(np.int32)
-        self._head_samples, self._tail_samples = suffixes[heads], suffixes[tails]
-        self._words = words_at(text)
+        sizes = np.diff(heads, append=len(text))
+        self._letters = transform[heads]
+        # A bit per row marks the heads, so counting bits finds a row's run.
+        self._head_bits = np.packbits(np.pad(is_head, (0, -len(text) % 64)), bitorder="little").view("<u8")
+        self._runs_before = offsets_of(np.bitwise_count(self._head_bits))
+
+        # Ordered by letter and then by row, the runs stand as their rows do in the first column.
+        self._by_letter = np.sort(self._letters << 32 | np.arange(len(heads)))
+        in_order = self._by_letter & _RUN_MASK
+        self._first_column = offsets_of(sizes[in_order])
+        self._shifts = -heads
+        self._shifts[in_order] += self._first_column[:-1]
+        self._head_samples, self._tail_samples = suffixes[heads], suffixes[heads + sizes - 1]
+        self._ahead = sliding_window_view(np.pad(text, (0, _SYMBOLS_PER_COMPARISON)), _SYMBOLS_PER_COMPARISON)
 
     @property
     def runs(self) -> int:
-        return len(self._run_keys)
+        return len(self._letters)
 
-    def matching_statistics(self, patterns: pa.Array, collections: np.ndarray) -> np.ndarray:
+    def matching_statistics(self, patterns: pa.Array, collections: np.ndarray, at_least: int = 0) -> np.ndarray:
         """For each byte of each pattern, the length of the longest string from there that its collection holds.
 
-        All patterns advance side by side, one letter per step.
+        All patterns advance side by side, one letter per step. One that can no longer reach a length of ``at_least``
+        is given up, and its remaining bytes get 0.
         """
         offsets, data = flat_bytes(patterns)
-        sizes = np.diff(offsets)
-        longest_first = np.argsort(-sizes, kind="stable")
-        ends = offsets[1:][longest_first]
-        first_letter = collections[longest_first].astype(np.int64) * _SYMBOLS + _FIRST_BYTE
-        row, position, length = np.full(len(sizes), _NO_ROW), np.zeros_like(sizes), np.zeros_like(sizes)
         statistics = np.zeros(len(data), np.int32)
-        for step, active in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1], 1):
-            row, position, length, at = row[:active], position[:active], length[:active], ends[:active] - step
-            letter = first_letter[:active] + data[at]
-            wanted = letter << 32 | row
-            run = self._last_run_up_to(wanted)
-            depth = wanted - self._run_keys[run]
-            miss = np.flatnonzero((depth < 0) | (depth >= self._size(run)))
-            run[miss], depth[miss], position[miss], length[miss] = self._jump(
-                run[miss], letter[miss], position[miss], length[miss]
-            )
+        state = np.zeros((6, len(patterns)), np.int64)
+        state[:3] = offsets[:-1], offsets[1:], collections * _SYMBOLS + _FIRST_BYTE
+        state[3] = self._head_samples[0]
+        while True:
+            start, at, first_letter, position, row, length = state
+            is_active = (at > start) & (at - start + length >= at_least)
+            if not is_active.any():
+                return statistics
+            if not is_active.all():
+                start, at, first_letter, position, row, length = state = state.compress(is_active, axis=1)
+            at -= 1
+            letter, run = first_letter + data[at], self._run_of(row)
+            (miss,) = (self._letters[run] != letter).nonzero()
+            row += self._shifts[run]
+            if len(miss):
+                jumped = self._jump(run[miss], letter[miss], position[miss], length[miss])
+                row[miss], position[miss], length[miss] = jumped
             position -= 1
             length += 1
-            row = np.where(length > 0, self._first_column[run] + depth, _NO_ROW)
             statistics[at] = length
-        return statistics
 
-    def _last_run_up_to(self, keys: np.ndarray) -> np.ndarray:
-        in_order, runs = np.argsort(keys), np.empty_like(keys)
-        runs[in_order] = np.searchsorted(self._run_keys, keys[in_order], "right") - 1
-        return runs
+    def _run_of(self, row: np.ndarray) -> np.ndarray:
+        word = row >> 6
+        return self._runs_before[word] + np.bitwise_count(self._head_bits[word] << (~row & 63).view(np.uint64)) - 1
 
-    def _size(self, run: np.ndarray) -> np.ndarray:
-        return self._first_column[run + 1] - self._first_column[run]
+    def _jump(self, run: np.ndarray, letter: np.ndarray, position: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Step on from the run end that keeps most of the match: the new row, that end's sample, and the length kept.
 
-    def _jump(self, above: np.ndarray, letter: np.ndarray, position: np.ndarray, length: np.ndarray):
-        """Move to the run end that keeps most of the match: its run, depth there, text position and match length.
-
-        The length is -1 if the collection lacks the letter.
+        If the collection lacks the letter, the search starts afresh in the first row.
         """
+        above = np.searchsorted(self._by_letter, letter << 32 | run) - 1
         below = np.minimum(above + 1, self.runs - 1)
-        runs = np.concatenate([above, below])
-        samples = np.concatenate([self._tail_samples[above], self._head_samples[below]])
-        limit = np.where(self._run_keys[runs] >> 32 == np.tile(letter, 2), np.tile(length, 2), -1)
-        kept = self._common_prefix(np.tile(position, 2), samples, limit)
-        goes_down = kept[len(above) :] > kept[: len(above)]
-        best = np.arange(len(above)) + len(above) * goes_down
-        return runs[best], np.where(goes_down, 0, self._size(above) - 1), samples[best], kept[best]
+        upper, lower = self._by_letter[above], self._by_letter[below]
+        up, down = self._tail_samples[upper & _RUN_MASK], self._head_samples[lower & _RUN_MASK]
+        kept_up = self._common_prefix(position, up, np.where(upper >> 32 == letter, length, -1))
+        may_beat = (lower >> 32 == letter) & (kept_up < length)
+        kept_down = self._common_prefix(position, down, np.where(may_beat, length, -1))
+        from_above = [self._first_column[above + 1] - 1, up, kept_up]
+        best = np.where(kept_down > kept_up, [self._first_column[below], down, kept_down], from_above)
+        return np.where(best[2] < 0, [[0], [self._head_samples[0] + 1], [-1]], best)
 
     def _common_prefix(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        """How far the text agrees from two positions, up to a limit. Four symbols are compared at a time."""
-        common, going = np.zeros_like(limit), np.flatnonzero(limit > 0)
+        """How far the text agrees from two positions, up to a limit."""
+        common, (going,), compared = np.zeros_like(limit), (limit > 0).nonzero(), 0
         while len(going):
-            so_far = common[going]
-            difference = self._words[left[going] + so_far] ^ self._words[right[going] + so_far]
-            common[going] = so_far = so_far + (np.bitwise_count(~difference & (difference - 1)) >> 4)
-            going = going[(difference == 0) & (so_far < limit[going])]
+            differs = self._ahead[left[going] + compared] != self._ahead[right[going] + compared]
+            differs[:, -1] = True
+            common[going] = so_far = compared + differs.argmax(axis=1)
+            compared += _SYMBOLS_PER_COMPARISON - 1
+            going = going[(so_far == compared) & (so_far < limit[going])]
         return np.minimum(common, limit)
 
 
 def suffix_array(text: np.ndarray, collection_at: np.ndarray) -> np.ndarray:
     """Positions by collection and then by suffix. Every collection must end in a symbol that it has only once.
 
-    Suffixes are sorted by as many symbols as fit a word, and those still tied by twice as many each round.
+    Suffixes are sorted by as many symbols as fit a word, and those still tied by twice as many in each pass.
     """
     codes = np.cumsum(np.bincount(text) > 0)
     bits = int(codes[-1]).bit_length()

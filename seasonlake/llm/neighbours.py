@@ -2,12 +2,13 @@
 
 The tree is fitted on a bounded sample, and every row is filed in a leaf. Leaves that lie side by side form shards of
 bounded size, and a crowded leaf is spread over several. A query walks the tree, goes once to each shard in which it
-has leaves to visit, and is scored against those leaves alone.
+has leaves to visit, and is scored against those leaves alone. A shard is sent to as many tasks as its own visitors
+fill, so the shuffle follows the visits, and a popular shard is served by many tasks.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from seasonlake.cluster import Measured, materialize, save_measured
-from seasonlake.llm.arrays import binary_array, changes, list_array, offsets_of, ranges, sliced_udf, struct_array
+from seasonlake.llm.arrays import changes, list_array, offsets_of, ranges, sliced_udf, struct_array
 from seasonlake.llm.inputs import bounded_sample
 from seasonlake.llm.kmeans_tree import KMeansTree
+from seasonlake.session import split_hot_join_keys
 
 # A task scores one block of queries against one shard of rows.
 SHARD_ROWS = 4096
@@ -39,6 +41,22 @@ class VectorIndex:
     rows: DataFrame
     leaf_sizes: np.ndarray
     dimensions: int
+    max_k: int | None = None
+
+    def for_nearest(self, k: int) -> "VectorIndex":
+        """The rows that can be among any query's ``k`` nearest. Searching them gives the same result.
+
+        Ties go to smaller ids, so of equal vectors only the first ``k`` can be found, besides the query's own. Without
+        this, every copy in a large group would be scored against all the others. Spark applies a rank filter of up to
+        1,000 within each task before the shuffle, so no task gathers the group.
+        """
+        if k < 1 or (self.max_k is not None and k > self.max_k):
+            raise ValueError("k must be positive, and no more than the index was narrowed to.")
+        if self.max_k is not None:
+            return self
+        copy = F.row_number().over(Window.partitionBy("leaf", "embedding").orderBy("vec_id"))
+        rows = materialize(self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+        return replace(self, rows=rows, leaf_sizes=_leaf_sizes(self.tree, rows), max_k=k)
 
 
 @dataclass(frozen=True)
@@ -49,7 +67,9 @@ class Calibration:
     recall: float
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, *, recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int, *, recall: float = 0.95, **tree_options: int
+) -> DataFrame:
     """For each query its ``k`` nearest vectors found: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. The score is the inner product
@@ -57,9 +77,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, *, recall
 
     A row takes no part if its id is null or its vector is null, empty or zero, or has a null or non-finite component.
     Of rows with one id, the least vector counts. Shorter vectors are padded with zeros. Other columns are ignored,
-    and an empty table gives no rows.
+    and an empty table gives no rows. See ``build_index`` for the ``tree_options``.
     """
-    index = build_index(vectors)
+    index = build_index(vectors, **tree_options).for_nearest(k)
     return search(index, queries, k, calibrate(index, queries, k, recall=recall).visits)
 
 
@@ -75,10 +95,7 @@ def build_index(
 
     leaf = sliced_udf(vectors.sparkSession, lambda batch: pa.array(tree.assign(_matrix(batch, dimensions))), "int")
     rows = materialize(usable.rows.withColumn("leaf", leaf("embedding")))
-    leaf_sizes = np.zeros(len(tree.leaves), np.int64)
-    for number, count in rows.groupBy("leaf").count().collect():
-        leaf_sizes[number] = count
-    return VectorIndex(tree, rows, leaf_sizes, dimensions)
+    return VectorIndex(tree, rows, _leaf_sizes(tree, rows), dimensions)
 
 
 def calibrate(
@@ -88,6 +105,7 @@ def calibrate(
 
     Their true neighbours come from scoring them against all rows.
     """
+    index = index.for_nearest(k)
     sample = save_measured(_sample(save_measured(_usable(queries)), sample_queries, seed))
     truth = _search(index, sample, k, len(index.leaf_sizes)).groupBy("query_id").agg(F.collect_list("leaf"))
     true_leaves, probes = dict(truth.collect()), sample.rows.toArrow()
@@ -107,21 +125,18 @@ def calibrate(
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """``nearest_neighbours`` in an index. A query visits ``visits`` leaves, and more until they hold ``k`` others."""
-    return _search(index, save_measured(_usable(queries)), k, visits).drop("leaf")
+    return _search(index.for_nearest(k), save_measured(_usable(queries)), k, visits).drop("leaf")
+
+
+def _leaf_sizes(tree: KMeansTree, rows: DataFrame) -> np.ndarray:
+    sizes = np.zeros(len(tree.leaves), np.int64)
+    for number, count in rows.groupBy("leaf").count().collect():
+        sizes[number] = count
+    return sizes
 
 
 def _search(index: VectorIndex, queries: Measured, k: int, visits: int) -> DataFrame:
-    blocks = max(1, math.ceil(queries.count / BLOCK_QUERIES))
-    layout = _Layout(index.tree, index.leaf_sizes, index.dimensions, SHARD_ROWS)
-    routes = sliced_udf(index.rows.sparkSession, partial(layout.routes, visits, k + 1), _ROUTES)
-    visitors = queries.rows.select(
-        "*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.inline_outer(routes("embedding"))
-    )
-    residents = (
-        index.rows.withColumn("draw", F.xxhash64("vec_id"))
-        .mapInArrow(layout.with_shard, index.rows.selectExpr("*", "0L AS shard").schema)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
-    )
+    visitors, residents = _meetings(index, queries.rows, k, visits)
     scan = partial(_scan, k, index.dimensions)
     found = (
         visitors.groupBy("shard", "block")
@@ -132,6 +147,24 @@ def _search(index: VectorIndex, queries: Measured, k: int, visits: int) -> DataF
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= k)
 
 
+def _meetings(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the indexed rows, each once for every ``shard`` and ``block`` in which it is needed."""
+    spark = index.rows.sparkSession
+    split_hot_join_keys(spark)
+    layout = _Layout(index.tree, index.leaf_sizes, index.dimensions, SHARD_ROWS)
+    route = sliced_udf(spark, partial(layout.routes, visits, k + 1), _ROUTES)("embedding")
+    stops = materialize(queries.withColumn("route", route)).select("vec_id", "embedding", F.inline("route"))
+    demand = save_measured(stops.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")))
+    visitors = stops.join(demand.for_join(), "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    residents = (
+        index.rows.withColumn("draw", F.xxhash64("vec_id"))
+        .mapInArrow(layout.with_shard, index.rows.selectExpr("*", "0L AS shard").schema)
+        .join(demand.for_join(), "shard")
+        .withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    )
+    return visitors.drop("blocks"), residents.drop("blocks")
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Where rows lie: the leaves stand end to end, each as long as it has rows, and that line is cut into shards."""
@@ -179,10 +212,7 @@ def _scan(k: int, dimensions: int, visitors: pa.Table, residents: pa.Table) -> p
         return _FOUND.empty_table()
     residents = residents.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
     vectors = _matrix(residents["embedding"].combine_chunks(), dimensions)
-    # Ties go to smaller ids, so of equal vectors only the first k can be found, besides the query's own.
-    equal = binary_array(np.arange(len(vectors) + 1) * 8 * dimensions, vectors).dictionary_encode().indices.to_numpy()
-    needed = np.sort(_first_of_each(equal, np.argsort(equal, kind="stable"), k + 1))
-    vectors, ids, leaves = vectors[needed], residents["vec_id"].to_numpy()[needed], residents["leaf"].to_numpy()[needed]
+    ids, leaves = residents["vec_id"].to_numpy(), residents["leaf"].to_numpy()
     queries, query_ids = _matrix(visitors["embedding"].combine_chunks(), dimensions), visitors["vec_id"].to_numpy()
     wishes = visitors["leaves"].combine_chunks()
     wished = wishes.flatten().to_numpy()

@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from seasonlake.llm import neighbours, queries
 from seasonlake.llm.kmeans_tree import KMeansTree
@@ -48,7 +49,7 @@ def test_clustered_vectors_of_any_length_need_few_visits_for_the_recall(spark, m
     assert recall(found, brute_force(vectors, range(0, 4000, 10), 10)) >= 0.93
 
 
-def test_a_crowd_of_equal_vectors_is_spread_over_shards_and_ties_go_to_smaller_ids(spark, monkeypatch):
+def test_ties_within_a_crowd_of_equal_vectors_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 40)
     vectors = np.random.default_rng(2).normal(size=(600, 5))
     vectors[::3] = 3 * vectors[1]
@@ -57,6 +58,25 @@ def test_a_crowd_of_equal_vectors_is_spread_over_shards_and_ties_go_to_smaller_i
     assert_rows(found, brute_force(vectors, range(30), 7), tolerance=0)
 
 
+def test_only_findable_copies_and_visited_shards_travel(spark, monkeypatch, as_if_huge):
+    """Of three crowds, the first holds equal vectors, the second almost equal ones, and the third has no visitor."""
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    vectors = np.repeat(np.eye(3), 200, axis=0)
+    vectors[200:] += np.random.default_rng(3).normal(0, 1e-3, (400, 3))
+    rows = frame(spark, list(enumerate(vectors.tolist())))
+    whole = neighbours.build_index(rows, leaf_rows=200)
+    index = whole.for_nearest(3)
+    assert sorted(whole.leaf_sizes) == [200, 200, 200] and sorted(index.leaf_sizes) == [4, 200, 200]
+
+    _, residents = neighbours._meetings(index, rows.where("vec_id < 200"), 3, 1)
+    assert residents.count() <= 4 * 20
+    found = neighbours.search(index, rows.where("vec_id < 400"), 3, 1)
+    assert_rows(found, brute_force(vectors, range(400), 3), tolerance=0)
+    with pytest.raises(ValueError, match="narrowed"):
+        neighbours.search(index, rows, 4, 1)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows = [*enumerate(unusable, 10), (None, [9.0, 9.0])]

@@ -9,6 +9,9 @@ A bucket of documents that share a band is never expanded into its pairs:
 4. The sets of plausible partners meet in cells of bounded size, and only links that join components come out.
 
 Step 3 is quadratic in the stragglers of one bucket, which is the price of losing no link. It is spread over tasks.
+
+A figure per group is saved before it is joined back to the members. Spark can split a hot key only in a join whose
+sides both come straight from a shuffle, and not in one that follows an aggregate on the same key.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,7 @@ from seasonlake.llm.arrays import changes, list_array, offsets_of, sliced_udf
 from seasonlake.llm.inputs import text_or_empty
 from seasonlake.llm.minhash import SKETCH, MinHash
 from seasonlake.operators.graphs import connected_components
+from seasonlake.session import split_hot_join_keys
 
 # A task compares two tiles of signatures, or two cells of sets. A cell has no more documents than a tile.
 TILE_DOCS = 512
@@ -38,6 +42,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     of its texts. A similarity exactly at the threshold links. Other columns are ignored; no documents give no rows.
     """
     spark = docs.sparkSession
+    split_hot_join_keys(spark)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketch = sliced_udf(spark, minhash.sketches, SKETCH)("text")
     sketches = checkpoint(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
@@ -59,9 +64,9 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         newcomers = merged.selectExpr("component AS doc_id", "merged").join(labels, "doc_id", "left_anti")
         labels = labels.join(merged, "component", "left").selectExpr("doc_id", "nvl(merged, component) AS component")
         labels = labels.union(newcomers)
-    names = labels.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    names = save_measured(labels.groupBy("component").agg(F.min("doc_id").alias("smallest")))
     return (
-        sketches.join(labels.join(names, "component"), "doc_id", "left")
+        sketches.join(labels.join(names.for_join(), "component"), "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "nvl(smallest, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
@@ -140,14 +145,15 @@ def _unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _remaining_links(unsettled: DataFrame, classes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between components. Documents of one home share few cells, so that a set travels to few tasks."""
-    homes = (
+    homes = checkpoint(
         unsettled.groupBy("doc_id", "component")
         .agg(F.min("home").alias("home"))
         .join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
     )
     load = F.greatest(F.col("n_shingles") / CELL_SHINGLES, F.lit(1 / TILE_DOCS))
+    cells = save_measured(homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("cells")))
     placed = checkpoint(
-        homes.join(homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("cells")), "home").select(
+        homes.join(cells.for_join(), "home").select(
             "doc_id", "component", "signature", F.xxhash64("home", _dealt(F.col("cells"))).alias("cell")
         )
     )

@@ -67,6 +67,17 @@ def test_links_that_no_pivot_sees_are_found_in_small_tiles_and_cells(spark, monk
     assert_rows(groups, plain_groups(rows, 5, 80))
 
 
+def test_a_group_of_most_documents_is_split_over_tasks_when_it_gets_its_name(spark, as_if_huge, setting):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(0, 6000, numPartitions=4).selectExpr("id AS doc_id", "string(IF(id < 5990, 0, id)) AS text")
+    groups = near_duplicates.group_near_duplicates(docs)
+    expected = [(doc_id, 1, doc_id * (doc_id >= 5990), doc_id == 0 or doc_id >= 5990) for doc_id in range(6000)]
+    assert_rows(groups.collect(), expected)
+    assert "SortMergeJoin(skew=true) [component" in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base = prose(1, 300)
     rows = [(3, base), (2, base + " more"), (4, None), (5, None), (None, base), (6, prose(2, 300))]

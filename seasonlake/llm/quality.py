@@ -123,10 +123,12 @@ def thresholds(
         for side, bound in (("low", low), ("high", median + reach)):
             bounds.append(F.max(F.when(F.col("rule") == rule.name, bound)).alias(f"{rule.name}_{side}"))
     by_scope = quartiles.groupBy("scope").agg(F.max("count").alias("docs"), F.struct(*bounds).alias("bounds"))
+    # Every group joins the scope of the corpus. Spark can split that key only if the aggregate is saved first.
+    usable = checkpoint(by_scope.where((F.col("docs") >= min_docs) | (F.col("scope") == 0)))
     return (
         scoped.select("lang", "source", "breadth", "scope")
         .distinct()
-        .join(by_scope.where((F.col("docs") >= min_docs) | (F.col("scope") == 0)), "scope")
+        .join(usable, "scope")
         .groupBy("lang", "source")
         .agg(F.min_by("bounds", "breadth").alias("bounds"))
         .select("lang", "source", "bounds.*")

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from seasonlake.functions.matches import in_season
-from seasonlake.jobs import export, fetch, load, migrate, summarise
+from seasonlake.jobs import compact, export, fetch, load, migrate, summarise
 from seasonlake.operators.dashboard import read_description
 from seasonlake.plans import adhoc
 from seasonlake.registry import named_queries
@@ -72,6 +72,11 @@ def _fetch(lake: Lake, args: argparse.Namespace) -> None:
         fetch.fetch_teams(lake, service, max_parallel=args.parallel)
 
 
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Start a new landing folder from the feeds, without the responses that later ones have superseded."""
+    compact.copy_current_responses(lake, Lake(lake.spark, args.target))
+
+
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
     """Reload an inclusive range of seasons from the landed responses."""
     load.backfill(lake, args.first, args.last, **_load_options(lake, args))
@@ -211,6 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--teams", action="store_true")
     sub.add_argument("--parallel", type=int, default=fetch.DEFAULT_MAX_PARALLEL, help="most calls at a time")
 
+    add("compact", _compact).add_argument("target", help="the new root folder of the feeds")
+
     sub = add("backfill", _backfill, loading)
     sub.add_argument("--first", type=int, required=True)
     sub.add_argument("--last", type=int, required=True)

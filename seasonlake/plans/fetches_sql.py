@@ -33,3 +33,10 @@ LANDED_RESPONSES = f"""
         UNION ALL BY NAME SELECT 'teams' AS feed, * FROM feed_teams
     )
 """
+
+COMPACT_FEEDS = f"""
+    FROM ({LANDED_RESPONSES})
+    QUALIFY row_number() OVER (
+        PARTITION BY feed, year, event_key, page ORDER BY records IS NULL, fetched_at DESC, fetch_id DESC
+    ) = 1
+"""

@@ -7,7 +7,7 @@ fill, so the shuffle follows the visits, and a popular shard is served by many t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seasonlake.cluster import Measured, materialize, save_measured
+from seasonlake.cluster import Measured, materialize, release, save_measured
 from seasonlake.llm.arrays import changes, list_array, offsets_of, ranges, sliced_udf, struct_array
 from seasonlake.llm.inputs import bounded_sample
 from seasonlake.llm.kmeans_tree import KMeansTree
@@ -79,7 +79,9 @@ def nearest_neighbours(
     Of rows with one id, the least vector counts. Shorter vectors are padded with zeros. Other columns are ignored,
     and an empty table gives no rows. See ``build_index`` for the ``tree_options``.
     """
-    index = build_index(vectors, **tree_options).for_nearest(k)
+    whole = build_index(vectors, **tree_options)
+    index = whole.for_nearest(k)
+    release(whole.rows)
     return search(index, queries, k, calibrate(index, queries, k, recall=recall).visits)
 
 
@@ -136,7 +138,7 @@ def _leaf_sizes(tree: KMeansTree, rows: DataFrame) -> np.ndarray:
 
 
 def _search(index: VectorIndex, queries: Measured, k: int, visits: int) -> DataFrame:
-    visitors, residents = _meetings(index, queries.rows, k, visits)
+    visitors, residents = _meetings(index, queries, k, visits)
     scan = partial(_scan, k, index.dimensions)
     found = (
         visitors.groupBy("shard", "block")
@@ -147,13 +149,16 @@ def _search(index: VectorIndex, queries: Measured, k: int, visits: int) -> DataF
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= k)
 
 
-def _meetings(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> tuple[DataFrame, DataFrame]:
+def _meetings(index: VectorIndex, queries: Measured, k: int, visits: int) -> tuple[DataFrame, DataFrame]:
     """The queries and the indexed rows, each once for every ``shard`` and ``block`` in which it is needed."""
     spark = index.rows.sparkSession
     split_hot_join_keys(spark)
     layout = _Layout(index.tree, index.leaf_sizes, index.dimensions, SHARD_ROWS)
     route = sliced_udf(spark, partial(layout.routes, visits, k + 1), _ROUTES)("embedding")
-    stops = materialize(queries.withColumn("route", route)).select("vec_id", "embedding", F.inline("route"))
+    # Walking the tree costs far more than a query's bytes suggest, so Spark would give it too few tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(queries.count / BLOCK_QUERIES))
+    routed = materialize(queries.rows.repartition(tasks).withColumn("route", route))
+    stops = routed.select("vec_id", "embedding", F.inline("route"))
     demand = save_measured(stops.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")))
     visitors = stops.join(demand.for_join(), "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     residents = (
@@ -183,8 +188,9 @@ class _Layout:
 
     def routes(self, visits: int, least_rows: int, queries: pa.Array) -> pa.Array:
         """For each query the shards to go to, and the leaves to visit in each."""
-        chosen = [sorted(self._visited(query, visits, least_rows)) for query in _matrix(queries, self.dimensions)]
-        leaves, offsets = np.concatenate(chosen).astype(np.int32), offsets_of(self.leaf_sizes)
+        visited = partial(_visited, self.tree, self.leaf_sizes.tolist(), visits, least_rows)
+        chosen = [np.sort(np.fromiter(visited(query), np.int32)) for query in _matrix(queries, self.dimensions)]
+        leaves, offsets = np.concatenate(chosen), offsets_of(self.leaf_sizes)
         first = offsets[leaves] // self.shard_rows
         counts = (offsets[leaves + 1] - 1) // self.shard_rows - first + 1
         query = np.repeat(np.repeat(np.arange(len(chosen)), list(map(len, chosen))), counts)
@@ -194,15 +200,16 @@ class _Layout:
         per_query = np.searchsorted(query[stops], np.arange(len(chosen) + 1))
         return list_array(per_query, struct_array(shard=shards[stops], leaves=by_stop))
 
-    def _visited(self, query: np.ndarray, visits: int, least_rows: int) -> Iterator[int]:
-        for leaf in _filled_leaves(self.tree, self.leaf_sizes, query):
-            yield leaf
-            visits, least_rows = visits - 1, least_rows - self.leaf_sizes[leaf]
-            if visits <= 0 and least_rows <= 0:
-                return
 
+def _visited(tree: KMeansTree, sizes: Sequence[int], visits: int, least_rows: int, query: np.ndarray) -> Iterator[int]:
+    for leaf in _filled_leaves(tree, sizes, query):
+        yield leaf
+        visits, least_rows = visits - 1, least_rows - sizes[leaf]
+        if visits <= 0 and least_rows <= 0:
+            return
 
-def _filled_leaves(tree: KMeansTree, leaf_sizes: np.ndarray, query: np.ndarray) -> Iterator[int]:
+
+def _filled_leaves(tree: KMeansTree, leaf_sizes: Sequence[int], query: np.ndarray) -> Iterator[int]:
     return (leaf for leaf in tree.best_first(query) if leaf_sizes[leaf])
 
 

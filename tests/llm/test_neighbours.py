@@ -3,6 +3,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from seasonlake.cluster import save_measured
 from seasonlake.llm import neighbours, queries
 from seasonlake.llm.kmeans_tree import KMeansTree
 from tests.compare import assert_rows, rows_of
@@ -69,7 +70,7 @@ def test_only_findable_copies_and_visited_shards_travel(spark, monkeypatch, as_i
     index = whole.for_nearest(3)
     assert sorted(whole.leaf_sizes) == [200, 200, 200] and sorted(index.leaf_sizes) == [4, 200, 200]
 
-    _, residents = neighbours._meetings(index, rows.where("vec_id < 200"), 3, 1)
+    _, residents = neighbours._meetings(index, save_measured(rows.where("vec_id < 200")), 3, 1)
     assert residents.count() <= 4 * 20
     found = neighbours.search(index, rows.where("vec_id < 400"), 3, 1)
     assert_rows(found, brute_force(vectors, range(400), 3), tolerance=0)

@@ -26,7 +26,7 @@ BASE_CASES = [
 def plain_base(doc_id, text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     by_kind = {
-        "assign": [m.span(2) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 8],
+        "assign": [m.span() for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 8],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32],
     }
@@ -94,6 +94,11 @@ def test_base_spans_are_those_of_the_patterns_and_the_model_leaves_prose_alone(s
     assert [row for row, base in zip(found, expected) if row[0] >= 0 and row[-1] and not base[-1]] == []
 
 
+def test_the_span_of_an_assignment_runs_from_its_name_to_the_end_of_its_value(spark, tagger):
+    found = secret_scan.scan(documents(spark, [(1, f'é🙂 token = "{HEX}"')]), tagger).first().secrets
+    assert [tuple(span) for span in found if span.kind != secret_scan.TAGGED] == [("assign", 3, 44), ("hex", 12, 44)]
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert secret_scan.scan(docs, secret_scan.fit_tagger(docs, max_examples=50)).isEmpty()

@@ -1,5 +1,6 @@
 """Using a cluster well: shared scratch space, reliable checkpoints, checked broadcasts, parallel jobs."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -140,6 +141,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, total: int, per_task: int) -> int:
+    """Enough partitions for every core, each with at most about ``per_task`` of ``total`` rows or bytes."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(total / per_task))
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item, so that the tail of one does not idle the cluster.
 

@@ -1,8 +1,10 @@
 """The chance of finishing near the top of a group, estimated from many random trials at once.
 
-A row carries one value per trial, as a packed array. A member's wins are a sum of such rows and a group's leading
-scores are a top-k of them, so both are combined on the map side and no member or group is ever gathered. A contest's
-outcomes are seeded by its key, so all who take part see the same ones, also in a task that is run again.
+A contest's outcomes are seeded by its key, so all who take part see the same ones, in any task and in one that is run
+again. A member's trials are therefore drawn where they are needed, and never shuffled or saved.
+
+A group's members are dealt into shards of bounded size. Most groups have one, and are settled in one step. The shards
+of a large group first report their leading wins per trial, which give the wins that its last place takes.
 """
 
 import itertools
@@ -12,16 +14,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from seasonlake.cluster import checkpoint
+from seasonlake.cluster import partitions_for, save_measured
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A term is a member's wins so far, or its part in one open contest.
+TERMS_PER_SHARD = 2048
+_TERMS_PER_TASK = 200_000
 _ROWS_PER_BATCH = 256
 
 
@@ -29,56 +35,86 @@ def top_odds(standings: DataFrame, draws: DataFrame, group: str, member: str, *,
     """Per ``group`` and ``member``, the ``odds`` that fewer than ``places`` others end up with more wins.
 
     ``standings`` has each member's ``wins`` so far. ``draws`` has a row per member and open contest: the contest's
-    ``key``, its ``chance`` of a hit, and whether the member ``wins_on_hit`` or on a miss.
+    ``key``, its ``chance`` of a hit, and whether the member ``wins_on_hit`` or on a miss. Both are read three times.
     """
 
-    def outcomes(row: dict) -> np.ndarray:
-        """What is certain is one value that stands for all trials."""
-        if row["chance"] is None:
-            return np.array([row["wins"]], np.int32)
-        hits = np.random.default_rng(row["seed"] % 2**64).random(trials) < row["chance"]
-        return (hits == row["wins_on_hit"]).astype(np.int32)
-
-    def as_leaders(row: dict) -> np.ndarray:
-        return np.pad(_unpacked(row)[:, None], ((0, 0), (places - 1, 0)), constant_values=-1)
+    def leaders_of(shard: pa.Table) -> pa.Table:
+        packed = _leaders(_final_wins(shard, member, trials)[1], places).tobytes()
+        return shard.select([group, "shards"])[:1].append_column("packed", pa.array([packed]))
 
     def best_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        both = np.broadcast_arrays(first.reshape(-1, places), second.reshape(-1, places))
-        return np.sort(np.hstack(both))[:, places:]
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            odds = [np.mean(_unpacked(row) >= np.frombuffer(row["cut"], np.int32)) for row in batch.to_pylist()]
-            yield batch.select([group, member]).append_column("odds", pa.array(odds, pa.float64()))
+        return _leaders(np.hstack(np.broadcast_arrays(first.reshape(-1, places), second.reshape(-1, places))), places)
 
     def last_place(packed: pa.Array) -> pa.Array:
         return pa.array([np.frombuffer(one, np.int32)[::places].tobytes() for one in packed.to_pylist()], pa.binary())
 
-    terms = draws.withColumn("seed", F.xxhash64("key")).unionByName(standings, allowMissingColumns=True)
-    totals = checkpoint(_fold(terms, [group, member], outcomes, np.add))
-    leaders = _fold(totals, [group], as_leaders, best_of)
-    cuts = leaders.select(group, F.arrow_udf(last_place, "binary")("packed").alias("cut"))
-    return totals.join(cuts.hint("merge"), group).mapInArrow(shares, totals.selectExpr(group, member, "0D odds").schema)
-
-
-def _fold(rows: DataFrame, keys: Sequence[str], lift: Callable[[dict], np.ndarray], combine: Callable) -> DataFrame:
-    """The keys, and ``packed``: the rows' arrays combined within each partition and then across them."""
-    schema = rows.select(*keys, F.lit(b"").alias("packed")).schema
-
-    def fold_runs(source: DataFrame, array_of: Callable[[dict], np.ndarray]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stream = (row for batch in batches for row in batch.to_pylist())
-            folded = (
-                key | {"packed": reduce(combine, map(array_of, same)).tobytes()}
-                for key, same in itertools.groupby(stream, lambda row: {name: row[name] for name in keys})
-            )
-            while some := list(itertools.islice(folded, _ROWS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
-
+    def shares(shard: pa.Table) -> pa.Table:
+        members, wins = _final_wins(shard.filter(shard["cut"].is_null()), member, trials)
+        given = shard["cut"].drop_null().to_pylist()
+        cut = np.frombuffer(given[0], np.int32) if given else _leaders(wins, places)[:, 0]
+        odds = np.mean(wins >= cut[:, None], axis=0)
+        return pa.table({group: shard[group][: len(members)], member: members, "odds": odds})
+
+    terms = draws.withColumn("seed", F.xxhash64("key")).drop("key").unionByName(standings, allowMissingColumns=True)
+    sizes = save_measured(terms.groupBy(group).count(), terms=F.zeroifnull(F.sum("count")))
+    tasks = partitions_for(terms.sparkSession, sizes.metrics["terms"], _TERMS_PER_TASK)
+    sharded = (
+        terms.join(sizes.for_join(), group)
+        .withColumn("shards", F.ceil(F.col("count") / TERMS_PER_SHARD))
+        .withColumn("shard", F.pmod(F.xxhash64(member), F.col("shards")))
+        .drop("count")
+    )
+
+    def per_shard(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], *columns: str) -> DataFrame:
+        shards = rows.repartition(tasks, group, "shard").groupBy(group, "shard")
+        return shards.applyInArrow(compute, rows.selectExpr(*columns).schema)
+
+    leaders = per_shard(sharded.where("shards > 1"), leaders_of, group, "shards", "X'' AS packed")
+    cuts = (
+        _fold(leaders, [group, "shards"], best_of)
+        .withColumn("cut", F.arrow_udf(last_place, "binary")("packed"))
+        .selectExpr(group, "explode(sequence(0, shards - 1)) AS shard", "cut")
+    )
+    return per_shard(sharded.unionByName(cuts, allowMissingColumns=True), shares, group, member, "0D AS odds")
+
+
+def _final_wins(terms: pa.Table, member: str, trials: int) -> tuple[pa.Array, np.ndarray]:
+    """The members, and their wins with a row per trial. What is certain is one row that stands for all trials."""
+    members = terms[member].unique()
+    terms = terms.append_column("number", pc.index_in(terms[member], members))
+    certain, draws = terms.filter(terms["chance"].is_null()), terms.filter(terms["chance"].is_valid())
+    wins = np.zeros((len(members), trials if len(draws) else 1), np.int32)
+    wins[certain["number"].to_numpy()] = certain["wins"].to_numpy()[:, None]
+    parts = sorted(zip(*(draws[name].to_pylist() for name in ("seed", "chance", "number", "wins_on_hit"))))
+    for (seed, chance), contest in itertools.groupby(parts, lambda part: part[:2]):
+        hits = np.random.default_rng(seed % 2**64).random(trials) < chance
+        for _, _, number, wins_on_hit in contest:
+            wins[number] += hits if wins_on_hit else ~hits
+    return members, wins.T
+
+
+def _leaders(wins: np.ndarray, places: int) -> np.ndarray:
+    """The ``places`` greatest wins of each trial in rising order, with -1 for a place that nobody takes."""
+    padded = np.full((len(wins), max(wins.shape[1], places)), -1, np.int32)
+    padded[:, : wins.shape[1]] = wins
+    padded.sort()
+    return padded[:, -places:]
+
+
+def _fold(rows: DataFrame, keys: Sequence[str], combine: Callable) -> DataFrame:
+    """The keys, and ``packed``: the rows' packed arrays combined within each partition and then across them."""
+    schema = rows.schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (row for batch in batches for row in batch.to_pylist())
+        folded = (
+            key | {"packed": reduce(combine, (np.frombuffer(row["packed"], np.int32) for row in same)).tobytes()}
+            for key, same in itertools.groupby(stream, lambda row: {name: row[name] for name in keys})
+        )
+        while some := list(itertools.islice(folded, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
+
+    def fold_runs(source: DataFrame) -> DataFrame:
         return source.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
-    return fold_runs(fold_runs(rows, lift).repartition(*keys), _unpacked)
-
-
-def _unpacked(row: dict) -> np.ndarray:
-    return np.frombuffer(row["packed"], np.int32)
+    return fold_runs(fold_runs(rows).repartition(*keys))

@@ -69,7 +69,7 @@ def qualification_odds(
     team = ["event_key", "team"]
     matches = Lake(spark, root).read(MATCHES).where(in_season(season) & is_qualification())
     is_open = ~is_played().eqNullSafe(True)
-    entries = checkpoint(appearances(matches.withColumn("is_open", is_open), "event_key", "is_open"))
+    entries = appearances(matches.withColumn("is_open", is_open), "event_key", "is_open")
     records = save_measured(
         entries.groupBy(*team).agg(
             F.expr("count_if(NOT is_open AND score > other_score) AS wins"),
@@ -77,7 +77,7 @@ def qualification_odds(
             F.expr("count_if(is_open) AS remaining"),
         )
     )
-    fixtures = entries.where("is_open").select("key", *team, "side")
+    fixtures = checkpoint(appearances(matches.where(is_open), "event_key").select("key", *team, "side"))
     red, blue = (f"nvl(avg((wins + 1) / (played + 2)) FILTER (WHERE side = {side}), 0.5)" for side in (0, 1))
     chances = fixtures.join(records.for_join(), team).groupBy("key").agg(F.expr(f"{red} / ({red} + {blue}) AS chance"))
     draws = checkpoint(fixtures.join(chances, "key").selectExpr(*team, "key", "chance", "side = 0 AS wins_on_hit"))

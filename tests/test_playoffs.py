@@ -1,9 +1,12 @@
 import itertools
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from seasonlake.operators.top_odds import top_odds
 from seasonlake.plans import playoffs
 from tests.builders import award, match
 from tests.compare import assert_rows, rows_of
@@ -68,3 +71,26 @@ def test_odds_are_close_to_those_over_all_outcomes(spark, export):
 def test_at_least_eight_teams_of_an_event_are_expected_on_top(spark, any_root):
     events = playoffs.qualification_odds(spark, any_root).groupBy("event_key")
     assert events.agg(F.expr("least(8, count(*)) - sum(top_probability) AS lack")).where("lack > 1e-9").isEmpty()
+
+
+def league_odds(spark, members):
+    """One group, in which nine of ten members have an open contest against a neighbour."""
+    everyone = spark.range(members).selectExpr("'a' AS league", "id AS member")
+    draws = everyone.where("member % 20 > 1").selectExpr(
+        "*", "member div 2 AS key", "0.4D AS chance", "member % 2 = 0 AS wins_on_hit"
+    )
+    return top_odds(everyone.selectExpr("*", "member % 17 AS wins"), draws, "league", "member", places=3, trials=4096)
+
+
+def test_the_odds_of_a_group_do_not_depend_on_how_it_is_split(spark, monkeypatch):
+    whole = rows_of(league_odds(spark, 60))
+    monkeypatch.setattr("seasonlake.operators.top_odds.TERMS_PER_SHARD", 2)
+    assert_rows(league_odds(spark, 60), whole)
+    assert len(whole) == 60 and any(0 < odds < 1 for *_, odds in whole)
+
+
+def test_the_trials_of_the_members_are_not_saved(spark):
+    scratch = Path(urlparse(spark.conf.get("spark.checkpoint.dir")).path)
+    before = set(scratch.rglob("part-*"))
+    assert len(rows_of(league_odds(spark, 3000))) == 3000
+    assert sum(path.stat().st_size for path in set(scratch.rglob("part-*")) - before) < 3000 * 100

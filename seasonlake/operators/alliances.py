@@ -1,14 +1,18 @@
 """From one row per match to one row per side, per team appearance, or per two teams that met."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from seasonlake.cluster import partitions_for
 from seasonlake.functions.matches import roster_entries, roster_teams
 from seasonlake.league import BLUE, RED
 
 # The order of a team's matches at an event: by time with unknown times last, then by number, key and side.
 PLAY_ORDER = ("untimed", "time", "match_number", "key", "side")
 
+# The matches that one task turns into appearances or pairs of teams.
+MATCHES_PER_TASK = 100_000
+
 _RESULT = ("red_teams", "blue_teams", "red_score", "blue_score")
 
 
@@ -41,7 +45,7 @@ def sides(matches: DataFrame, *keep: Column | str) -> DataFrame:
 
 def lineups(matches: DataFrame, *keep: str) -> DataFrame:
     """Like ``sides``, but each match counts once and ``teams`` holds distinct, non-null teams."""
-    return sides(once(matches, *keep, *_RESULT), "key", *keep).withColumn("teams", roster_teams("teams"))
+    return sides(_results(matches, *keep), "key", *keep).withColumn("teams", roster_teams("teams"))
 
 
 def appearances(matches: DataFrame, *keep: str) -> DataFrame:
@@ -68,6 +72,15 @@ def meetings(matches: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def by_pair(pairs: DataFrame, matches: DataFrame, first: str, second: str) -> GroupedData:
+    """Group the pairs of teams that came out of ``matches``, in a number of tasks that grows with the matches.
+
+    A pair recurs too seldom to be worth combining before the shuffle, and a busy team's pairs go to all tasks.
+    """
+    tasks = partitions_for(matches.sparkSession, matches.count(), MATCHES_PER_TASK)
+    return pairs.repartition(tasks, first, second).groupBy(first, second)
+
+
 def with_play_order(rows: DataFrame) -> DataFrame:
     """Add the ``untimed`` flag that leads ``PLAY_ORDER``."""
     return rows.withColumn("untimed", F.col("time").isNull())
@@ -88,3 +101,15 @@ def won() -> Column:
 
 def tied() -> Column:
     return F.expr("score = other_score")
+
+
+def _results(matches: DataFrame, *keep: str) -> DataFrame:
+    """The rosters and scores of each match once, in partitions of bounded size. The matches are counted at once.
+
+    Spark would size the partitions by their bytes, not by the many rows that each match is about to become. Ranges of
+    keys keep an event's matches together, so that its recurring teams are combined before the next shuffle.
+    """
+    rows = matches.select("key", *keep, *_RESULT)
+    if (count := rows.count()) > MATCHES_PER_TASK:
+        rows = rows.repartitionByRange(partitions_for(rows.sparkSession, count, MATCHES_PER_TASK), "key")
+    return once(rows, *keep, *_RESULT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seasonlake.cluster import checkpoint
 from seasonlake.functions.matches import is_played, is_qualification
 from seasonlake.league import CHAMPIONSHIP_EVENT_TYPES
-from seasonlake.operators.alliances import appearances, lineups, meetings, tied, won
+from seasonlake.operators.alliances import appearances, by_pair, lineups, meetings, tied, won
 from seasonlake.operators.ranks import rank_table
 from seasonlake.schemas import AWARDS, EVENTS, MATCHES, TEAMS
 from seasonlake.sources.lake import Lake
@@ -93,14 +93,15 @@ def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
 
 def top_alliance_partners(spark: SparkSession, root: str, *, top: int = 3) -> DataFrame:
     """Each team's most successful partners: by wins together, then by matches together."""
-    partnerships = (
-        lineups(_played(spark, root))
-        .withColumn("team", F.explode("teams"))
-        .withColumn("partner", F.explode("teams"))
-        .where("team <> partner")
-        .groupBy("team", "partner")
-        .agg(F.count("*").alias("together"), F.count_if(won()).alias("wins"))
+    matches = _played(spark, root)
+    allies = lineups(matches).withColumn("team", F.explode("teams")).withColumn("partner", F.explode("teams"))
+    # A pair is counted once, and only then listed under each of its teams.
+    outcomes = allies.where("team < partner").select("team", "partner", won().alias("won"))
+    pairs = by_pair(outcomes, matches, "team", "partner").agg(
+        F.count("*").alias("together"), F.count_if("won").alias("wins")
     )
+    both_ways = "inline(array(struct(team, partner), struct(partner AS team, team AS partner)))"
+    partnerships = pairs.selectExpr(both_ways, "together", "wins")
     # Spark applies a limit on row_number in every task before the shuffle, so no team's partners pile up.
     best_first = Window.partitionBy("team").orderBy(F.desc("wins"), F.desc("together"), "partner")
     ranked = partnerships.withColumn("position", F.row_number().over(best_first))

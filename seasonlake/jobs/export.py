@@ -3,10 +3,11 @@
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.cluster import map_concurrently, materialize, release
+from seasonlake.functions.json_text import STRING_MARK
 from seasonlake.operators import json_tree
 from seasonlake.schemas import SCORE_BREAKDOWNS, STORED_TABLES, Table
 from seasonlake.sources.lake import MAX_ROWS_PER_FILE, Lake
@@ -55,10 +56,15 @@ def export_sides(lake: Lake, folder: str) -> dict[int, str]:
     type that most of its values have, and the others become null. A column is named after its field, with a suffix
     where names would clash regardless of case; its metadata always holds the ``field`` itself.
     """
-    cells = materialize(_cells(lake), "year")
+    sides = materialize(_sides(lake), "year")
+    cells = sides.select("year", F.explode_outer("cells").alias("path", "json"))
+    # What has no value is counted without a field, so that a season of empty sides still gets its table.
+    json = F.col("json")
+    usage = {"path": F.when(json.isNotNull(), F.col("path")), "json_type": F.when(json.isNotNull(), _cell_type(json))}
+    typed = cells.withColumns(usage).groupBy("year", *usage).count().withColumn("field", F.substr("path", F.lit(2)))
     preference = F.array_position(F.lit(list(COLUMN_TYPES)), F.col("json_type"))
     commonest = F.max_by("json_type", F.struct("count", -preference))
-    fields = cells.groupBy("year", "field", "json_type").count().groupBy("year", "field").agg(commonest)
+    fields = typed.groupBy("year", "field").agg(commonest)
     schema = fields.orderBy("year", "field").limit(MAX_COLUMNS + 1).collect()
     if len(schema) > MAX_COLUMNS:
         raise ValueError(f"The scoring documents have over {MAX_COLUMNS} fields, too many to make columns of.")
@@ -69,38 +75,33 @@ def export_sides(lake: Lake, folder: str) -> dict[int, str]:
     paths = {year: f"{folder}/breakdown_sides_{year}.parquet" for year in by_season}
 
     def write(year: int) -> None:
-        _side_table(cells.where(F.col("year") == year), by_season[year]).write.parquet(paths[year], mode="overwrite")
+        _side_table(sides.where(F.col("year") == year), by_season[year]).write.parquet(paths[year], mode="overwrite")
 
     map_concurrently(lake.spark, write, by_season)
-    release(cells)
+    release(sides)
     return paths
 
 
-def _cells(lake: Lake) -> DataFrame:
-    """The last value of each field of each side, unless it is null; and one row without a field for the side itself."""
+def _sides(lake: Lake) -> DataFrame:
+    """A row per side, whose ``cells`` map the path ``.field`` of each field to the JSON of its last value."""
     members, levels = json_tree.top_members(lake.read(SCORE_BREAKDOWNS), "key", "score_breakdown")
-    sides = members.where("path IN ('red', 'blue') AND left(json, 1) = '{'").withColumns(
-        {"alliance": F.initcap("path"), "path": F.lit("")}
-    )
-    side = ["year", "key", "alliance"]
-    json_type = F.expr(r"IF(text RLIKE r'\A-?[0-9]+\z', 'number', json_type) AS json_type")
-    values = (
-        json_tree.leaves(sides, levels)
-        .groupBy(*side, F.substr("path", F.lit(2)).alias("field"))
-        .agg(F.max_by(F.struct(json_type, "text"), "place").alias("last"))
-        .select(*side, "field", "last.*")
-    )
-    return values.where("json_type <> 'null'").unionByName(sides.select(*side), allowMissingColumns=True)
-
-
-def _side_table(cells: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    entry = F.when(F.col("field").isNotNull(), F.struct(F.concat_ws(":", "json_type", "field"), "text"))
-    sides = cells.groupBy("key", "alliance").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    sides = members.where("path IN ('red', 'blue') AND left(json, 1) = '{'").withColumn("alliance", F.initcap("path"))
+    lists = json_tree.leaf_lists(sides, levels)
+    return lists.select("year", "key", "alliance", F.map_from_entries("leaves").alias("cells"))
+
+
+def _cell_type(json: Column) -> Column:
+    is_quoted_integer = json.startswith(STRING_MARK) & json.rlike(rf"\A{STRING_MARK}-?[0-9]+\z")
+    return F.when(is_quoted_integer, "number").otherwise(json_tree.leaf_type(json))
+
+
+def _side_table(sides: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     columns, taken = [], {"key", "alliance", ""}
     for field, json_type in fields.items():
         names = itertools.chain([field], (f"{field}_{number}" for number in itertools.count(2)))
         name = next(name for name in names if name.lower() not in taken)
         taken.add(name.lower())
-        value = F.col("cells")[f"{json_type}:{field}"].cast(COLUMN_TYPES[json_type])
+        json = F.col("cells")[f".{field}"]
+        value = F.when(_cell_type(json) == json_type, json_tree.leaf_text(json)).cast(COLUMN_TYPES[json_type])
         columns.append(value.alias(name, metadata={"field": field}))
     return sides.select("key", "alliance", *columns)

@@ -10,14 +10,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint, shuffle_partitions
+from seasonlake.cluster import checkpoint, partitions_for
 from seasonlake.functions import json_text
 
 # Spark's JSON reader gives up beyond this depth.
 MAX_DEPTH = 999
 
 _NODE = ("path", "pattern", "place", "json")
+_OBJECT = "map<string, string>"
 _STEPS_PER_PLAN = 8
+_BYTES_PER_TASK = 16 << 20
 
 
 class TooDeepError(ValueError):
@@ -31,21 +33,30 @@ def top_members(documents: DataFrame, key: str, column: str) -> tuple[DataFrame,
     repeated member the last counts. An object that is too deep to read is an error, and is never skipped.
     """
     text = F.col(column)
-    brackets = F.split(F.regexp_replace(text, rf'(?:{json_text.STRING}|[^"\[\]{{}}]++)++', ""), "")
+    brackets = F.regexp_replace(text, rf'(?:{json_text.STRING}|[^"\[\]{{}}]++)++', "").alias("brackets")
 
     def nest(so_far: Column, bracket: Column) -> Column:
         level = so_far[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
         return F.array(level, F.greatest(level, so_far[1]))
 
     objects = documents.where(text.rlike(r"\A\s*\{"))
-    depth_if_closed = F.aggregate(brackets, F.lit([0, 0]), nest, lambda end: F.when(end[0] == 0, end[1]))
-    depth = objects.agg(F.max(depth_if_closed)).first()[0] or 1
+    outlines = objects.groupBy(brackets).agg(F.sum(F.octet_length(text)).alias("size"))
+    depth_if_closed = F.aggregate(F.split("brackets", ""), F.lit([0, 0]), nest, lambda end: F.when(end[0] == 0, end[1]))
+    depth, size = (figure or 1 for figure in outlines.agg(F.max(depth_if_closed), F.sum("size")).first())
     if depth > MAX_DEPTH:
         raise TooDeepError(f"A document in {column} is nested {depth} levels deep; at most {MAX_DEPTH} can be read.")
     # Documents are few bytes for the work that they take, so their partitions must not be merged by size.
-    unique = objects.repartition(shuffle_partitions(documents.sparkSession), key).dropDuplicates([key])
-    roots = unique.withColumn("json", F.when(json_text.is_well_formed(text), json_text.with_strings_marked(text)))
-    members = F.expr(_members("m.key AS path, m.key AS pattern, array(i) AS place"))
+    tasks = partitions_for(documents.sparkSession, size, _BYTES_PER_TASK)
+    unique = objects.repartition(tasks, key).dropDuplicates([key])
+    # One reading both checks and opens a sound document. Only those that it refuses are checked on their own.
+    json = F.col("json")
+    checked = F.when(json_text.is_well_formed(text), F.from_json(json, _OBJECT))
+    roots = (
+        unique.withColumn("json", json_text.with_strings_marked(text))
+        .withColumn("_parsed", json_text.parse_exactly(json, _OBJECT))
+        .withColumn("_root", F.coalesce(json_text.exact_value(F.col("_parsed"), json), checked))
+    )
+    members = F.expr(_members("m.key AS path, m.key AS pattern, array(i) AS place", "_root"))
     return roots.select(*documents.drop(column).columns, F.inline(members)), depth - 1
 
 
@@ -65,21 +76,53 @@ def leaves(nodes: DataFrame, levels: int) -> DataFrame:
             nodes = checkpoint(nodes)
             finished.append(nodes.where(~is_container))
             nodes = nodes.where(is_container)
-    is_string = F.col("json").startswith(json_text.STRING_MARK)
-    json_type = (
-        F.when(F.col("json").isNull(), "null")
-        .when(is_string, "string")
-        .when(F.col("json").isin("true", "false"), "boolean")
+    value = {"json_type": leaf_type(F.col("json")), "text": leaf_text(F.col("json"))}
+    return reduce(DataFrame.union, finished, nodes).withColumns(value).drop("json")
+
+
+def leaf_lists(nodes: DataFrame, levels: int) -> DataFrame:
+    """Like ``leaves``, but each node stays one row, whose ``leaves`` list a ``path`` below it and its ``json``.
+
+    Of equally written paths the last counts. The list is in document order, so that takes no sort or shuffle.
+    """
+    members = _members("n.path || '.' || m.key AS path", f"from_json(n.json, '{_OBJECT}')")
+    elements = """transform(from_json(n.json, 'array<string>'), (e, i) -> struct(
+        n.path || '[' || i || ']' AS path, e AS json))"""
+    is_object, is_array = "startswith(n.json, '{')", "startswith(n.json, '[')"
+    children = f"n -> CASE WHEN {is_object} THEN {members} WHEN {is_array} THEN {elements} ELSE array(n) END"
+    opened = f"flatten(array_compact(transform(leaves, {children})))"
+    step = F.expr(f"IF(exists(leaves, n -> {is_object} OR {is_array}), {opened}, leaves)")
+
+    lists = nodes.withColumn("leaves", F.expr("array(struct('' AS path, json))")).drop(*_NODE)
+    for level in range(1, levels + 1):
+        lists = lists.withColumn("leaves", step)
+        if level % _STEPS_PER_PLAN == 0:
+            lists = checkpoint(lists)
+    return lists.withColumn("leaves", F.expr(_last_of_each("leaves", "path")))
+
+
+def leaf_type(json: Column) -> Column:
+    return (
+        F.when(json.isNull(), "null")
+        .when(json.startswith(json_text.STRING_MARK), "string")
+        .when(json.isin("true", "false"), "boolean")
         .otherwise("number")
     )
-    text = F.when(is_string, F.substr("json", F.lit(2))).otherwise(F.col("json"))
-    return reduce(DataFrame.union, finished, nodes).withColumns({"json_type": json_type, "text": text}).drop("json")
 
 
-def _members(position: str) -> str:
+def leaf_text(json: Column) -> Column:
+    return F.when(json.startswith(json_text.STRING_MARK), F.substr(json, F.lit(2))).otherwise(json)
+
+
+def _members(position: str, parsed: str = f"from_json(json, '{_OBJECT}')") -> str:
     """SQL for the nodes of an object's members. ``position`` names the path, pattern and place of member i, m."""
-    is_last = "(m, i) -> array_position(reverse(entries.key), m.key) = size(entries) - i"
-    unique = f"IF(size(array_distinct(entries.key)) = size(entries), entries, filter(entries, {is_last}))"
+    unique = _last_of_each("entries", "key")
     # Going through a one-element array parses the object once for all uses.
-    entries = f"transform(array(map_entries(from_json(json, 'map<string, string>'))), entries -> {unique})[0]"
+    entries = f"transform(array(map_entries({parsed})), entries -> {unique})[0]"
     return f"transform({entries}, (m, i) -> struct({position}, m.value AS json))"
+
+
+def _last_of_each(items: str, name: str) -> str:
+    """SQL for an array of structs without those whose field ``name`` comes again later."""
+    is_last = f"(m, i) -> array_position(reverse({items}.{name}), m.{name}) = size({items}) - i"
+    return f"IF(size(array_distinct({items}.{name})) = size({items}), {items}, filter({items}, {is_last}))"

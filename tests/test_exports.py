@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from seasonlake.operators.json_tree import TooDeepError
+from seasonlake.operators.json_tree import TooDeepError, leaf_lists, top_members
 from seasonlake.plans import exports, quality
 from seasonlake.schemas import MATCHES
 from tests.builders import breakdown, match
@@ -62,6 +62,15 @@ def test_each_field_becomes_a_column_of_its_commonest_type(spark, export, tmp_pa
     assert (table.num_rows, table.column_names[2:]) == (3, ["N", "a.b", "key_2", "l[0]", "l[1]", "n_2"])
 
 
+def test_a_side_stays_one_row_with_the_last_value_of_each_path(spark):
+    red = '{"o": {"x": 1}, "l[0]": 7, "l": [2, [], [null]], "e": {}, "o": {"y": 3}, "l[2][0]": 4}'
+    texts = [f'{{"red": {red}, "blue": {nested(10)}}}', '{"red": {"a": 1}} 2', "{'red': {'a': 1}}"]
+    documents = spark.createDataFrame([*enumerate(texts)] * 2, "key int, text string")
+    lists = leaf_lists(*top_members(documents, "key", "text")).collect()
+    expected = [[(".a" * 10, "1")], [(".l[0]", "2"), (".o.y", "3"), (".l[2][0]", "4")]]
+    assert sorted([tuple(leaf) for leaf in row.leaves] for row in lists) == expected
+
+
 def test_an_export_is_sorted_across_files_of_bounded_size(spark, awkward_root, tmp_path):
     options = {"sort_by": {"matches": ["match_number", "key"]}, "row_group_rows": {"matches": 50}}
     exports.export_sorted_lake(spark, awkward_root, target=str(tmp_path))

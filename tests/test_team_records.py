@@ -28,3 +28,8 @@ def split_plan(spark, export, monkeypatch, capsys):
 def test_partners_are_paired_and_counted_in_tasks_of_bounded_size(split_plan):
     plan, tasks = split_plan(team_records.top_alliance_partners)
     assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+
+
+def test_season_records_are_combined_in_tasks_of_bounded_size(split_plan):
+    plan, tasks = split_plan(team_records.team_season_records)
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 1

@@ -64,7 +64,7 @@ def meetings(matches: DataFrame, *keep: str) -> DataFrame:
     The teams come from the two short rosters of a single row; no rows are ever paired with each other.
     """
     return (
-        once(matches, *keep, *_RESULT)
+        _results(matches, *keep)
         .withColumn("blue_teams", roster_teams("blue_teams"))
         .withColumn("red", F.explode(roster_teams("red_teams")))
         .select(*keep, "red_score", "blue_score", "red", F.explode("blue_teams").alias("blue"))

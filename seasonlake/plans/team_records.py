@@ -76,13 +76,14 @@ def event_qualification_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
     """The all-time record between every two teams that have met as opponents; ``team_a`` sorts first."""
-    oriented = meetings(_played(spark, root), "year").selectExpr(
+    matches = _played(spark, root)
+    oriented = meetings(matches, "year").selectExpr(
         "year",
         "least(red, blue) AS team_a",
         "greatest(red, blue) AS team_b",
         "IF(red < blue, red_score - blue_score, blue_score - red_score) AS a_margin",
     )
-    return oriented.groupBy("team_a", "team_b").agg(
+    return by_pair(oriented, matches, "team_a", "team_b").agg(
         F.count("*").alias("meetings"),
         F.expr("count_if(a_margin > 0) AS a_wins"),
         F.expr("count_if(a_margin < 0) AS b_wins"),

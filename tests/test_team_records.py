@@ -33,3 +33,8 @@ def test_partners_are_paired_and_counted_in_tasks_of_bounded_size(split_plan):
 def test_season_records_are_combined_in_tasks_of_bounded_size(split_plan):
     plan, tasks = split_plan(team_records.team_season_records)
     assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 1
+
+
+def test_opponents_are_paired_and_counted_in_tasks_of_bounded_size(split_plan):
+    plan, tasks = split_plan(team_records.head_to_head_records)
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2

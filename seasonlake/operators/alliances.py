@@ -1,9 +1,11 @@
 """From one row per match to one row per side, per team appearance, or per two teams that met."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import partitions_for
+from seasonlake.cluster import partitions_for, save_measured
 from seasonlake.functions.matches import roster_entries, roster_teams
 from seasonlake.league import BLUE, RED
 
@@ -13,6 +15,12 @@ PLAY_ORDER = ("untimed", "time", "match_number", "key", "side")
 # The matches that one task turns into appearances or pairs of teams.
 MATCHES_PER_TASK = 100_000
 
+# A task takes up to this many times as many matches where that lets their shuffle stream to disk.
+_MAX_STRETCH = 8
+
+# A large event is cut into parts of which this many make a task's share, so that hashing spreads them evenly.
+_PARTS_PER_TASK = 20
+
 _RESULT = ("red_teams", "blue_teams", "red_score", "blue_score")
 
 
@@ -43,14 +51,34 @@ def sides(matches: DataFrame, *keep: Column | str) -> DataFrame:
     return matches.select(*keep, each_side(teams="{own}_teams", score="{own}_score", other_score="{other}_score"))
 
 
-def lineups(matches: DataFrame, *keep: str) -> DataFrame:
-    """Like ``sides``, but each match counts once and ``teams`` holds distinct, non-null teams."""
-    return sides(_results(matches, *keep), "key", *keep).withColumn("teams", roster_teams("teams"))
+def lineups(matches: DataFrame, *keep: str, together: Sequence[str] = ()) -> DataFrame:
+    """Like ``sides``, but each match counts once and ``teams`` holds distinct, non-null teams.
+
+    Matches that agree in the kept columns named by ``together`` go to one task, so there should be few of them.
+    """
+    return sides(_results(matches, *keep, together=together), "key", *keep).withColumn("teams", roster_teams("teams"))
 
 
-def appearances(matches: DataFrame, *keep: str) -> DataFrame:
+def appearances(matches: DataFrame, *keep: str, together: Sequence[str] = ()) -> DataFrame:
     """One row per match, side and ``team``. A team that is listed on both sides appears on each."""
-    return lineups(matches, *keep).withColumn("team", F.explode("teams")).drop("teams")
+    return lineups(matches, *keep, together=together).withColumn("team", F.explode("teams")).drop("teams")
+
+
+def event_tallies(matches: DataFrame, *totals: Column) -> DataFrame:
+    """The ``totals`` over the appearances of each ``team``, per ``year``, ``event_key`` and ``part`` of the event.
+
+    Only a large event has several parts. Each part is tallied in the task that expands its matches, so no appearance
+    is shuffled.
+    """
+    part = ("event_key", "part")
+    entries = appearances(_with_event_part(matches), "year", *part, together=part)
+    return entries.groupBy("team", "year", *part).agg(*totals)
+
+
+def by_team(tallies: DataFrame, matches: DataFrame, *within: str) -> GroupedData:
+    """Group the ``event_tallies`` of ``matches`` by ``within`` and team, in a number of tasks that grows with them."""
+    tasks = partitions_for(matches.sparkSession, matches.count(), MATCHES_PER_TASK)
+    return tallies.repartition(tasks, *within, "team").groupBy(*within, "team")
 
 
 def roster_places(matches: DataFrame, *keep: str) -> DataFrame:
@@ -103,13 +131,37 @@ def tied() -> Column:
     return F.expr("score = other_score")
 
 
-def _results(matches: DataFrame, *keep: str) -> DataFrame:
+def _with_event_part(matches: DataFrame) -> DataFrame:
+    """Add the ``part`` of its event that a match falls into. Parts have a bounded size, and copies share theirs."""
+    parts = F.ceil(F.count("*") * _PARTS_PER_TASK / MATCHES_PER_TASK).alias("parts")
+    large = save_measured(matches.groupBy(F.col("event_key").alias("large_event")).agg(parts).where("parts > 1"))
+    sized = matches.join(large.for_join(), F.expr("event_key <=> large_event"), "left")
+    return sized.select(*matches.columns, F.expr("pmod(xxhash64(key), nvl(parts, 1)) AS part"))
+
+
+def _results(matches: DataFrame, *keep: str, together: Sequence[str] = ()) -> DataFrame:
     """The rosters and scores of each match once, in partitions of bounded size. The matches are counted at once.
 
     Spark would size the partitions by their bytes, not by the many rows that each match is about to become. Ranges of
     keys keep an event's matches together, so that its recurring teams are combined before the next shuffle.
     """
     rows = matches.select("key", *keep, *_RESULT)
-    if (count := rows.count()) > MATCHES_PER_TASK:
-        rows = rows.repartitionByRange(partitions_for(rows.sparkSession, count, MATCHES_PER_TASK), "key")
+    count = rows.count()
+    tasks = _match_tasks(rows.sparkSession, count)
+    if together:
+        rows = rows.repartition(tasks, *together)
+    elif count > MATCHES_PER_TASK:
+        rows = rows.repartitionByRange(tasks, "key")
     return once(rows, *keep, *_RESULT)
+
+
+def _match_tasks(spark: SparkSession, count: int) -> int:
+    """The number of tasks to deal a scan of ``count`` matches to.
+
+    Spark streams a shuffle to disk only up to a number of partitions. For more, each task of the scan gathers its
+    whole split in memory, which can be millions of matches. Somewhat larger tasks hold far less than that.
+    """
+    tasks = partitions_for(spark, count, MATCHES_PER_TASK)
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    fewest = partitions_for(spark, count, _MAX_STRETCH * MATCHES_PER_TASK)
+    return min(tasks, streamed) if fewest <= streamed else tasks

@@ -6,10 +6,10 @@ A match counts once however often it is stored, and only if it was played.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasonlake.cluster import checkpoint
+from seasonlake.cluster import checkpoint, save_measured
 from seasonlake.functions.matches import is_played, is_qualification
 from seasonlake.league import CHAMPIONSHIP_EVENT_TYPES
-from seasonlake.operators.alliances import appearances, by_pair, lineups, meetings, tied, won
+from seasonlake.operators.alliances import appearances, by_pair, by_team, event_tallies, lineups, meetings, tied, won
 from seasonlake.operators.ranks import rank_table
 from seasonlake.schemas import AWARDS, EVENTS, MATCHES, TEAMS
 from seasonlake.sources.lake import Lake
@@ -17,15 +17,24 @@ from seasonlake.sources.lake import Lake
 
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
     """Every team's wins, losses, ties, events and scoring in each season."""
-    seasons = appearances(_played(spark, root), "year", "event_key").groupBy("year", "team")
-    return seasons.agg(
+    matches = _played(spark, root)
+    tallies = event_tallies(
+        matches,
+        F.count("*").alias("played"),
         F.count_if(won()).alias("wins"),
-        F.count_if(~won() & ~tied()).alias("losses"),
         F.count_if(tied()).alias("ties"),
-        F.count_distinct("event_key").alias("events"),
-        F.avg("score").alias("avg_score"),
         F.max("score").alias("best_score"),
-        F.expr("avg(score - other_score) AS avg_margin"),
+        F.expr("sum(double(score)) AS points"),
+        F.expr("sum(double(score - other_score)) AS margin"),
+    )
+    return by_team(tallies, matches, "year").agg(
+        F.sum("wins").alias("wins"),
+        F.expr("sum(played - wins - ties) AS losses"),
+        F.sum("ties").alias("ties"),
+        F.count_distinct("event_key").alias("events"),
+        F.expr("sum(points) / sum(played) AS avg_score"),
+        F.max("best_score").alias("best_score"),
+        F.expr("sum(margin) / sum(played) AS avg_margin"),
     )
 
 
@@ -33,21 +42,18 @@ def team_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """An all-time profile of every registered team, including those that never played."""
     lake = Lake(spark, root)
     finals = lake.read(EVENTS).where(F.col("event_type").isin(*CHAMPIONSHIP_EVENT_TYPES))
-    careers = (
-        appearances(_played(spark, root), "year", "event_key")
-        .groupBy("team", "year", "event_key")
-        .agg(F.count("*").alias("appearances"), F.count_if(won()).alias("wins"))
-        .join(finals.selectExpr("key AS event_key", "key AS championship"), "event_key", "left")
-        .groupBy("team")
-        .agg(
-            F.sum("appearances").alias("appearances"),
-            F.sum("wins").alias("wins"),
-            F.count_distinct("year").alias("seasons"),
-            F.count_distinct("event_key").alias("events"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.count_distinct("championship").alias("championships"),
-        )
+    championships = save_measured(finals.selectExpr("key AS event_key", "key AS championship"))
+    matches = _played(spark, root)
+    tallies = event_tallies(matches, F.count("*").alias("appearances"), F.count_if(won()).alias("wins"))
+    # A team has few seasons and championships, so sets count them; more distinct counts would need another shuffle.
+    careers = by_team(tallies.join(championships.for_join(), "event_key", "left"), matches).agg(
+        F.sum("appearances").alias("appearances"),
+        F.sum("wins").alias("wins"),
+        F.expr("bigint(size(collect_set(year))) AS seasons"),
+        F.count_distinct("event_key").alias("events"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.expr("bigint(size(collect_set(championship))) AS championships"),
     )
     recipients = lake.read(AWARDS).groupBy(F.col("team_key").alias("team"))
     awards = recipients.agg(F.count_distinct("event_key", "award_type").alias("awards"))

@@ -1,10 +1,13 @@
 """Team records over many matches are computed in more tasks, with the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from seasonlake.plans import team_records
+from seasonlake.operators import alliances
+from seasonlake.plans import team_records, team_records_sql
+from seasonlake.schemas import MATCHES
 from tests.builders import match
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -32,9 +35,41 @@ def test_partners_are_paired_and_counted_in_tasks_of_bounded_size(split_plan):
 
 def test_season_records_are_combined_in_tasks_of_bounded_size(split_plan):
     plan, tasks = split_plan(team_records.team_season_records)
-    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 1
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
 
 
 def test_opponents_are_paired_and_counted_in_tasks_of_bounded_size(split_plan):
     plan, tasks = split_plan(team_records.head_to_head_records)
     assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+
+
+def test_no_shuffle_of_the_season_records_is_sized_by_the_session(split_plan):
+    plan, _ = split_plan(team_records.team_season_records)
+    assert "ENSURE_REQUIREMENTS" not in plan
+
+
+@pytest.mark.parametrize("name", ["team_season_records", "team_career_summary"])
+def test_an_event_that_is_cut_into_parts_counts_once(spark, awkward_root, as_if_huge, monkeypatch, name):
+    monkeypatch.setattr(alliances, "MATCHES_PER_TASK", 40)
+    records = getattr(team_records, name)(spark, awkward_root)
+    assert_matches_sql(records, getattr(team_records_sql, name.upper()), awkward_root)
+
+
+@pytest.mark.parametrize("large_event", ["2026a", None])
+def test_only_a_large_event_is_tallied_in_parts(export, monkeypatch, large_event):
+    monkeypatch.setattr(alliances, "MATCHES_PER_TASK", 200)
+    large = [match(f"2026a_qm{n}", event_key=large_event) for n in range(200)]
+    small = [match(f"2025b_qm{n}") for n in range(5)]
+    matches = export(matches=(large + small) * 2).read(MATCHES)
+    tallies = alliances.event_tallies(matches, F.count("*").alias("played")).where("team = 'team1'").collect()
+    parts = [row.played for row in tallies if row.event_key == large_event]
+    assert sum(parts) == 200 and max(parts) <= 20
+    assert [row.played for row in tallies if row.event_key == "2025b"] == [5]
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(150, 150), (500, 200), (2000, 2000)])
+def test_the_shuffle_of_matches_streams_unless_its_tasks_grow_too_large(export, monkeypatch, capsys, count, tasks):
+    monkeypatch.setattr(alliances, "MATCHES_PER_TASK", 1)
+    matches = export(matches=[match(f"2026a_qm{n}") for n in range(count)]).read(MATCHES)
+    alliances.appearances(matches).explain("formatted")
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
